@@ -126,3 +126,48 @@ site_geo AS (
 def with_ctes(*fragments: str) -> str:
     """Join CTE fragments into one WITH clause."""
     return "WITH " + ",\n".join(f.strip() for f in fragments) + "\n"
+
+# Feed messages: re-deliveries counted once (earliest landing kept), value
+# split at its first comma.
+FEED_SQL = r"""
+feed_distinct AS (
+  SELECT topic, msg_key, value, arg_min(msg_id, (landed_at, msg_id)) AS msg_id,
+         min(landed_at) AS landed_at, count(*) AS deliveries
+  FROM feed_messages GROUP BY topic, msg_key, value
+),
+feed_split AS (
+  SELECT msg_id, topic, msg_key AS city, landed_at, deliveries,
+         CASE WHEN topic = 'weatherforecast' THEN 'weather_description' ELSE topic END AS measure,
+         CASE WHEN instr(value, ',') > 0 THEN substr(value, instr(value, ',') + 1) END AS cell,
+         CAST(strptime(split_part(value, ',', 1), '%Y-%m-%d %H:%M:%S') AS TIMESTAMP) AS ts
+  FROM feed_distinct
+)
+"""
+
+# Latest line per file and datetime, repair and midpoint fill per file and city.
+def clean_sql(recheck: bool = False) -> str:
+    scaled = "value / pow(10, floor(log10(value)) + 1 - 3)"
+    rescale = f"CASE WHEN {scaled} <= lim THEN {scaled} END" if recheck else scaled
+    return f"""
+latest_cells AS (
+  SELECT * FROM num_cells QUALIFY line_no = max(line_no) OVER (PARTITION BY file_name, ts)
+),
+rep AS (
+  SELECT file_name, measure, ts, city, value AS raw, lim,
+         CASE WHEN value IS NULL THEN NULL WHEN value <= lim THEN value
+              WHEN value >= 1000 THEN {rescale} END AS v
+  FROM (SELECT *, CASE measure WHEN 'temperature' THEN 350 WHEN 'pressure' THEN 1200 ELSE 100 END AS lim
+        FROM latest_cells)
+),
+nb AS (
+  SELECT *,
+    last_value(v IGNORE NULLS) OVER (PARTITION BY file_name, city ORDER BY ts
+      ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS p,
+    first_value(v IGNORE NULLS) OVER (PARTITION BY file_name, city ORDER BY ts
+      ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS n
+  FROM rep
+),
+cleaned AS (
+  SELECT *, coalesce(v, (p + n) / 2, p, n) AS filled FROM nb
+)
+"""

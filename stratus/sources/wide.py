@@ -19,6 +19,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from stratus.functions.cells import DESCRIPTION_MEASURE, NUMERIC_MEASURES
 from stratus.functions.timefuncs import parse_ts
@@ -106,32 +107,37 @@ def line_ts(first_field: Column) -> Column:
 WIDE_KEEP = ("file_name", "line_id", "line_no", "landed_at", "measure")
 
 
-def wide_cells(lines: DataFrame, measures: Iterable[str] | None = None) -> DataFrame:
+def wide_cells(lines: DataFrame, measures: Iterable[str] | None = None,
+               latest_only: bool = False) -> DataFrame:
     """Long cells of every wide file holding one of ``measures``.
 
     Columns: file_name, line_id, line_no, landed_at, measure, ts, position,
-    city, cell. Repeated lines and late re-sends are all kept.
+    city, cell. Repeated lines and late re-sends are all kept, unless
+    ``latest_only``: then per file and datetime only the line with the
+    largest line_no survives (a late re-send replaces the earlier line).
+    The choice is made on whole lines, before they are cut into cells.
     """
     picked = measure_files(lines, measures).select(
         "file_name", "line_id", "line_no", "landed_at", "line")
     data = data_lines(picked).withColumn("measure", file_measure())
+    if latest_only:
+        data = latest_per_datetime(data)
     return explode_cells(data, WIDE_KEEP)
 
 
+def latest_per_datetime(data: DataFrame) -> DataFrame:
+    """Keep, per file and datetime text, the data line with the largest line_no."""
+    dt = F.substring_index(F.col("line"), ",", 1)
+    w = Window.partitionBy("file_name", "_dt")
+    return (data.withColumn("_dt", dt)
+            .withColumn("_last", F.max("line_no").over(w))
+            .where(F.col("line_no") == F.col("_last"))
+            .drop("_dt", "_last"))
+
+
 def numeric_cells(lines: DataFrame) -> DataFrame:
     return wide_cells(lines, NUMERIC_MEASURES)
 
 
 def description_cells(lines: DataFrame) -> DataFrame:
     return wide_cells(lines, [DESCRIPTION_MEASURE])
-
-
-def latest_lines(cells: DataFrame) -> DataFrame:
-    """Per file and datetime keep only the cells of the line with the largest line_no.
-
-    A late re-send of an hour replaces the earlier line. The newest line per
-    (file, ts) is found with a partial aggregation and joined back.
-    """
-    last = cells.groupBy("file_name", "ts").agg(F.max("line_no").alias("_last"))
-    return (cells.join(last, ["file_name", "ts"])
-            .where(F.col("line_no") == F.col("_last")).drop("_last"))
