@@ -118,7 +118,7 @@ def top_clear_cities_per_country(spark: SparkSession, data_dir: str, *, k: int =
 
 
 # Reference SQL (DuckDB): clear flags per description reading, then days.
-_CLEAR_DAYS_SQL = """
+CLEAR_DAYS_SQL = """
 flags AS (
   SELECT city, ts, CASE WHEN cell = 'sky is clear' AND hour(ts) BETWEEN 7 AND 20 THEN 1 ELSE 0 END AS clear
   FROM wide_cells WHERE measure = 'weather_description'
@@ -129,7 +129,7 @@ days AS (
 )"""
 
 # Reference SQL (DuckDB) of clear_sky_cities.
-CLEAR_SKY_CITIES_SQL = with_ctes(WIDE_CELLS_SQL, _CLEAR_DAYS_SQL) + """
+CLEAR_SKY_CITIES_SQL = with_ctes(WIDE_CELLS_SQL, CLEAR_DAYS_SQL) + """
 SELECT CAST(y AS VARCHAR) AS year, city FROM (
   SELECT city, year(day) AS y, month(day) AS m FROM days WHERE clear_hours >= 10
   GROUP BY ALL HAVING count(*) >= 15)
@@ -137,19 +137,19 @@ WHERE m IN (3, 4, 5) GROUP BY ALL HAVING count(*) = 3
 """
 
 # Reference SQL (DuckDB) of city_day_clear_hours.
-CITY_DAY_CLEAR_HOURS_SQL = with_ctes(WIDE_CELLS_SQL, _CLEAR_DAYS_SQL) + """
+CITY_DAY_CLEAR_HOURS_SQL = with_ctes(WIDE_CELLS_SQL, CLEAR_DAYS_SQL) + """
 SELECT city, day, readings, CAST(clear_hours AS BIGINT) AS clear_hours, clear_hours >= 10 AS clear_day FROM days
 """
 
 # Reference SQL (DuckDB) of clear_days_by_month.
-CLEAR_DAYS_BY_MONTH_SQL = with_ctes(WIDE_CELLS_SQL, _CLEAR_DAYS_SQL) + """
+CLEAR_DAYS_BY_MONTH_SQL = with_ctes(WIDE_CELLS_SQL, CLEAR_DAYS_SQL) + """
 SELECT city, year(day) AS year, month(day) AS month, count(*) AS days,
        count(*) FILTER (WHERE clear_hours >= 10) AS clear_days
 FROM days GROUP BY ALL
 """
 
 # Reference SQL (DuckDB) of top_clear_cities_per_country.
-TOP_CLEAR_CITIES_PER_COUNTRY_SQL = with_ctes(WIDE_CELLS_SQL, SITE_GEOGRAPHY_SQL, _CLEAR_DAYS_SQL) + """
+TOP_CLEAR_CITIES_PER_COUNTRY_SQL = with_ctes(WIDE_CELLS_SQL, SITE_GEOGRAPHY_SQL, CLEAR_DAYS_SQL) + """
 SELECT country, year, rank, city, clear_days FROM (
   SELECT c.country, y.year, y.city, y.clear_days,
          CAST(row_number() OVER (PARTITION BY c.country, y.year ORDER BY y.clear_days DESC, y.city) AS INTEGER) AS rank
