@@ -111,3 +111,11 @@ SELECT country, CAST(year(lt) AS VARCHAR) AS year, lpad(CAST(month(lt) AS VARCHA
        avg(value) AS mean, stddev_pop(value) AS stdDev, max(value) AS max, min(value) AS min
 FROM loc GROUP BY ALL
 """
+
+# Reference SQL (DuckDB) of first_rows with n = 10.
+FIRST_ROWS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY CASE measurementType WHEN 'Temperature' THEN 0
+         WHEN 'Humidity' THEN 1 ELSE 2 END, country NULLS FIRST, year, month) AS INTEGER) AS row_no, *
+FROM (""" + MONTHLY_COUNTRY_STATS_SQL + """)
+QUALIFY row_no <= 10
+"""
