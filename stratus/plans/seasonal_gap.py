@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -48,18 +48,27 @@ def midday_local_temperatures(readings: DataFrame, geo: DataFrame, sites: DataFr
         & (F.col("value") < F.lit(value_below)))
     g = geo.select("city", "country", "tz", "offset_h", F.lit(True).alias("_known"))
     joined = attach_geography(r.select("city", "ts", "value"), g, sites)
-    joined = joined.where(F.when(F.col("_known").isNull(), F.raise_error(
-        F.concat(F.lit("city absent from the sites: "), F.col("city")))).otherwise(F.lit(True)))
     if historical:
-        local = to_local_historical("ts", "tz")
+        local = to_local_historical("ts", known_or_fail("tz"))
     else:
-        local = shift_hours("ts", F.col("offset_h"))
-    out = joined.withColumn("local_ts", local)
+        local = shift_hours("ts", known_or_fail("offset_h"))
+    out = joined.withColumn("local_ts", local).withColumn("country", known_or_fail("country"))
     months = list(SUMMER_MONTHS) + list(WINTER_MONTHS)
     return (out.where(F.hour("local_ts").between(*hours) & F.month("local_ts").isin(months))
             .select("city", "country", "local_ts", "value"))
 
 
+def known_or_fail(column: str) -> Column:
+    """``column`` of the joined geography; a reading whose city is absent from the sites fails.
+
+    The check sits inside the expression the later filters evaluate, so the
+    optimizer cannot turn the outer join into an inner one and silently
+    drop the reading.
+    """
+    return F.when(F.col("_known").isNull(), F.raise_error(
+        F.concat(F.lit("city absent from the sites: "), F.col("city")))).otherwise(F.col(column))
+
+
 def seasonal_means(temps: DataFrame, require_both: bool = False) -> DataFrame:
     """city, country, year, winter, summer, gap per city and local year."""
     m = F.month("local_ts")

@@ -23,7 +23,8 @@ from stratus.functions.timefuncs import (DEFAULT_OFFSET_AT, epoch_seconds, shift
 from stratus.operators.geo import city_countries, site_geography
 from stratus.operators.joins import bounded_broadcast
 from stratus.plans.clear_sky import clear_years, month_clear_days
-from stratus.plans.seasonal_gap import SUMMER_MONTHS, WINTER_MONTHS, YEARS, rank_gaps
+from stratus.plans.seasonal_gap import (SUMMER_MONTHS, WINTER_MONTHS, YEARS, known_or_fail,
+                                         rank_gaps)
 from stratus.session import scratch_dir
 from stratus.sources import tables
 from stratus.sources.documents import run_timestamp
@@ -333,9 +334,8 @@ def stream_seasonal_gap_ranking(spark: SparkSession, data_dir: str, *, output: s
         .withColumn("value", cell_number("cell")) \
         .where(F.col("value").isNotNull() & (F.col("value") < 1000) & F.year("ts").isin(list(YEARS)))
     j = s.join(bounded_broadcast(geo, bound=sites), "city", "left")
-    j = j.where(F.when(F.col("_known").isNull(), F.raise_error(
-        F.concat(F.lit("city absent from the sites: "), F.col("city")))).otherwise(F.lit(True)))
-    j = j.withColumn("local_ts", shift_hours("ts", F.col("offset_h")))
+    j = j.withColumn("local_ts", shift_hours("ts", known_or_fail("offset_h"))) \
+        .withColumn("country", known_or_fail("country"))
     m = F.month("local_ts")
     j = j.where(F.hour("local_ts").between(12, 15) & m.isin(list(SUMMER_MONTHS) + list(WINTER_MONTHS)))
 

@@ -148,3 +148,12 @@ def test_point_in_polygon(spark):
 def test_truncation_toward_zero(spark):
     v = spark.createDataFrame([(-122.676,)], "x double").select(F.col("x").cast("long")).first()[0]
     assert v == -122
+
+
+def test_seasonal_gap_fails_on_unknown_city(spark, scratch):
+    lines = ["datetime,A,Nowhere", "2016-07-15 12:00:00,290,291"]
+    folder = write_tables(spark, f"{scratch}/data", sites=[("A", 1.5, 1.5)],
+                          boundaries=square("X", "country", 0, 0, 10, 10) + WORLD,
+                          series=series_rows({"r/temperature.csv": lines}))
+    with pytest.raises(Exception, match="absent from the sites"):
+        seasonal_gap.seasonal_gap_ranking(spark, folder).collect()
