@@ -50,12 +50,16 @@ def measure_files(lines: DataFrame, measures: Iterable[str] | None) -> DataFrame
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """One row per file: the text and line_no of its header (smallest line_no)."""
-    first = F.min_by(F.struct("line", "line_no"), "line_no")
-    return (lines.groupBy("file_name").agg(first.alias("h"))
-            .select("file_name",
-                    F.col("h.line").alias("header"),
-                    F.col("h.line_no").alias("header_line_no")))
+    """One row per file: the text and line_no of its header (smallest line_no).
+
+    The smallest line_no per file is a hash aggregation over an integer; the
+    header text is then fetched by joining those few positions back, so the
+    lines are never sorted to find their file's first line.
+    """
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    cand = lines.select("file_name", "line_no", "line").join(first, ["file_name", "line_no"])
+    return cand.groupBy("file_name", F.col("line_no").alias("header_line_no")) \
+        .agg(F.min("line").alias("header"))
 
 
 def header_cities(header: Column | str = "header") -> Column:
