@@ -11,6 +11,7 @@ and losing nothing.
 from __future__ import annotations
 
 import datetime as _dt
+import fnmatch
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -373,23 +374,64 @@ def result_file_documents(files: DataFrame, run_ts: str) -> DataFrame:
         F.concat(F.lit("["), F.array_join(lines, ","), F.lit("]")).alias("result_json"))
 
 
+def empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """Full paths of the zero-length files under ``folder`` whose name matches ``glob``.
+
+    Spark's file scans skip zero-length files, so a stream over the folder
+    never shows their content; the folder is listed through the Hadoop
+    file system instead (names only, on the driver).
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    found = []
+    it = fs.listFiles(path, True)
+    while it.hasNext():
+        status = it.next()
+        name = status.getPath().getName()
+        if status.getLen() == 0 and fnmatch.fnmatchcase(name, glob) \
+                and not name.startswith((".", "_")):
+            found.append(status.getPath().toString())
+    return found
+
+
 def publish_result_documents(spark: SparkSession, folder: str, root: str, *, db: str = "db",
                              collection: str = "query2", checkpoint: str | None = None,
                              run_ts: str | _dt.datetime | None = None,
                              glob: str = "*.json") -> DataFrame:
     """Store every JSON-lines result file arriving in ``folder`` as one document.
 
-    Files are read whole (they hold aggregated results), so an empty file
-    still yields a document with ``n_rows`` 0 and '[]'. Documents are
-    appended under <root>/<db>/<collection> by a file sink whose checkpoint
-    guarantees that each file is published once across restarts.
+    Files are read whole (they hold aggregated results). Each micro-batch
+    writes its documents to ``<root>/<db>/<collection>/batch_id=<id>``,
+    replacing that folder, so a replayed batch publishes its files again in
+    place instead of twice. Spark's scan never yields zero-length files, but
+    their arrival still triggers a batch; the batch then adds a document
+    with ``n_rows`` 0 and '[]' for every empty file not yet published by
+    another batch.
     """
     target = f"{root.rstrip('/')}/{db}/{collection}"
     ck = checkpoint or scratch_dir(spark, "publish-checkpoint")
+    stamp = run_timestamp(run_ts)
     files = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA) \
         .option("pathGlobFilter", glob) \
         .option("recursiveFileLookup", "true").load(folder)
-    docs = result_file_documents(files, run_timestamp(run_ts))
-    drain(docs.writeStream.format("json").option("ignoreNullFields", "false"), ck, target)
-    return read_or_empty(spark, target, DOCUMENT_SCHEMA, fmt="json")
 
+    def write(batch: DataFrame, batch_id: int) -> None:
+        docs = result_file_documents(batch, stamp)
+        empty = empty_files(spark, folder, glob)
+        if empty:
+            published = read_or_empty(spark, target, DOCUMENT_SCHEMA + ", batch_id int", fmt="json") \
+                .where(F.col("batch_id") != batch_id).select("file_path")
+            fresh = spark.createDataFrame([(p,) for p in empty], "file_path string") \
+                .join(published, "file_path", "left_anti")
+            docs = docs.unionByName(fresh.select(
+                "file_path", F.lit(stamp).alias("query_timestamp"),
+                F.lit(0).cast("bigint").alias("n_rows"), F.lit("[]").alias("result_json")))
+        docs.write.mode("overwrite").option("ignoreNullFields", "false") \
+            .json(f"{target}/batch_id={batch_id}")
+
+    drain(files.writeStream.foreachBatch(write), ck)
+    return read_or_empty(spark, target, DOCUMENT_SCHEMA + ", batch_id int", fmt="json") \
+        .drop("batch_id")
