@@ -19,7 +19,6 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from stratus.functions.cells import DESCRIPTION_MEASURE, NUMERIC_MEASURES
 from stratus.functions.timefuncs import parse_ts
@@ -52,14 +51,13 @@ def measure_files(lines: DataFrame, measures: Iterable[str] | None) -> DataFrame
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the text and line_no of its header (smallest line_no).
 
-    The smallest line_no per file is a hash aggregation over an integer; the
-    header text is then fetched by joining those few positions back, so the
-    lines are never sorted to find their file's first line.
+    A single aggregation keeps the smallest (line_no, line) pair per file;
+    it is combined map-side, so a file holding most of the lines still
+    sends one row per task to the shuffle, and the lines are never sorted.
     """
-    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    cand = lines.select("file_name", "line_no", "line").join(first, ["file_name", "line_no"])
-    return cand.groupBy("file_name", F.col("line_no").alias("header_line_no")) \
-        .agg(F.min("line").alias("header"))
+    first = F.min(F.struct("line_no", "line"))
+    return lines.groupBy("file_name").agg(first.alias("_h")).select(
+        "file_name", F.col("_h.line_no").alias("header_line_no"), F.col("_h.line").alias("header"))
 
 
 def header_cities(header: Column | str = "header") -> Column:
@@ -82,16 +80,20 @@ def explode_cells(data: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
 
     Output: the ``keep`` columns, ``ts`` (parsed), ``position`` (1 for the
     first city), ``city`` and ``cell`` (text, '' when the line is short).
+    The line is split and its datetime parsed once, before the line is cut
+    into cells.
     """
     keep = list(keep)
-    cells = F.split(F.col("line"), ",", -1)
-    exploded = data.select(
+    lined = data.select(
         *keep,
-        cells.alias("_cells"),
-        F.posexplode(header_cities()).alias("_pos", "city"))
+        F.split(F.col("line"), ",", -1).alias("_cells"),
+        line_ts(F.substring_index(F.col("line"), ",", 1)).alias("ts"),
+        header_cities().alias("_cities"))
+    exploded = lined.select(*keep, "_cells", "ts",
+                            F.posexplode("_cities").alias("_pos", "city"))
     return exploded.select(
         *keep,
-        line_ts(F.get(F.col("_cells"), 0)).alias("ts"),
+        "ts",
         (F.col("_pos") + 1).alias("position"),
         "city",
         F.coalesce(F.get(F.col("_cells"), F.col("_pos") + 1), F.lit("")).alias("cell"))
@@ -130,13 +132,15 @@ def wide_cells(lines: DataFrame, measures: Iterable[str] | None = None,
 
 
 def latest_per_datetime(data: DataFrame) -> DataFrame:
-    """Keep, per file and datetime text, the data line with the largest line_no."""
-    dt = F.substring_index(F.col("line"), ",", 1)
-    w = Window.partitionBy("file_name", "_dt")
-    return (data.withColumn("_dt", dt)
-            .withColumn("_last", F.max("line_no").over(w))
-            .where(F.col("line_no") == F.col("_last"))
-            .drop("_dt", "_last"))
+    """Keep, per file and datetime text, the data line with the largest line_no.
+
+    The largest line_no per file and datetime is a map-side combined
+    aggregation; the lines are then semi-joined on (file, datetime,
+    line_no), so many copies of one hour are never gathered in one window.
+    """
+    d = data.withColumn("_dt", F.substring_index(F.col("line"), ",", 1))
+    last = d.groupBy("file_name", "_dt").agg(F.max("line_no").alias("line_no"))
+    return d.join(last, ["file_name", "_dt", "line_no"], "left_semi").drop("_dt")
 
 
 def numeric_cells(lines: DataFrame) -> DataFrame:
