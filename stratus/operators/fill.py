@@ -4,10 +4,8 @@ A series is the rows sharing ``keys``, ordered by ``order``. Carrying the
 last known value forward (or the next one backward) is a running window,
 but a window over a whole series would sort one hot series in one task.
 The series is therefore cut into chunks (by default calendar months of the
-order column): the window runs inside each chunk, and a per-chunk summary,
+order column): the windows run inside each chunk, and a per-chunk summary,
 one row per key and chunk, carries the edge values from chunk to chunk.
-The summary is joined back on the same keys the window is partitioned on,
-so the rows are shuffled once.
 """
 
 from __future__ import annotations
@@ -23,36 +21,47 @@ def month_chunk(order: str) -> Column:
     return F.date_trunc("month", F.col(order))
 
 
-def _carry(df: DataFrame, keys: Sequence[str], order: str, value: str, chunk: str,
-           out: str, forward: bool) -> DataFrame:
-    o = F.col(order).asc() if forward else F.col(order).desc()
-    within = Window.partitionBy(*keys, chunk).orderBy(o) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = df.withColumn(f"_{out}_in", F.last(value, ignorenulls=True).over(within))
-    known = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
-    edge = F.max(known) if forward else F.min(known)
-    summary = df.groupBy(*keys, chunk).agg(edge.alias("_edge"))
-    c = F.col(chunk).asc() if forward else F.col(chunk).desc()
-    before = Window.partitionBy(*keys).orderBy(c) \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*keys, chunk, F.last(F.col("_edge.v"), ignorenulls=True)
-                             .over(before).alias(f"_{out}_carry"))
-    joined = local.join(summary, [*keys, chunk], "left")
-    return joined.withColumn(out, F.coalesce(F.col(f"_{out}_in"), F.col(f"_{out}_carry"))) \
-        .drop(f"_{out}_in", f"_{out}_carry")
-
-
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, value: str,
                     prev: str | None = "prev_known", nxt: str | None = "next_known",
                     chunk: Column | None = None) -> DataFrame:
-    """Add the nearest known value at or before (``prev``) and at or after (``nxt``) each row."""
-    chunk_col = "_chunk"
-    out = df.withColumn(chunk_col, chunk if chunk is not None else month_chunk(order))
+    """Add the nearest known value at or before (``prev``) and at or after (``nxt``) each row.
+
+    One shuffle on (keys, chunk) feeds three windows in the same tasks: the
+    running last known value in both directions and the chunk's edge
+    values. The per-chunk edges (one row per key and chunk) are read off
+    that same windowed frame, carried across chunks by a window over keys,
+    and joined back; since both branches share one exchange, the input is
+    computed and shuffled once.
+    """
+    c = "_chunk"
+    out = df.withColumn(c, chunk if chunk is not None else month_chunk(order))
+    part = Window.partitionBy(*keys, c)
+    frame = (Window.unboundedPreceding, Window.currentRow)
+    up = part.orderBy(F.col(order).asc()).rowsBetween(*frame)
+    down = part.orderBy(F.col(order).desc()).rowsBetween(*frame)
+    known = F.when(F.col(value).isNotNull(), F.struct(F.col(order).alias("o"), F.col(value).alias("v")))
+    local = out.select(
+        "*",
+        F.last(value, ignorenulls=True).over(up).alias("_p_in"),
+        F.last(value, ignorenulls=True).over(down).alias("_n_in"),
+        F.max(known).over(part).alias("_last"),
+        F.min(known).over(part).alias("_first"))
+    edges = local.groupBy(*keys, c).agg(F.first(F.col("_last.v")).alias("_last_v"),
+                                        F.first(F.col("_first.v")).alias("_first_v"))
+    across = Window.partitionBy(*keys).orderBy(c)
+    carried = edges.select(
+        *keys, c,
+        F.last("_last_v", ignorenulls=True).over(
+            across.rowsBetween(Window.unboundedPreceding, -1)).alias("_p_carry"),
+        F.first("_first_v", ignorenulls=True).over(
+            across.rowsBetween(1, Window.unboundedFollowing)).alias("_n_carry"))
+    joined = local.join(carried, [*keys, c], "left")
+    extra = []
     if prev:
-        out = _carry(out, keys, order, value, chunk_col, prev, forward=True)
+        extra.append(F.coalesce("_p_in", "_p_carry").alias(prev))
     if nxt:
-        out = _carry(out, keys, order, value, chunk_col, nxt, forward=False)
-    return out.drop(chunk_col)
+        extra.append(F.coalesce("_n_in", "_n_carry").alias(nxt))
+    return joined.select(*df.columns, *extra)
 
 
 def fill_forward(df: DataFrame, keys: Sequence[str], order: str, value: str,

@@ -23,11 +23,13 @@ from stratus.functions.cells import (MEASURE_LIMITS, NUMERIC_MEASURES, cell_numb
 from stratus.operators import fill
 from stratus.operators.geo import attach_geography
 from stratus.plans.country_stats import country_month_stats
+from stratus.plans.export import write_wide_files
 from stratus.plans.readings import (FEED_SQL, SITE_GEOGRAPHY_SQL, WIDE_CELLS_SQL, clean_sql,
                                     load_countries, with_ctes)
 from stratus.sources import tables
 from stratus.sources.feed import distinct_messages, split_messages
-from stratus.sources.wide import wide_cells
+from stratus.sources.wide import (file_base_name, file_headers, file_region, header_cities,
+                                  measure_files, wide_cells)
 
 SERIES_KEYS = ("file_name", "city")
 
@@ -54,6 +56,28 @@ def clean_series(spark: SparkSession, data_dir: str, *, recheck: bool = False) -
                     F.col("filled").alias("value"))
 
 
+def write_clean_files(spark: SparkSession, data_dir: str, path: str, *,
+                      recheck: bool = False) -> None:
+    """Write every cleaned numeric file back as a wide CSV.
+
+    Each file keeps its header: 'datetime', then its cities in header
+    order; it has one line per datetime (the latest line of each) in
+    ascending order, with cleaned values and empty cells where a series
+    has no known value. Files land under
+    ``<path>/region=<folder>/file=<measure>.csv/``. Description files are
+    not cleaned and are left as they are.
+    """
+    lines = tables.series_lines(spark, data_dir)
+    c = cleaned_cells(lines, recheck)
+    cells = c.select(file_region().alias("region"), file_base_name().alias("file"),
+                     F.col("ts").cast("string").alias("datetime"), "position",
+                     F.col("filled").cast("string").alias("cell"))
+    header = file_headers(measure_files(lines, NUMERIC_MEASURES)).select(
+        file_region().alias("region"), file_base_name().alias("file"),
+        header_cities().alias("cities"))
+    write_wide_files(cells, header, path, ["region", "file"])
+
+
 def clean_series_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """As clean_series, with rescaled values still above the limit made missing before filling."""
     return clean_series(spark, data_dir, recheck=True)

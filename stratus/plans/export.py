@@ -87,32 +87,50 @@ def feed_to_wide_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.groupBy("measure", F.col("dt_text").alias("datetime"), "city").agg(last.alias("cell"))
 
 
-def write_wide_files(cells: DataFrame, path: str, file_col: str = "measure",
-                     parts_per_file: int = 8) -> None:
-    """Write one wide CSV per ``file_col`` value: header 'datetime' then cities ascending.
+def write_feed_wide_files(spark: SparkSession, data_dir: str, path: str) -> None:
+    """Write the feed as one wide CSV per measure: header 'datetime' then cities ascending."""
+    cells = feed_to_wide_files(spark, data_dir)
+    header = cells.groupBy("measure").agg(F.array_sort(F.collect_set("city")).alias("cities"))
+    write_wide_files(cells, header, path, ["measure"])
+
 
-    Each file is a folder ``<file_col>=<value>`` of part files that, read in
-    name order, give the header followed by one line per datetime in
-    ascending order; absent cells are empty. Lines are range-partitioned by
-    datetime, so no single task writes a whole file.
+def write_wide_files(cells: DataFrame, header: DataFrame, path: str, keys: list[str],
+                     parts_per_file: int = 8) -> None:
+    """Write one wide CSV per value of ``keys``.
+
+    ``header`` holds one row per file: the ``keys`` and ``cities``, the
+    header's city names in column order. ``cells`` holds the ``keys``,
+    ``datetime`` (text), ``city`` and ``cell`` (text; null or absent is
+    written empty), at most one per file, datetime and city; when it
+    carries ``position`` (1 for the first header city) cells are placed by
+    position, otherwise by city name.
+
+    Each file is a folder ``<key>=<value>/...`` of part files that, read in
+    name order, give the header line and then one line per datetime in
+    ascending order. A line is assembled from its own cells and the
+    header's width, so no datetime is paired with every city by a join;
+    lines are range-partitioned, so no single task writes a whole file.
     """
-    cities = cells.select(file_col, "city").distinct()
-    header = cities.groupBy(file_col).agg(
-        F.concat_ws(",", F.lit("datetime"), F.array_join(F.array_sort(F.collect_list("city")), ","))
-        .alias("line")).withColumn("_k", F.lit(""))
-    grid = cells.select(file_col, "datetime").distinct().join(cities, file_col)
-    full = grid.join(cells, [file_col, "datetime", "city"], "left")
-    rows = full.groupBy(file_col, "datetime").agg(
-        F.array_sort(F.collect_list(F.struct("city", F.coalesce("cell", F.lit("")).alias("cell"))))
-        .alias("_cells"))
-    data = rows.select(file_col, F.col("datetime").alias("_k"),
-                       F.concat_ws(",", "datetime", F.array_join(F.transform("_cells", lambda x: x["cell"]), ","))
-                       .alias("line"))
-    out = header.select(file_col, "_k", "line").unionByName(data)
-    (out.repartitionByRange(parts_per_file, file_col, "_k")
-     .sortWithinPartitions(file_col, "_k")
-     .select(file_col, "line")
-     .write.mode("errorifexists").partitionBy(file_col).text(path))
+    hdr = header.select(*keys, "cities")
+    if "position" not in cells.columns:
+        names = hdr.select(*keys, F.posexplode("cities").alias("_pos", "city"))
+        cells = cells.join(names, [*keys, "city"]) \
+            .withColumn("position", F.col("_pos") + 1)
+    rows = cells.groupBy(*keys, "datetime").agg(
+        F.map_from_entries(F.collect_list(F.struct(F.col("position").cast("int"), F.col("cell"))))
+        .alias("_m"))
+    width = F.size("cities")
+    slots = F.when(width > 0, F.sequence(F.lit(1), width)).otherwise(F.array().cast("array<int>"))
+    line = F.concat_ws(",", F.col("datetime"), F.array_join(
+        F.transform(slots, lambda i: F.coalesce(F.element_at(F.col("_m"), i), F.lit(""))), ","))
+    data = rows.join(hdr, keys).select(*keys, F.col("datetime").alias("_k"), line.alias("line"))
+    head = hdr.select(*keys, F.lit("").alias("_k"),
+                      F.concat_ws(",", F.lit("datetime"), F.array_join("cities", ",")).alias("line"))
+    (head.unionByName(data)
+     .repartitionByRange(parts_per_file, *keys, "_k")
+     .sortWithinPartitions(*keys, "_k")
+     .select(*keys, "line")
+     .write.mode("errorifexists").partitionBy(*keys).text(path))
 
 
 def reading_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,6 +36,12 @@ def file_region(file_name: Column | str = "file_name") -> Column:
     return F.regexp_extract(c, r"^(.*)/[^/]*$", 1)
 
 
+def file_base_name(file_name: Column | str = "file_name") -> Column:
+    """The last part of the file name, such as 'temperature.csv'."""
+    c = F.col(file_name) if isinstance(file_name, str) else file_name
+    return F.regexp_extract(c, r"([^/]*)$", 1)
+
+
 def measure_files(lines: DataFrame, measures: Iterable[str] | None) -> DataFrame:
     """Keep the lines of files holding the given measures (all when None)."""
     if measures is None:
@@ -127,19 +133,23 @@ def wide_cells(lines: DataFrame, measures: Iterable[str] | None = None,
         "file_name", "line_id", "line_no", "landed_at", "line")
     data = data_lines(picked).withColumn("measure", file_measure())
     if latest_only:
-        data = latest_per_datetime(data)
+        data = latest_per_datetime(data, picked)
     return explode_cells(data, WIDE_KEEP)
 
 
-def latest_per_datetime(data: DataFrame) -> DataFrame:
+def latest_per_datetime(data: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Keep, per file and datetime text, the data line with the largest line_no.
 
     The largest line_no per file and datetime is a map-side combined
     aggregation; the lines are then semi-joined on (file, datetime,
     line_no), so many copies of one hour are never gathered in one window.
+    The maximum may be taken over the raw ``lines`` the data lines come
+    from: header lines carry the datetime text 'datetime', which no data
+    line has, so the result is the same without a second header lookup.
     """
     d = data.withColumn("_dt", F.substring_index(F.col("line"), ",", 1))
-    last = d.groupBy("file_name", "_dt").agg(F.max("line_no").alias("line_no"))
+    src = d if lines is None else lines.withColumn("_dt", F.substring_index(F.col("line"), ",", 1))
+    last = src.groupBy("file_name", "_dt").agg(F.max("line_no").alias("line_no"))
     return d.join(last, ["file_name", "_dt", "line_no"], "left_semi").drop("_dt")
 
 

@@ -5,7 +5,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.plans import country_stats, export, quality
+from stratus.plans import cleaning, country_stats, export, geography, quality
 from stratus.sources.documents import append_document, result_document
 from stratus.sources.sinks import write_json_result
 from tests.builders import series_rows, write_tables
@@ -52,16 +52,35 @@ def test_long_readings_rerun_replaces(spark, sf0001, scratch):
         "temperature", "humidity", "pressure", "weather_description"}
 
 
+def _read_wide(folder: str) -> list[str]:
+    text = "".join(open(os.path.join(folder, p)).read() for p in sorted(os.listdir(folder))
+                   if p.startswith("part-"))
+    return text.splitlines()
+
+
 def test_wide_files_round_trip(spark, scratch):
     cells = spark.createDataFrame(
         [("temperature", "2016-01-01 01:00:00", "B", "281"), ("temperature", "2016-01-01 00:00:00", "A", "280"),
          ("temperature", "2016-01-01 01:00:00", "A", ""), ("humidity", "2016-01-01 00:00:00", "A", "50")],
         "measure string, datetime string, city string, cell string")
+    header = cells.groupBy("measure").agg(F.array_sort(F.collect_set("city")).alias("cities"))
     path = f"{scratch}/wide"
-    export.write_wide_files(cells, path)
-    folder = f"{path}/measure=temperature"
-    text = "".join(open(os.path.join(folder, p)).read() for p in sorted(os.listdir(folder)) if p.startswith("part-"))
-    assert text.splitlines() == ["datetime,A,B", "2016-01-01 00:00:00,280,", "2016-01-01 01:00:00,,281"]
+    export.write_wide_files(cells, header, path, ["measure"])
+    assert _read_wide(f"{path}/measure=temperature") == [
+        "datetime,A,B", "2016-01-01 00:00:00,280,", "2016-01-01 01:00:00,,281"]
+    assert _read_wide(f"{path}/measure=humidity") == ["datetime,A", "2016-01-01 00:00:00,50"]
+
+
+def test_clean_files_keep_header_order(spark, scratch):
+    lines = ["datetime,B,A", "2016-01-01 01:00:00,101300,",
+             "2016-01-01 00:00:00,101300,7", "2016-01-01 02:00:00,900,",
+             "datetime,B,A", "2016-01-01 01:00:00,1100,NaN"]
+    folder = write_tables(spark, f"{scratch}/d", series=series_rows({"r/pressure.csv": lines}))
+    cleaning.write_clean_files(spark, folder, f"{scratch}/clean")
+    got = _read_wide(f"{scratch}/clean/region=r/file=pressure.csv")
+    # The late re-send of 01:00 replaces the first line; A has one known value.
+    assert got == ["datetime,B,A", "2016-01-01 00:00:00,101.3,7.0",
+                   "2016-01-01 01:00:00,1100.0,7.0", "2016-01-01 02:00:00,900.0,7.0"]
 
 
 def test_merge_is_idempotent(spark, sf0001, scratch):
@@ -83,3 +102,16 @@ def test_quarantine_reasons_and_split(spark, scratch):
     quality.write_line_split(spark, folder, f"{scratch}/valid", f"{scratch}/bad")
     assert spark.read.parquet(f"{scratch}/valid").count() == 3
     assert spark.read.parquet(f"{scratch}/bad").count() == 5
+
+
+def test_city_dimension_load_fails_on_conflict(spark, scratch):
+    sites = [("A", 1.0, 2.0), ("A", 1.0, 2.0), ("B", 3.0, 4.0), ("B", 3.0, 4.5), ("C", 0.0, 0.0)]
+    folder = write_tables(spark, f"{scratch}/d", sites=sites)
+    report = f"{scratch}/report"
+    with pytest.raises(ValueError, match="B"):
+        geography.load_city_dimension(spark, folder, report)
+    written = {r["city"]: (r["n_rows"], r["agree"]) for r in spark.read.parquet(report).collect()}
+    assert written == {"A": (2, True), "B": (2, False)}
+    ok = write_tables(spark, f"{scratch}/ok", sites=sites[:2] + sites[4:])
+    dim = geography.load_city_dimension(spark, ok, f"{scratch}/report2")
+    assert sorted(r["city"] for r in dim.collect()) == ["A", "C"]
