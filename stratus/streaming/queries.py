@@ -216,32 +216,76 @@ def _latest(df: DataFrame) -> DataFrame:
         "city", "measure", "b.ts", "b.value", "b.label", "b.landed_at", "b.msg_id")
 
 
+# Feed messages land at most this many days after the hour they report.
+MAX_LATENESS_DAYS = 3
+
+DAY_STATS_PARTIAL = ("city string, measure string, n bigint, s double, min double, max double, "
+                     "day date, batch_id int")
+DAY_STATS_SCHEMA = "city string, measure string, day date, n bigint, min double, max double, mean double"
+
+
+def _day_totals(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("city", "measure", "day").agg(
+        F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
+        (F.sum("s") / F.sum("n")).alias("mean"))
+
+
 def stream_city_day_stats(spark: SparkSession, data_dir: str, *, output: str | None = None,
-                          checkpoint: str | None = None,
+                          checkpoint: str | None = None, lateness_days: int = MAX_LATENESS_DAYS,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Daily count, min, max and mean per city and numeric measure, late messages included.
 
-    Re-deliveries are dropped with bounded state; every micro-batch writes
-    partial aggregates, so a message landing days late simply adds a
-    partial to its day. A day is final once no message can still arrive
-    for it (three days after it ends).
+    Re-deliveries are dropped with bounded state (the 6-hour redelivery
+    window). Every micro-batch writes its partial aggregates, partitioned
+    by day, and its latest landing time. A day is final once the feed has
+    landed messages ``lateness_days`` after the day ends, since no message
+    can still arrive for it; the batch that crosses that point writes the
+    day's totals once to ``<output>/final``. The result is the final days
+    plus the still open ones. A replayed batch overwrites its own folders,
+    so a restart neither loses nor double counts a message.
     """
     out, ck = _paths(spark, "city-day-stats", output, checkpoint)
     s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
     s = split_messages(s.where(F.col("topic").isin(list(NUMERIC_MEASURES)))) \
-        .withColumn("value", cell_number("cell")).where(F.col("value").isNotNull())
+        .withColumn("value", cell_number("cell"))
+    horizon = F.date_sub(F.to_date("landed"), lateness_days + 1)
 
-    def partial(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("city", F.col("topic").alias("measure"), F.to_date("ts").alias("day")).agg(
+    def write(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        usable = b.where(F.col("value").isNotNull())
+        usable.groupBy("city", F.col("topic").alias("measure"), F.to_date("ts").alias("day")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"),
-            F.min("value").alias("min"), F.max("value").alias("max"))
+            F.min("value").alias("min"), F.max("value").alias("max")) \
+            .write.mode("overwrite").partitionBy("day").parquet(f"{out}/partials/batch_id={batch_id}")
+        b.agg(F.max("landed_at").alias("landed")).write.mode("overwrite") \
+            .parquet(f"{out}/progress/batch_id={batch_id}")
+        b.unpersist()
+        progress = spark.read.schema("landed timestamp, batch_id int").parquet(f"{out}/progress") \
+            .where(F.col("batch_id") <= batch_id)
+        marks = progress.agg(
+            F.max(F.when(F.col("batch_id") < batch_id, F.col("landed"))).alias("landed_before"),
+            F.max("landed").alias("landed")).first()
+        if marks["landed"] is None:
+            return
+        bounds = spark.createDataFrame([(marks["landed_before"], marks["landed"])],
+                                       "landed_before timestamp, landed timestamp").select(
+            F.date_sub(F.to_date("landed_before"), lateness_days + 1).alias("lo"),
+            horizon.alias("hi")).first()
+        lo, hi = bounds["lo"], bounds["hi"]
+        if lo is not None and hi <= lo:
+            return
+        partials = spark.read.schema(DAY_STATS_PARTIAL).parquet(f"{out}/partials") \
+            .where((F.col("batch_id") <= batch_id) & (F.col("day") <= F.lit(hi)))
+        if lo is not None:
+            partials = partials.where(F.col("day") > F.lit(lo))
+        _day_totals(partials).write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
 
-    drain(s.writeStream.foreachBatch(batch_partials(out, partial)), ck)
-    p = read_or_empty(spark, out, "city string, measure string, day date, n bigint, s double, "
-                                  "min double, max double, batch_id int")
-    return p.groupBy("city", "measure", "day").agg(
-        F.sum("n").alias("n"), F.min("min").alias("min"), F.max("max").alias("max"),
-        (F.sum("s") / F.sum("n")).alias("mean"))
+    drain(s.writeStream.foreachBatch(write), ck)
+    final = read_or_empty(spark, f"{out}/final", DAY_STATS_SCHEMA + ", batch_id int").drop("batch_id")
+    partials = read_or_empty(spark, f"{out}/partials", DAY_STATS_PARTIAL)
+    open_days = _day_totals(partials).join(final.select("city", "measure", "day"),
+                                           ["city", "measure", "day"], "left_anti")
+    return final.unionByName(open_days)
 
 
 def _moments(df: DataFrame, keys: list[str | Column]) -> DataFrame:

@@ -77,6 +77,14 @@ def test_city_day_stats_across_batches(spark, split_feed, sf001, scratch):
         .groupBy("city", F.col("topic").alias("measure"), F.to_date("ts").alias("day")) \
         .agg(F.count(F.lit(1)).alias("n"), F.min("v"), F.max("v"), F.avg("v"))
     assert rows_equal(_rows(many), _rows(b))[0]
+    # Days that ended more than three days before the last landing were finalised once.
+    final = spark.read.parquet(f"{scratch}/b/final")
+    last = tables.feed_messages(spark, sf001).agg(F.max("landed_at")).first()[0]
+    assert final.count() > 0
+    assert final.select("city", "measure", "day").distinct().count() == final.count()
+    assert final.where(F.col("day") > F.lit((last - dt.timedelta(days=4)).date())).count() == 0
+    assert rows_equal(_rows(final.drop("batch_id")),
+                      _rows(b.join(final.select("city", "measure", "day"), ["city", "measure", "day"])))[0]
 
 
 def test_stream_country_stats_equal_batch_on_feed(spark, split_feed, sf001, scratch):
