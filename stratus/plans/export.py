@@ -13,7 +13,7 @@ from stratus.plans.clear_sky import clear_sky_cities
 from stratus.plans.country_stats import monthly_country_stats
 from stratus.plans.readings import FEED_SQL, WIDE_CELLS_SQL, with_ctes
 from stratus.plans.seasonal_gap import seasonal_gap_ranking
-from stratus.session import scratch_dir
+from stratus.session import checkpoint_root, scratch_dir
 from stratus.sources import tables
 from stratus.sources.documents import append_document, result_document
 from stratus.sources.feed import distinct_messages, split_messages
@@ -182,6 +182,7 @@ def merge_latest_readings(spark: SparkSession, updates: DataFrame, table_path: s
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
+    checkpoint_root(spark)
     merged = latest_readings(incoming).checkpoint(eager=True)
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)

@@ -43,14 +43,16 @@ def build_session(master: str | None = None, app_name: str = "stratus",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local-mode session may
-    run without one; it then gets a private temporary folder, which is
-    registered as the session's checkpoint directory.
+    It is read from ``spark.checkpoint.dir`` and registered as the
+    context's checkpoint directory, so ``DataFrame.checkpoint`` writes
+    there. Only a local-mode session may run without one; it then gets a
+    private temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if root:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
