@@ -21,11 +21,11 @@ from stratus.functions.timefuncs import DEFAULT_OFFSET_AT, utc_offset_minutes, w
 from stratus.operators.joins import bounded_broadcast
 
 
-def region_edges(boundaries: DataFrame, kind: str) -> DataFrame:
-    """Non-horizontal edges of one kind of region, one row per latitude band spanned."""
-    e = (boundaries.where(F.col("kind") == F.lit(kind))
-         .select("region", "edge_no", "x1", "y1", "x2", "y2")
-         .dropDuplicates(["region", "edge_no"])
+def region_edges(boundaries: DataFrame, kind: str | None = None) -> DataFrame:
+    """Non-horizontal edges (of one kind, or all), one row per latitude band spanned."""
+    b = boundaries if kind is None else boundaries.where(F.col("kind") == F.lit(kind))
+    e = (b.select("region", "kind", "edge_no", "x1", "y1", "x2", "y2")
+         .dropDuplicates(["kind", "region", "edge_no"])
          .where(F.col("y1") != F.col("y2")))
     lo = F.floor(F.least("y1", "y2")).cast("int")
     hi = F.floor(F.greatest("y1", "y2")).cast("int")
@@ -40,17 +40,23 @@ def crosses(x: Column, y: Column) -> Column:
     return straddles & (x < meet_x)
 
 
-def containing_region(points: DataFrame, edges: DataFrame, key: str = "city",
+def containing_region(points: DataFrame, edges: DataFrame, key: str | list[str] = "city",
                       x: str = "x", y: str = "y", out: str = "region") -> DataFrame:
-    """For each distinct ``key`` of ``points`` the smallest containing region (or null)."""
-    p = points.select(key, x, y).withColumn("band", F.floor(F.col(y)).cast("int"))
-    e = bounded_broadcast(edges)
-    hits = (p.join(e, "band")
+    """For each distinct ``key`` of ``points`` the smallest containing region (or null).
+
+    When ``key`` includes ``kind``, points are only tested against the
+    edges of their own kind, so several lookups share one join.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    on = ["band", "kind"] if "kind" in keys else ["band"]
+    p = points.select(*keys, x, y).withColumn("band", F.floor(F.col(y)).cast("int"))
+    e = bounded_broadcast(edges.select(*on, "region", "x1", "y1", "x2", "y2"))
+    hits = (p.join(e, on)
             .where(crosses(F.col(x), F.col(y)))
-            .groupBy(key, "region").agg(F.count(F.lit(1)).alias("_n"))
+            .groupBy(*keys, "region").agg(F.count(F.lit(1)).alias("_n"))
             .where(F.col("_n") % 2 == 1)
-            .groupBy(key).agg(F.min("region").alias(out)))
-    return p.select(key).distinct().join(hits, key, "left")
+            .groupBy(*keys).agg(F.min("region").alias(out)))
+    return p.select(*keys).distinct().join(hits, keys, "left")
 
 
 def site_dimension(sites: DataFrame, fail_on_conflict: bool = True) -> DataFrame:
@@ -77,17 +83,22 @@ def site_geography(sites: DataFrame, boundaries: DataFrame,
 
     country contains the coordinates; tz contains the coordinates truncated
     toward zero to whole degrees; offset_h is tz's UTC offset at
-    ``offset_at`` in whole hours, truncated toward zero.
+    ``offset_at`` in whole hours, truncated toward zero. Both lookups run
+    in one join against the edges of both kinds.
     """
     dim = site_dimension(sites)
-    exact = dim.select("city", F.col("longitude").alias("x"), F.col("latitude").alias("y"))
+    exact = dim.select("city", F.lit("country").alias("kind"),
+                       F.col("longitude").alias("x"), F.col("latitude").alias("y"))
     truncated = dim.select(
-        "city",
+        "city", F.lit("zone").alias("kind"),
         F.col("longitude").cast("long").cast("double").alias("x"),
         F.col("latitude").cast("long").cast("double").alias("y"))
-    country = containing_region(exact, region_edges(boundaries, "country"), out="country")
-    zone = containing_region(truncated, region_edges(boundaries, "zone"), out="tz")
-    geo = dim.join(country, "city", "left").join(zone, "city", "left")
+    found = containing_region(exact.unionByName(truncated), region_edges(boundaries),
+                              key=["city", "kind"])
+    regions = found.groupBy("city").agg(
+        F.max(F.when(F.col("kind") == "country", F.col("region"))).alias("country"),
+        F.max(F.when(F.col("kind") == "zone", F.col("region"))).alias("tz"))
+    geo = dim.join(regions, "city", "left")
     offset = whole_hours(utc_offset_minutes("tz", offset_at))
     return geo.select("city", "latitude", "longitude", "country", "tz",
                       F.when(F.col("tz").isNotNull(), offset).cast("int").alias("offset_h"))
