@@ -126,12 +126,17 @@ def city_seasonal_gaps(spark: SparkSession, data_dir: str, *,
     return gaps.select("city", F.col("year").cast("int").alias("year"), "winter", "summer", "gap")
 
 
-def _gap_sql(local_time: str, require_both: bool = False) -> str:
+def gap_sql(local_time: str, require_both: bool = False, fragments: tuple[str, ...] = (WIDE_CELLS_SQL,),
+            temperatures: str = "SELECT city, ts, value FROM num_cells WHERE measure = 'temperature'") -> str:
+    """Reference SQL (DuckDB) of the per-city gaps, ending in a ``gaps`` CTE.
+
+    ``temperatures`` selects (city, ts, value) from the CTEs of ``fragments``.
+    """
     both = "WHERE s IS NOT NULL AND w IS NOT NULL" if require_both else ""
-    return with_ctes(WIDE_CELLS_SQL, SITE_GEOGRAPHY_SQL, f"""
+    return with_ctes(*fragments, SITE_GEOGRAPHY_SQL, f"""
 gt AS (
-  SELECT city, ts, value FROM num_cells
-  WHERE measure = 'temperature' AND value < 1000 AND year(ts) IN (2016, 2017)
+  SELECT city, ts, value FROM ({temperatures})
+  WHERE value < 1000 AND year(ts) IN (2016, 2017)
 ),
 gl AS (
   SELECT t.city, g.country, {local_time} AS lt, t.value FROM gt t JOIN site_geo g USING (city)
@@ -148,7 +153,7 @@ gaps AS (
 )""")
 
 
-_RANK_SQL = """
+RANK_SQL = """
 SELECT country || '/' || city AS nation_city, CAST(y AS VARCHAR) AS year, gap AS temperatureGap
 FROM (SELECT *, row_number() OVER (PARTITION BY country, y ORDER BY gap, city) AS rn
       FROM gaps WHERE country IS NOT NULL AND y IN (2016, 2017)
@@ -157,17 +162,17 @@ WHERE rn <= 3
 """
 
 # Reference SQL (DuckDB) of seasonal_gap_ranking.
-SEASONAL_GAP_RANKING_SQL = _gap_sql("t.ts + to_hours(g.offset_h)") + _RANK_SQL
+SEASONAL_GAP_RANKING_SQL = gap_sql("t.ts + to_hours(g.offset_h)") + RANK_SQL
 
 # Reference SQL (DuckDB) of seasonal_gap_both_seasons.
-SEASONAL_GAP_BOTH_SEASONS_SQL = _gap_sql("t.ts + to_hours(g.offset_h)", True) + _RANK_SQL
+SEASONAL_GAP_BOTH_SEASONS_SQL = gap_sql("t.ts + to_hours(g.offset_h)", True) + RANK_SQL
 
 # Reference SQL (DuckDB) of seasonal_gap_historical.
-SEASONAL_GAP_HISTORICAL_SQL = _gap_sql(
-    "timezone(g.tz, timezone('UTC', t.ts))") + _RANK_SQL
+SEASONAL_GAP_HISTORICAL_SQL = gap_sql(
+    "timezone(g.tz, timezone('UTC', t.ts))") + RANK_SQL
 
 # Reference SQL (DuckDB) of city_seasonal_gaps.
-CITY_SEASONAL_GAPS_SQL = _gap_sql("t.ts + to_hours(g.offset_h)") + """
+CITY_SEASONAL_GAPS_SQL = gap_sql("t.ts + to_hours(g.offset_h)") + """
 SELECT m.city, CAST(m.y AS INTEGER) AS year, m.w AS winter, m.s AS summer, coalesce(m.s - m.w, m.s, m.w) AS gap
 FROM gm m
 """
