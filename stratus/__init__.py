@@ -8,7 +8,7 @@ statistics, seasonal temperature gaps, cleaning and gap filling, data
 quality reports, document export and streaming ingestion.
 
 Everything is expressed with the DataFrame API so that Catalyst plans the
-work; no function collects data to the driver.
+work; no function collects data to the Spark driver.
 """
 
 __version__ = "0.1.0"

@@ -423,7 +423,7 @@ def empty_files(spark: SparkSession, folder: str, glob: str) -> list[str]:
 
     Spark's file scans skip zero-length files, so a stream over the folder
     never shows their content; the folder is listed through the Hadoop
-    file system instead (names only, on the driver).
+    file system instead (names only, on the Spark driver).
     """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(folder)
