@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from stratus.functions.cells import (MEASURE_LIMITS, NUMERIC_MEASURES, cell_number,
                                      measure_limit, repair_class, repair_magnitude)
 from stratus.operators import fill
-from stratus.operators.geo import attach_geography
-from stratus.plans.country_stats import country_month_stats
+from stratus.plans.country_stats import pooled_country_month_stats
 from stratus.plans.export import write_wide_files
 from stratus.plans.readings import (FEED_SQL, SITE_GEOGRAPHY_SQL, WIDE_CELLS_SQL, clean_sql,
                                     load_countries, with_ctes)
@@ -117,7 +116,7 @@ def monthly_country_stats_cleaned(spark: SparkSession, data_dir: str) -> DataFra
         .where(F.col("filled").isNotNull()) \
         .select("city", "measure", "ts", F.col("filled").alias("value"))
     countries, sites = load_countries(spark, data_dir)
-    return country_month_stats(attach_geography(c, countries, sites), F.year("ts"), F.month("ts"))
+    return pooled_country_month_stats(c, countries, sites, F.year("ts"), F.month("ts"))
 
 
 def pressure_tendency(spark: SparkSession, data_dir: str, *, hours: int = 3,

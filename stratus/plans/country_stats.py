@@ -39,6 +39,42 @@ def country_month_stats(readings: DataFrame, year: Column, month: Column) -> Dat
         F.min("value").alias("min"))
 
 
+def pooled_country_month_stats(readings: DataFrame, countries: DataFrame, sites: DataFrame,
+                               year: Column, month: Column) -> DataFrame:
+    """country_month_stats computed from per-city partial moments.
+
+    Readings (city, measure, ts, value) are first reduced to one row per
+    city, year, month and measure (count, mean, centred sum of squares,
+    min, max), combined map-side, so the join to the city's country sees
+    one row per city and month instead of every reading, whether or not the
+    city table is small enough to broadcast. The partial moments are then
+    merged per country with the two-pass formula: the pooled mean first,
+    then sum(m2 + n * (mean_city - mean)^2). The pooled means are one row
+    per country, month and measure, a table bounded by the boundaries, and
+    are broadcast back.
+    """
+    n = F.count(F.lit(1))
+    per_city = readings.groupBy("city", year.alias("_y"), month.alias("_mo"), "measure").agg(
+        n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"))
+    j = attach_geography(per_city, countries, sites)
+    keys = ["country", "_y", "_mo", "measure"]
+    pooled = j.groupBy(*keys).agg(
+        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_pm"))
+    pooled = pooled.select(*[F.col(k).alias(f"_p{k}") for k in keys], "_pm")
+    on = [F.col(k).eqNullSafe(F.col(f"_p{k}")) for k in keys]
+    dev = F.col("_m2") + F.col("_n") * F.pow(F.col("_mean") - F.col("_pm"), 2)
+    merged = j.join(F.broadcast(pooled), on).select(
+        *keys, "_pm", "_n", "_min", "_max", dev.alias("_dev"))
+    g = merged.groupBy(*keys).agg(
+        F.first("_pm").alias("mean"), (F.sqrt(F.sum("_dev") / F.sum("_n"))).alias("stdDev"),
+        F.max("_max").alias("max"), F.min("_min").alias("min"))
+    return g.select("country", F.col("_y").cast("string").alias("year"),
+                    two_digits(F.col("_mo")).alias("month"),
+                    measure_label("measure").alias("measurementType"),
+                    "mean", "stdDev", "max", "min")
+
+
 def monthly_country_stats(spark: SparkSession, data_dir: str, *,
                           temperature_max: float = TEMPERATURE_MAX) -> DataFrame:
     """Per country, year, month and measure: mean, population stddev, max and min.
@@ -50,8 +86,8 @@ def monthly_country_stats(spark: SparkSession, data_dir: str, *,
     readings = numeric_readings(tables.series_lines(spark, data_dir),
                                 temperature_max=temperature_max)
     countries, sites = load_countries(spark, data_dir)
-    joined = attach_geography(readings.select("city", "measure", "ts", "value"), countries, sites)
-    return country_month_stats(joined, F.year("ts"), F.month("ts"))
+    return pooled_country_month_stats(readings.select("city", "measure", "ts", "value"), countries, sites,
+                                      F.year("ts"), F.month("ts"))
 
 
 def monthly_country_stats_local(spark: SparkSession, data_dir: str, *,

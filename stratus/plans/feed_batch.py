@@ -19,10 +19,9 @@ from pyspark.sql import functions as F
 from stratus.functions.cells import (CLEAR_LABEL, DESCRIPTION_TOPIC, NUMERIC_MEASURES,
                                      cell_number)
 from stratus.functions.timefuncs import DEFAULT_OFFSET_AT
-from stratus.operators.geo import attach_geography
 from stratus.plans.clear_sky import (MIN_CLEAR_DAYS, MIN_CLEAR_HOURS, clear_years,
                                      day_clear_hours, month_clear_days, spring_flags)
-from stratus.plans.country_stats import country_month_stats
+from stratus.plans.country_stats import pooled_country_month_stats
 from stratus.plans.readings import (FEED_SQL, SITE_GEOGRAPHY_SQL, TEMPERATURE_MAX, load_countries,
                                     load_geography, with_ctes)
 from stratus.plans.seasonal_gap import (RANK_SQL, TOP_K, gap_sql, midday_local_temperatures,
@@ -44,8 +43,8 @@ def monthly_country_stats_feed(spark: SparkSession, data_dir: str, *,
         .where(F.col("value").isNotNull()) \
         .where((F.col("measure") != F.lit("temperature")) | (F.col("value") <= F.lit(temperature_max)))
     countries, sites = load_countries(spark, data_dir)
-    joined = attach_geography(r.select("city", "measure", "ts", "value"), countries, sites)
-    return country_month_stats(joined, F.year("ts"), F.month("ts"))
+    return pooled_country_month_stats(r.select("city", "measure", "ts", "value"), countries, sites,
+                                      F.year("ts"), F.month("ts"))
 
 
 def clear_sky_cities_feed(spark: SparkSession, data_dir: str, *, min_hours: int = MIN_CLEAR_HOURS,

@@ -13,8 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.cells import NUMERIC_MEASURES, cell_number
-from stratus.operators.geo import attach_geography
-from stratus.plans.country_stats import country_month_stats
+from stratus.plans.country_stats import pooled_country_month_stats
 from stratus.plans.readings import (SITE_GEOGRAPHY_SQL, TEMPERATURE_MAX, load_countries,
                                     with_ctes)
 from stratus.sources import tables
@@ -53,8 +52,8 @@ def monthly_country_stats_shared_header(spark: SparkSession, data_dir: str, *,
         .withColumn("value", cell_number("cell")).where(F.col("value").isNotNull()) \
         .where((F.col("measure") != "temperature") | (F.col("value") <= temperature_max))
     countries, sites = load_countries(spark, data_dir)
-    j = attach_geography(c.select("city", "measure", "ts", "value"), countries, sites)
-    return country_month_stats(j, F.year("ts"), F.month("ts"))
+    return pooled_country_month_stats(c.select("city", "measure", "ts", "value"), countries, sites,
+                                      F.year("ts"), F.month("ts"))
 
 
 # Reference SQL (DuckDB): cells named by the region's humidity header.

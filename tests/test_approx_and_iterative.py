@@ -1,7 +1,6 @@
 """Approximate aggregates stay within their bounds; iterative clipping equals a brute force."""
 
 import numpy as np
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
