@@ -43,10 +43,12 @@ def approx_distinct_reporting_cities(spark: SparkSession, data_dir: str) -> Data
         .where(~is_missing("cell")).select("city", "ts")
     feed = split_messages(tables.feed_messages(spark, data_dir).where(F.col("topic") == "temperature")) \
         .where(~is_missing("cell")).select("city", "ts")
-    both = files.unionByName(feed)
+    # Readings collapse to distinct (city, date) pairs, combined map-side, before
+    # the join to countries, so the join never sees individual readings.
+    pairs = files.unionByName(feed).select("city", F.to_date("ts").alias("day")).distinct()
     countries, sites = load_countries(spark, data_dir)
-    j = attach_geography(both, countries, sites)
-    return j.groupBy("country", F.to_date("ts").alias("day")).agg(
+    j = attach_geography(pairs, countries, sites)
+    return j.groupBy("country", "day").agg(
         F.approx_count_distinct("city", DISTINCT_RSD).alias("cities"))
 
 
