@@ -167,25 +167,40 @@ def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_readings(reading_candidates(spark, data_dir)).select(*READING_COLUMNS)
 
 
+LATEST_TABLE_SCHEMA = ("city string, ts timestamp_ntz, value double, label string, source string, "
+                       "landed_at timestamp, reading_id bigint, measure string, month date")
+
+
 def merge_latest_readings(spark: SparkSession, updates: DataFrame, table_path: str) -> DataFrame:
     """Merge readings into the keyed Parquet table at ``table_path``; return the table.
 
-    ``updates`` has the reading columns plus ``reading_id``. The merge keeps
-    the latest reading per key, so applying the same input twice changes
-    nothing. The merged rows are checkpointed before the table is
-    overwritten, so the write never reads the files it replaces.
+    ``updates`` has the reading columns plus ``reading_id``. The table is
+    partitioned by measure and month of ``ts``; a merge lists the partitions
+    its input touches (one row per measure and month), reads only those
+    (a partition filter), keeps the latest reading per key and replaces
+    just those partitions (dynamic partition overwrite). Applying
+    the same input twice changes nothing. The merged rows are checkpointed
+    before writing, so the write never reads the files it replaces.
     """
+    month = F.trunc(F.to_date("ts"), "month")
     incoming = updates.select(*READING_COLUMNS, "reading_id")
+    # The partitions the input touches: at most one row per measure and month.
+    touched = incoming.select("measure", month.alias("month")).distinct().collect()
+    cond = F.lit(False)
+    for row in touched:
+        cond = cond | ((F.col("measure") == F.lit(row["measure"])) & (F.col("month") == F.lit(row["month"])))
     try:
-        current = spark.read.parquet(table_path).select(*READING_COLUMNS, "reading_id")
-        incoming = current.unionByName(incoming)
+        current = spark.read.schema(LATEST_TABLE_SCHEMA).parquet(table_path).where(cond)
+        incoming = current.select(*READING_COLUMNS, "reading_id").unionByName(incoming)
     except AnalysisException as err:
         if err.getCondition() != "PATH_NOT_FOUND":
             raise
     checkpoint_root(spark)
-    merged = latest_readings(incoming).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    merged = latest_readings(incoming).withColumn("month", month).checkpoint(eager=True)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("measure", "month").parquet(table_path)
+    return spark.read.schema(LATEST_TABLE_SCHEMA).parquet(table_path) \
+        .select(*READING_COLUMNS, "reading_id")
 
 
 # Reference SQL (DuckDB) of load_long_readings.

@@ -1,5 +1,6 @@
 """Sinks: JSON results, documents, long tables, wide files, merges and line splits."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -90,6 +91,16 @@ def test_merge_is_idempotent(spark, sf0001, scratch):
     second = export.merge_latest_readings(spark, updates, path).collect()
     assert sorted(map(tuple, first)) == sorted(map(tuple, second))
     assert len(first) == export.upsert_latest_readings(spark, sf0001).count()
+    # A later reading of one key replaces it and leaves other months untouched.
+    one = updates.orderBy("city", "measure", "ts").limit(1).collect()[0]
+    later = spark.createDataFrame(
+        [(one["city"], one["measure"], one["ts"], 1.5, None, "feed", one["landed_at"] + dt.timedelta(days=1), 0)],
+        updates.select(*export.READING_COLUMNS, "reading_id").schema)
+    months_before = {p for p in os.listdir(f"{path}/measure={one['measure']}")}
+    third = {(r["city"], r["measure"], r["ts"]): r["value"]
+             for r in export.merge_latest_readings(spark, later, path).collect()}
+    assert len(third) == len(first) and third[(one["city"], one["measure"], one["ts"])] == 1.5
+    assert {p for p in os.listdir(f"{path}/measure={one['measure']}")} == months_before
 
 
 def test_quarantine_reasons_and_split(spark, scratch):
