@@ -174,6 +174,19 @@ def test_hourly_counts_emit_closed_windows(spark, scratch):
     assert got[0][1:] == first[1:] and len(got) >= 1
 
 
+def test_hourly_counts_equal_batch_for_closed_windows(spark, split_feed, sf001, scratch):
+    got = streams.stream_hourly_message_counts(spark, split_feed, output=f"{scratch}/o",
+                                               checkpoint=f"{scratch}/c", max_files_per_trigger=4)
+    feed = tables.feed_messages(spark, sf001)
+    last = feed.agg(F.max("landed_at")).first()[0]
+    want = feed.groupBy(F.window("landed_at", "1 hour"), "topic").agg(
+        F.count(F.lit(1)).alias("n_messages"), F.countDistinct("msg_key").alias("n_keys")) \
+        .where(F.col("window.end") <= F.lit(last)) \
+        .select(F.col("window.start").alias("window_start"), "topic", "n_messages", "n_keys")
+    ok, msg = rows_equal(_rows(got), _rows(want))
+    assert ok, msg
+
+
 def test_seasonal_gap_stream_fails_on_unknown_city(spark, scratch):
     msgs = [("temperature", "Nowhere", "2016-07-01 12:00:00,290")]
     folder = write_tables(spark, f"{scratch}/d", feed=feed_rows(msgs), sites=[("A", 1.0, 1.0)],
