@@ -36,6 +36,21 @@ def temperature_readings(lines: DataFrame,
     return numeric_readings(lines, ["temperature"], temperature_max)
 
 
+# Description given to an empty description cell.
+NO_INFO = "no info"
+
+
+def description_readings(lines: DataFrame, missing: str = NO_INFO) -> DataFrame:
+    """file_name, line_no, ts, city and weather for every description cell.
+
+    An empty (or absent trailing) cell is kept as the description ``missing``.
+    """
+    cells = description_cells(lines)
+    return cells.select("file_name", "line_no", "ts", "city",
+                        F.when(F.col("cell") == F.lit(""), F.lit(missing))
+                        .otherwise(F.col("cell")).alias("weather"))
+
+
 def clear_flags(lines: DataFrame, label: str = CLEAR_LABEL,
                 first_hour: int = 7, last_hour: int = 20) -> DataFrame:
     """Description cells with ``clear``: 1 for the exact label in the daytime hours."""

@@ -126,3 +126,22 @@ def test_city_dimension_load_fails_on_conflict(spark, scratch):
     ok = write_tables(spark, f"{scratch}/ok", sites=sites[:2] + sites[4:])
     dim = geography.load_city_dimension(spark, ok, f"{scratch}/report2")
     assert sorted(r["city"] for r in dim.collect()) == ["A", "C"]
+
+
+def test_json_result_sorted_in_one_file(spark, sf0001, scratch):
+    stats = country_stats.monthly_country_stats(spark, sf0001)
+    target = f"{scratch}/sorted"
+    write_json_result(stats, target, sort_by=country_stats.report_order(stats))
+    part = [p for p in os.listdir(target) if p.startswith("part-")]
+    rows = spark.read.schema(stats.schema).json(f"{target}/{part[0]}").collect()
+    want = stats.orderBy(*country_stats.report_order(stats)).collect()
+    assert len(part) == 1 and [tuple(r) for r in rows] == [tuple(r) for r in want]
+
+
+def test_empty_descriptions_read_as_no_info(spark, scratch):
+    from stratus.plans.readings import description_readings
+    lines = ["datetime,A,B", "2016-01-01 00:00:00,sky is clear,", "2016-01-01 01:00:00,"]
+    folder = write_tables(spark, f"{scratch}/d", series=series_rows({"r/weather_description.csv": lines}))
+    got = sorted((r["line_no"], r["city"], r["weather"])
+                 for r in description_readings(spark.read.parquet(f"{folder}/series_lines.parquet")).collect())
+    assert got == [(2, "A", "sky is clear"), (2, "B", "no info"), (3, "A", "no info"), (3, "B", "no info")]
