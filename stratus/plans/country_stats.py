@@ -16,6 +16,7 @@ from pyspark.sql.window import Window
 from stratus.functions.cells import NUMERIC_MEASURES, measure_label
 from stratus.functions.timefuncs import DEFAULT_OFFSET_AT, shift_hours, two_digits
 from stratus.operators.geo import attach_geography
+from stratus.operators.joins import BROADCAST_MAX_ROWS
 from stratus.plans.readings import (SITE_GEOGRAPHY_SQL, TEMPERATURE_MAX, WIDE_CELLS_SQL,
                                     load_countries, load_geography, numeric_readings,
                                     with_ctes)
@@ -40,19 +41,24 @@ def country_month_stats(readings: DataFrame, year: Column, month: Column) -> Dat
 
 
 def pooled_country_month_stats(readings: DataFrame, countries: DataFrame, sites: DataFrame,
-                               year: Column, month: Column) -> DataFrame:
-    """country_month_stats computed from per-city partial moments.
-
-    Readings (city, measure, ts, value) are first reduced to one row per
-    city, year, month and measure (count, mean, centred sum of squares,
-    min, max), combined map-side, so the join to the city's country sees
-    one row per city and month instead of every reading, whether or not the
-    city table is small enough to broadcast. The partial moments are then
-    merged per country with the two-pass formula: the pooled mean first,
-    then sum(m2 + n * (mean_city - mean)^2). The pooled means are one row
-    per country, month and measure, a table bounded by the boundaries, and
-    are broadcast back.
+                               year: Column, month: Column,
+                               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """country_month_stats of readings (city, measure, ts, value) joined to their country.
+
+    While the city table is small enough to broadcast (counted against
+    ``max_broadcast_rows``), readings are joined to countries map-side and
+    aggregated once. Beyond that the join would shuffle every reading, so
+    readings are first reduced to one row per city, year, month and
+    measure (count, mean, centred sum of squares, min, max), combined
+    map-side; only those rows meet the countries, and the partial moments
+    are merged per country with the two-pass formula: the pooled mean
+    first, then sum(m2 + n * (mean_city - mean)^2). The pooled means are
+    one row per country, month and measure, a table bounded by the
+    boundaries, and are broadcast back.
     """
+    if sites.count() <= max_broadcast_rows:
+        joined = readings.join(F.broadcast(countries), "city", "left")
+        return country_month_stats(joined, year, month)
     n = F.count(F.lit(1))
     per_city = readings.groupBy("city", year.alias("_y"), month.alias("_mo"), "measure").agg(
         n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),

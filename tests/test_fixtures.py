@@ -157,3 +157,17 @@ def test_seasonal_gap_fails_on_unknown_city(spark, scratch):
                           series=series_rows({"r/temperature.csv": lines}))
     with pytest.raises(Exception, match="absent from the sites"):
         seasonal_gap.seasonal_gap_ranking(spark, folder).collect()
+
+
+def test_country_stats_paths_agree(spark, sf001):
+    from stratus.plans.country_stats import pooled_country_month_stats
+    from stratus.plans.readings import load_countries, numeric_readings
+    from stratus.sources import tables
+    from tests.oracle import rows_equal
+    r = numeric_readings(tables.series_lines(spark, sf001)).select("city", "measure", "ts", "value")
+    countries, sites = load_countries(spark, sf001)
+    year, month = F.year("ts"), F.month("ts")
+    direct = pooled_country_month_stats(r, countries, sites, year, month)
+    reduced = pooled_country_month_stats(r, countries, sites, year, month, max_broadcast_rows=0)
+    ok, msg = rows_equal([tuple(x) for x in direct.collect()], [tuple(x) for x in reduced.collect()])
+    assert ok, msg
