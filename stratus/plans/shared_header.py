@@ -26,7 +26,9 @@ def shared_header_cells(lines: DataFrame) -> DataFrame:
 
     Lines equal to their own file's header are dropped; cells beyond the
     humidity header's length are ignored; regions without humidity.csv give
-    no rows.
+    no rows (their lines meet no header, and a missing header yields no
+    cells). The humidity headers are joined to the lines with a left join so
+    that the lines stay on the streaming side.
     """
     picked = measure_files(lines, NUMERIC_MEASURES).select("file_name", "line_id", "line_no",
                                                            "landed_at", "line")
@@ -35,7 +37,7 @@ def shared_header_cells(lines: DataFrame) -> DataFrame:
         .select(file_region().alias("region"), F.col("header").alias("_hum"))
     data = data_lines(picked, headers).withColumn("region", file_region()) \
         .withColumn("measure", file_measure()) \
-        .join(humidity, "region").drop("header").withColumnRenamed("_hum", "header")
+        .join(humidity, "region", "left").drop("header").withColumnRenamed("_hum", "header")
     return explode_cells(data, ("file_name", "line_no", "measure"))
 
 

@@ -73,12 +73,23 @@ def header_cities(header: Column | str = "header") -> Column:
     return F.slice(names, 2, F.size(names) - 1)
 
 
+def attach_per_file(lines: DataFrame, per_file: DataFrame) -> DataFrame:
+    """Join a one-row-per-file table to the lines on ``file_name``.
+
+    A left join: only the per-file side can then be broadcast, so the lines
+    always stay on the streaming side, spread over their own tasks, even
+    when both sides are small enough to broadcast. Callers filter with
+    null-safe comparisons so the optimizer keeps the join an outer one.
+    """
+    return lines.join(per_file, "file_name", "left")
+
+
 def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Lines that are not the header nor a copy of it, with the header attached."""
     if headers is None:
         headers = file_headers(lines)
-    return (lines.join(headers.select("file_name", "header"), "file_name")
-            .where(F.col("line") != F.col("header")))
+    return (attach_per_file(lines, headers.select("file_name", "header"))
+            .where(~F.col("line").eqNullSafe(F.col("header"))))
 
 
 def explode_cells(data: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
@@ -95,8 +106,12 @@ def explode_cells(data: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         F.split(F.col("line"), ",", -1).alias("_cells"),
         line_ts(F.substring_index(F.col("line"), ",", 1)).alias("ts"),
         header_cities().alias("_cities"))
+    # The outer form infers no not-null filter on the header, so the join
+    # that attached the header stays an outer join (see attach_per_file);
+    # the null row it yields for a header without cities is dropped.
     exploded = lined.select(*keep, "_cells", "ts",
-                            F.posexplode("_cities").alias("_pos", "city"))
+                            F.posexplode_outer("_cities").alias("_pos", "city")) \
+        .where(F.col("city").isNotNull())
     return exploded.select(
         *keep,
         "ts",
