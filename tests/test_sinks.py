@@ -145,3 +145,18 @@ def test_empty_descriptions_read_as_no_info(spark, scratch):
     got = sorted((r["line_no"], r["city"], r["weather"])
                  for r in description_readings(spark.read.parquet(f"{folder}/series_lines.parquet")).collect())
     assert got == [(2, "A", "sky is clear"), (2, "B", "no info"), (3, "A", "no info"), (3, "B", "no info")]
+
+
+@pytest.mark.parametrize("name", ["export_result_document", "export_clear_sky_document", "export_gap_document"])
+def test_export_documents_hold_the_whole_result_in_order(spark, sf001, name):
+    from stratus.plans import clear_sky, seasonal_gap
+    query, order = {
+        "export_result_document": (country_stats.monthly_country_stats,
+                                   [F.col("country").asc_nulls_first(), "year", "month", "measurementType"]),
+        "export_clear_sky_document": (clear_sky.clear_sky_cities, ["year", "city"]),
+        "export_gap_document": (seasonal_gap.seasonal_gap_ranking, ["year", "nation_city"]),
+    }[name]
+    doc = getattr(export, name)(spark, sf001, run_ts="2019-05-31 00:00:00").collect()
+    assert len(doc) == 1 and doc[0]["query_timestamp"] == "2019-05-31 00:00:00"
+    want = [tuple(r) for r in query(spark, sf001).orderBy(*order).collect()]
+    assert [tuple(r) for r in doc[0]["result"]] == want

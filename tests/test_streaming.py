@@ -187,6 +187,16 @@ def test_hourly_counts_equal_batch_for_closed_windows(spark, split_feed, sf001,
     assert ok, msg
 
 
+def test_stream_gap_ranking_equals_batch_on_feed(spark, split_feed, sf001, scratch):
+    from stratus.plans import feed_batch
+    got = streams.stream_seasonal_gap_ranking(spark, split_feed, output=f"{scratch}/o",
+                                              checkpoint=f"{scratch}/c", max_files_per_trigger=3)
+    want = feed_batch.seasonal_gap_ranking_feed(spark, sf001)
+    ok, msg = rows_equal(_rows(got), _rows(want))
+    assert ok, msg
+    assert want.count() > 0
+
+
 def test_seasonal_gap_stream_fails_on_unknown_city(spark, scratch):
     msgs = [("temperature", "Nowhere", "2016-07-01 12:00:00,290")]
     folder = write_tables(spark, f"{scratch}/d", feed=feed_rows(msgs), sites=[("A", 1.0, 1.0)],
