@@ -33,5 +33,5 @@ def test_feed_scan_prunes_topics_and_columns(spark, sf0001):
                for s in scans)
     wide = _executed_plan(country_stats.monthly_country_stats(spark, sf0001))
     line_scans = [line for line in wide.splitlines() if "FileScan parquet" in line and "series_lines" in line]
-    assert line_scans and all("line_id" not in s[s.find("ReadSchema"):] and "landed_at" not in s[s.find("ReadSchema"):]
-                              for s in line_scans)
+    read = [s[s.find("ReadSchema"):] for s in line_scans]
+    assert read and all("line_id" not in r and "landed_at" not in r for r in read)
