@@ -36,8 +36,12 @@ def midday_local_temperatures(readings: DataFrame, geo: DataFrame, sites: DataFr
                               years: Sequence[int] = YEARS, value_below: float = VALUE_BELOW,
                               historical: bool = False,
                               hours: tuple[int, int] = MIDDAY_HOURS) -> DataFrame:
-    """city, country, local_ts, value for midday readings of summer and winter months.
+    """city, country, local_ts, value_sum and n for midday hours of summer and winter months.
 
+    Readings are first collapsed to one row per city and hour (sum and
+    count, combined map-side): the time shift and every later step depend
+    only on the city and the hour, and a city reported in many files (or
+    by many relays) is no longer a hot key in the join to the geography.
     A reading of a city absent from the sites fails the job.
     """
     lo, hi = min(years), max(years)
@@ -46,8 +50,10 @@ def midday_local_temperatures(readings: DataFrame, geo: DataFrame, sites: DataFr
         & (F.col("ts") < F.make_timestamp_ntz(F.lit(hi + 1), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
         & F.year("ts").isin(list(years))
         & (F.col("value") < F.lit(value_below)))
+    hourly = r.groupBy("city", "ts").agg(F.sum("value").alias("value_sum"),
+                                         F.count(F.lit(1)).alias("n"))
     g = geo.select("city", "country", "tz", "offset_h", F.lit(True).alias("_known"))
-    joined = attach_geography(r.select("city", "ts", "value"), g, sites)
+    joined = attach_geography(hourly, g, sites)
     if historical:
         local = to_local_historical("ts", known_or_fail("tz"))
     else:
@@ -55,7 +61,7 @@ def midday_local_temperatures(readings: DataFrame, geo: DataFrame, sites: DataFr
     out = joined.withColumn("local_ts", local).withColumn("country", known_or_fail("country"))
     months = list(SUMMER_MONTHS) + list(WINTER_MONTHS)
     return (out.where(F.hour("local_ts").between(*hours) & F.month("local_ts").isin(months))
-            .select("city", "country", "local_ts", "value"))
+            .select("city", "country", "local_ts", "value_sum", "n"))
 
 
 def known_or_fail(column: str) -> Column:
@@ -70,11 +76,20 @@ def known_or_fail(column: str) -> Column:
 
 
 def seasonal_means(temps: DataFrame, require_both: bool = False) -> DataFrame:
-    """city, country, year, winter, summer, gap per city and local year."""
+    """city, country, year, winter, summer, gap per city and local year.
+
+    ``temps`` holds per-hour sums and counts; a season's mean is the sum of
+    its readings over their count, so it equals the mean of the readings.
+    """
     m = F.month("local_ts")
+
+    def mean(months: Sequence[int]) -> Column:
+        inside = m.isin(list(months))
+        return F.try_divide(F.sum(F.when(inside, F.col("value_sum"))),
+                            F.sum(F.when(inside, F.col("n"))))
+
     agg = temps.groupBy("city", "country", F.year("local_ts").alias("year")).agg(
-        F.avg(F.when(m.isin(list(WINTER_MONTHS)), F.col("value"))).alias("winter"),
-        F.avg(F.when(m.isin(list(SUMMER_MONTHS)), F.col("value"))).alias("summer"))
+        mean(WINTER_MONTHS).alias("winter"), mean(SUMMER_MONTHS).alias("summer"))
     gap = F.coalesce(F.col("summer") - F.col("winter"), F.col("summer"), F.col("winter"))
     out = agg.withColumn("gap", gap)
     if require_both:
