@@ -85,20 +85,23 @@ def clear_sky_cities_local(spark: SparkSession, data_dir: str, *,
                            min_days: int = MIN_CLEAR_DAYS) -> DataFrame:
     """The clear-spring query after shifting every reading to the city's local time.
 
-    A city without a zone fails the job.
+    Readings are first counted per city and hour (readings with the clear
+    label, combined map-side): the shift depends only on the city and the
+    hour, and a city found in many files is then no hot key in the join to
+    its zone offset. A city without a zone fails the job.
     """
-    cells = clear_flags(tables.series_lines(spark, data_dir), first_hour=0, last_hour=23) \
-        .select("city", "ts", "cell")
+    cells = clear_flags(tables.series_lines(spark, data_dir), first_hour=0, last_hour=23)
+    hourly = cells.groupBy("city", "ts").agg(
+        F.count(F.when(F.col("cell") == F.lit(CLEAR_LABEL), 1)).alias("labelled"))
     geo, sites = load_geography(spark, data_dir, offset_at)
-    joined = attach_geography(cells, geo.select("city", "offset_h"), sites)
+    joined = attach_geography(hourly, geo.select("city", "offset_h"), sites)
     local = joined.withColumn(
         "local_ts",
         F.when(F.col("offset_h").isNull(),
                F.raise_error(F.concat(F.lit("city without a time zone: "), F.col("city"))))
         .otherwise(shift_hours("ts", F.col("offset_h"))).cast("timestamp_ntz"))
     flags = local.withColumn(
-        "clear", ((F.col("cell") == F.lit(CLEAR_LABEL))
-                  & F.hour("local_ts").between(7, 20)).cast("int"))
+        "clear", F.when(F.hour("local_ts").between(7, 20), F.col("labelled")).otherwise(F.lit(0)))
     days = day_clear_hours(spring_flags(flags, "local_ts"), "local_ts", min_hours).where(F.col("clear_day"))
     return clear_years(month_clear_days(days), min_days=min_days)
 

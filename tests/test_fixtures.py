@@ -171,3 +171,27 @@ def test_country_stats_paths_agree(spark, sf001):
     reduced = pooled_country_month_stats(r, countries, sites, year, month, max_broadcast_rows=0)
     ok, msg = rows_equal([tuple(x) for x in direct.collect()], [tuple(x) for x in reduced.collect()])
     assert ok, msg
+
+
+def test_clear_sky_in_local_time(spark, scratch):
+    # Made-up cities: East in a UTC+3 zone, West in a UTC-7 zone, both clear 07-16 UTC.
+    lines = ["datetime,East,West"]
+    for month in (3, 4, 5):
+        for day in range(1, 16):
+            for h in range(24):
+                cell = "sky is clear" if 7 <= h <= 16 else "mist"
+                lines.append(f"2016-{month:02d}-{day:02d} {h:02d}:00:00,{cell},{cell}")
+    zones = square("Asia/Jerusalem", "zone", 30, 30, 40, 35) + square("America/Phoenix", "zone", -115, 30, -110, 35)
+    sites = [("East", 31.5, 35.5), ("West", 33.5, -112.5)]
+    folder = write_tables(spark, f"{scratch}/d", sites=sites, boundaries=zones,
+                          series=series_rows({"r/weather_description.csv": lines}))
+    got = [tuple(r) for r in clear_sky.clear_sky_cities_local(spark, folder).collect()]
+    # East sees 10-19 local (ten clear hours); West sees 00-09 local (three in 07-20).
+    assert got == [("2016", "East")]
+    assert sorted(tuple(r) for r in clear_sky.clear_sky_cities(spark, folder).collect()) == [
+        ("2016", "East"), ("2016", "West")]
+    lost = write_tables(spark, f"{scratch}/e", sites=sites + [("Nowhere", 0.5, 0.5)], boundaries=zones,
+                        series=series_rows({"r/weather_description.csv": [
+                            "datetime,Nowhere", "2016-03-01 12:00:00,sky is clear"]}))
+    with pytest.raises(Exception):
+        clear_sky.clear_sky_cities_local(spark, lost).collect()
