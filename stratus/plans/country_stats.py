@@ -63,7 +63,18 @@ def pooled_country_month_stats(readings: DataFrame, countries: DataFrame, sites:
     per_city = readings.groupBy("city", year.alias("_y"), month.alias("_mo"), "measure").agg(
         n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),
         F.min("value").alias("_min"), F.max("value").alias("_max"))
-    j = attach_geography(per_city, countries, sites)
+    return merge_moments(attach_geography(per_city, countries, sites))
+
+
+def merge_moments(j: DataFrame) -> DataFrame:
+    """Country statistics from partial moments.
+
+    ``j`` holds country, _y, _mo, measure and the partial count, mean,
+    centred sum of squares, min and max of a group of readings (_n, _mean,
+    _m2, _min, _max). The pooled mean per country, month and measure comes
+    first (a table bounded by the boundaries, broadcast back), then
+    sum(m2 + n * (mean_part - mean)^2) gives the pooled variance.
+    """
     keys = ["country", "_y", "_mo", "measure"]
     pooled = j.groupBy(*keys).agg(
         (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_pm"))
@@ -98,20 +109,40 @@ def monthly_country_stats(spark: SparkSession, data_dir: str, *,
 
 def monthly_country_stats_local(spark: SparkSession, data_dir: str, *,
                                 offset_at: str | None = DEFAULT_OFFSET_AT,
-                                temperature_max: float = TEMPERATURE_MAX) -> DataFrame:
+                                temperature_max: float = TEMPERATURE_MAX,
+                                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """As monthly_country_stats, grouped by each city's local year and month.
 
     Local time is the recorded time shifted by the city's zone offset at
     ``offset_at`` in whole hours; cities without a zone are dropped.
+
+    While the city table is small enough to broadcast, readings are joined
+    to their zone offset map-side and aggregated once. Beyond that, readings
+    are first reduced to partial moments per city, measure and hour (the
+    shift depends only on those), so the join sees one row per city-hour
+    instead of every reading, and the moments are merged per country and
+    local month.
     """
     readings = numeric_readings(tables.series_lines(spark, data_dir),
                                 temperature_max=temperature_max)
     geo, sites = load_geography(spark, data_dir, offset_at)
-    joined = (attach_geography(readings.select("city", "measure", "ts", "value"),
-                               geo.select("city", "country", "offset_h"), sites, how="inner")
-              .where(F.col("offset_h").isNotNull())
-              .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))
-    return country_month_stats(joined, F.year("local_ts"), F.month("local_ts"))
+    offsets = geo.select("city", "country", "offset_h")
+    r = readings.select("city", "measure", "ts", "value")
+    if sites.count() <= max_broadcast_rows:
+        joined = (r.join(F.broadcast(offsets), "city")
+                  .where(F.col("offset_h").isNotNull())
+                  .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))
+        return country_month_stats(joined, F.year("local_ts"), F.month("local_ts"))
+    n = F.count(F.lit(1))
+    per_hour = r.groupBy("city", "measure", "ts").agg(
+        n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"))
+    j = (attach_geography(per_hour, offsets, sites, how="inner")
+         .where(F.col("offset_h").isNotNull())
+         .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))
+    return merge_moments(j.select("country", F.year("local_ts").alias("_y"),
+                                  F.month("local_ts").alias("_mo"), "measure",
+                                  "_n", "_mean", "_m2", "_min", "_max"))
 
 
 def report_order(df: DataFrame) -> list[Column]:

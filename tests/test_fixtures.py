@@ -195,3 +195,11 @@ def test_clear_sky_in_local_time(spark, scratch):
                             "datetime,Nowhere", "2016-03-01 12:00:00,sky is clear"]}))
     with pytest.raises(Exception):
         clear_sky.clear_sky_cities_local(spark, lost).collect()
+
+
+def test_local_country_stats_paths_agree(spark, sf001):
+    from tests.oracle import rows_equal
+    direct = country_stats.monthly_country_stats_local(spark, sf001)
+    reduced = country_stats.monthly_country_stats_local(spark, sf001, max_broadcast_rows=0)
+    ok, msg = rows_equal([tuple(x) for x in direct.collect()], [tuple(x) for x in reduced.collect()])
+    assert ok, msg
