@@ -16,8 +16,9 @@ from stratus.operators.joins import bounded_broadcast
 
 WINDOW = 10
 # Words are runs of ASCII letters and digits and of everything outside ASCII.
-_SEPARATOR = r"\x00-\x2F\x3A-\x60\x7B-\x7F"
-WORD = rf"[^{_SEPARATOR}]+"
+# The pattern applies to lower-cased text; in the original, A-Z belong to words.
+WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_BETWEEN = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -98,8 +99,8 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     stays as it was, clean and null texts included.
     """
     hit = find_hits(docs, benchmark, window).select(F.col("doc_id").alias("_hit_id"), F.col("spans").alias("_spans"))
-    pieces = F.regexp_extract_all("text", F.lit(rf"[{_SEPARATOR}]*{WORD}"), F.lit(0))
-    rest = F.regexp_extract("text", rf"[{_SEPARATOR}]*\z", 0)
+    pieces = F.regexp_extract_all("text", F.lit(rf"[{_BETWEEN}]*[^{_BETWEEN}]+"), F.lit(0))
+    rest = F.regexp_extract("text", rf"[{_BETWEEN}]*\z", 0)
     kept = F.filter(pieces, lambda p, i: ~F.exists("_spans", lambda s: (i + 1 >= s["start"]) & (i + 1 <= s["end"])))
     cut = F.when(F.col("_spans").isNotNull(), F.concat(F.array_join(kept, ""), rest)).otherwise(F.col("text"))
     joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit_id"]), "left")

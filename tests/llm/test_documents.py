@@ -100,7 +100,7 @@ def test_benchmark_passages_are_found_and_removed(spark, empty):
     assert hits[2]["n_hit"] == 2 and hits[2]["items"] == ["2"]
     assert {r[0] for r in decontamination.drop_contaminated(docs, benchmark).select("doc_id").collect()} == {3, 4, 5}
     cut = {r["doc_id"]: r["text"] for r in decontamination.cut_contaminated(docs, benchmark).collect()}
-    assert cut == {1: "Before After.", 2: "a. Quick", 3: item.rsplit(" ", 2)[0], 4: None, 5: ""}
+    assert cut == {1: "Before! After.", 2: "a. Quick", 3: item.rsplit(" ", 2)[0], 4: None, 5: ""}
     assert decontamination.find_hits(empty, benchmark).count() == 0
     assert decontamination.find_hits(docs, benchmark.limit(0)).count() == 0
 
