@@ -93,7 +93,9 @@ def _send_first_shingles(buckets: int):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 found = shingles(text, hashes)
                 if doc_id is not None and len(found):
-                    first.setdefault(found.tobytes(), (doc_id, found[:prefix_length(len(found))].copy()))
+                    key = found.tobytes()
+                    if key not in first or doc_id < first[key][0]:
+                        first[key] = doc_id, found[:prefix_length(len(found))].copy()
             if not first:
                 continue
             owners = np.repeat(np.array([d for d, _ in first.values()], np.int64), [len(s) for _, s in first.values()])
@@ -134,7 +136,7 @@ def _meet(table: pa.Table) -> pa.Table:
 
 
 def meeting_points(docs: DataFrame, sizes: DataFrame) -> DataFrame:
-    """``doc_id`` and where it ``meets`` all documents that it may link with.
+    """``doc_id``, its ``n`` and where it ``meets`` all documents that it may link with.
 
     A linked pair shares at least ``least_shared`` first shingles. A document
     that shares fewer with all others together has no links. Of the others,
@@ -152,7 +154,29 @@ def meeting_points(docs: DataFrame, sizes: DataFrame) -> DataFrame:
     return (met.join(sizes.select("doc_id", "n"), "doc_id").withColumn("least", least_shared(F.col("n")))
             .withColumn("all", F.sum("shared").over(every)).withColumn("up_to_here", F.sum("shared").over(fewest_first))
             .where((F.col("all") >= F.col("least")) & (2 * F.col("up_to_here") >= F.col("least")))
-            .select("doc_id", "meets"))
+            .select("doc_id", "meets", "n"))
+
+
+def comparison_groups(places: DataFrame) -> DataFrame:
+    """The groups in which documents are compared: ``doc_id`` with ``meets``,
+    ``band``, ``i`` and ``j``.
+
+    Where many meet, only sets of similar size are compared: linked sizes are
+    in the same or in neighbouring bands, and group ``band`` holds the bands
+    ``band - 1`` and ``band``. What is still large is cut into blocks, and
+    every pair of blocks is a group, so no group outgrows a task.
+    """
+    crowds = places.groupBy("meets").agg(F.count("*").alias("crowd")).where("crowd > 1")
+    # Slightly over four thirds, so that rounding never parts a linked pair.
+    own_band = F.floor(F.log("n") / F.log(F.lit(1.34))).cast("int")
+    bands = F.when(F.col("crowd") > BLOCK, F.array(own_band, own_band + 1)).otherwise(F.array(F.lit(0)))
+    banded = places.join(crowds, "meets").select("doc_id", "meets", F.explode(bands).alias("band"))
+    sizes = banded.groupBy("meets", "band").agg(F.count("*").alias("size")).where("size > 1")
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    return (banded.join(sizes, ["meets", "band"]).withColumn("blocks", blocks)
+            .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .select("doc_id", "meets", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
 def links(overlap: int, n: int, m: int) -> bool:
@@ -233,14 +257,11 @@ def similar_documents(docs: DataFrame) -> DataFrame:
     sets = write_and_reread(describe_sets(docs.where("doc_id is not null")), "shingle-sets")
     # Equal sets are one: their smallest document stands for them.
     equal = sets.where("n > 0").groupBy("set_key").agg(F.min("doc_id").alias("first"))
-    places = write_and_reread(meeting_points(docs, sets.dropDuplicates(["doc_id"])), "meeting-points")
+    places = meeting_points(docs, sets.dropDuplicates(["doc_id"])).join(equal.select(F.col("first").alias("doc_id")), "doc_id")
+    places = write_and_reread(places, "meeting-points")
 
-    crowds = places.groupBy("meets").agg(F.count("*").alias("crowd")).where("crowd > 1")
-    spread = (places.join(crowds, "meets").withColumn("blocks", F.ceil(F.col("crowd") / BLOCK).cast("int"))
-              .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
-              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select("doc_id", "meets", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
-    wanted = write_and_reread(places.join(crowds, "meets", "left_semi").select("doc_id").distinct(), "candidates")
+    groups = comparison_groups(places)
+    wanted = write_and_reread(groups.select("doc_id").distinct(), "candidates")
     held = docs.select("doc_id", "text").join(bounded_broadcast(wanted), "doc_id", "left_semi")
 
     def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -251,7 +272,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
                 ["doc_id", "shingles"])
 
     stored = write_and_reread(held.mapInArrow(whole_sets, "doc_id long, shingles binary"), "candidate-sets")
-    linked = stored.join(spread, "doc_id").groupBy("meets", "i", "j").applyInArrow(_link, "a long, b long")
+    linked = stored.join(groups, "doc_id").groupBy("meets", "band", "i", "j").applyInArrow(_link, "a long, b long")
     copies = sets.join(equal.select("set_key", "first"), "set_key").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     joined = connected_components(linked.unionByName(copies.where("a <> b")))
     return sets.join(joined, sets["doc_id"] == joined["node"], "left").select(

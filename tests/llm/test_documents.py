@@ -58,7 +58,9 @@ def brute_components(rows):
     return {i: (len(sets[i]), found[i]) for i in sets}
 
 
-def test_similar_documents_equal_brute_force(corpus, empty):
+@pytest.mark.parametrize("block", [1_024, 3])
+def test_similar_documents_equal_brute_force(corpus, empty, monkeypatch, block):
+    monkeypatch.setattr(ngram_join, "BLOCK", block)
     got = {r[0]: (r[1], r[2]) for r in ngram_join.similar_documents(corpus).collect()}
     assert got == brute_components(corpus.collect())
     assert ngram_join.similar_documents(empty).count() == 0
