@@ -41,12 +41,6 @@ def epoch_seconds(ts: Column | str) -> Column:
             + F.hour(c) * F.lit(3600) + F.minute(c) * F.lit(60) + F.second(c))
 
 
-def instant_seconds(ts: Column | str) -> Column:
-    """Seconds since the epoch of a zoned timestamp (whole seconds, floor)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.unix_seconds(c)
-
-
 def offset_instant(offset_at: str | None) -> Column:
     """The zone-less UTC instant at which offsets are read."""
     if offset_at is None:

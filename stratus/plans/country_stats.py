@@ -13,10 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from stratus.functions.cells import NUMERIC_MEASURES, measure_label
+from stratus.functions.cells import measure_label
 from stratus.functions.timefuncs import DEFAULT_OFFSET_AT, shift_hours, two_digits
 from stratus.operators.geo import attach_geography
-from stratus.operators.joins import BROADCAST_MAX_ROWS
 from stratus.plans.readings import (SITE_GEOGRAPHY_SQL, TEMPERATURE_MAX, WIDE_CELLS_SQL,
                                     load_countries, load_geography, numeric_readings,
                                     with_ctes)
@@ -24,9 +23,6 @@ from stratus.sources import tables
 
 STATS_COLUMNS = ("country", "year", "month", "measurementType", "mean", "stdDev", "max", "min")
 
-# Order of measures in reports.
-MEASURE_ORDER = {m: i for i, m in enumerate(NUMERIC_MEASURES)}
-
 
 def country_month_stats(readings: DataFrame, year: Column, month: Column) -> DataFrame:
     """Aggregate readings (country, measure, value) per country, year, month and measure."""
@@ -40,29 +36,23 @@ def country_month_stats(readings: DataFrame, year: Column, month: Column) -> Dat
         F.min("value").alias("min"))
 
 
+def partial_moments(readings: DataFrame, *keys: str | Column) -> DataFrame:
+    """Count, mean, centred sum of squares, minimum and maximum of each group's values."""
+    n = F.count(F.lit(1))
+    return readings.groupBy(*keys).agg(
+        n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),
+        F.min("value").alias("_min"), F.max("value").alias("_max"))
+
+
 def pooled_country_month_stats(readings: DataFrame, countries: DataFrame, sites: DataFrame,
-                               year: Column, month: Column,
-                               max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                               year: Column, month: Column) -> DataFrame:
     """country_month_stats of readings (city, measure, ts, value) joined to their country.
 
-    While the city table is small enough to broadcast (counted against
-    ``max_broadcast_rows``), readings are joined to countries map-side and
-    aggregated once. Beyond that the join would shuffle every reading, so
-    readings are first reduced to one row per city, year, month and
-    measure (count, mean, centred sum of squares, min, max), combined
-    map-side; only those rows meet the countries, and the partial moments
-    are merged per country with the two-pass formula: the pooled mean
-    first, then sum(m2 + n * (mean_city - mean)^2). The pooled means are
-    one row per country, month and measure, a table bounded by the
-    boundaries, and are broadcast back.
+    Readings are first reduced to one row per city, year, month and measure,
+    combined map-side; only those rows meet the countries, and the partial
+    moments are merged per country.
     """
-    if sites.count() <= max_broadcast_rows:
-        joined = readings.join(F.broadcast(countries), "city", "left")
-        return country_month_stats(joined, year, month)
-    n = F.count(F.lit(1))
-    per_city = readings.groupBy("city", year.alias("_y"), month.alias("_mo"), "measure").agg(
-        n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),
-        F.min("value").alias("_min"), F.max("value").alias("_max"))
+    per_city = partial_moments(readings, "city", year.alias("_y"), month.alias("_mo"), "measure")
     return merge_moments(attach_geography(per_city, countries, sites))
 
 
@@ -109,17 +99,14 @@ def monthly_country_stats(spark: SparkSession, data_dir: str, *,
 
 def monthly_country_stats_local(spark: SparkSession, data_dir: str, *,
                                 offset_at: str | None = DEFAULT_OFFSET_AT,
-                                temperature_max: float = TEMPERATURE_MAX,
-                                max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                                temperature_max: float = TEMPERATURE_MAX) -> DataFrame:
     """As monthly_country_stats, grouped by each city's local year and month.
 
     Local time is the recorded time shifted by the city's zone offset at
     ``offset_at`` in whole hours; cities without a zone are dropped.
 
-    While the city table is small enough to broadcast, readings are joined
-    to their zone offset map-side and aggregated once. Beyond that, readings
-    are first reduced to partial moments per city, measure and hour (the
-    shift depends only on those), so the join sees one row per city-hour
+    Readings are first reduced to partial moments per city, measure and hour
+    (the shift depends only on those), so the join sees one row per city-hour
     instead of every reading, and the moments are merged per country and
     local month.
     """
@@ -127,16 +114,7 @@ def monthly_country_stats_local(spark: SparkSession, data_dir: str, *,
                                 temperature_max=temperature_max)
     geo, sites = load_geography(spark, data_dir, offset_at)
     offsets = geo.select("city", "country", "offset_h")
-    r = readings.select("city", "measure", "ts", "value")
-    if sites.count() <= max_broadcast_rows:
-        joined = (r.join(F.broadcast(offsets), "city")
-                  .where(F.col("offset_h").isNotNull())
-                  .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))
-        return country_month_stats(joined, F.year("local_ts"), F.month("local_ts"))
-    n = F.count(F.lit(1))
-    per_hour = r.groupBy("city", "measure", "ts").agg(
-        n.alias("_n"), F.avg("value").alias("_mean"), (F.var_pop("value") * n).alias("_m2"),
-        F.min("value").alias("_min"), F.max("value").alias("_max"))
+    per_hour = partial_moments(readings, "city", "measure", "ts")
     j = (attach_geography(per_hour, offsets, sites, how="inner")
          .where(F.col("offset_h").isNotNull())
          .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))

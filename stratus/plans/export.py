@@ -70,9 +70,12 @@ def load_long_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_long_readings(long: DataFrame, path: str) -> None:
-    """Write long readings as Parquet partitioned by measure and year, replacing an earlier run."""
+    """Write long readings as Parquet partitioned by measure and year, replacing an earlier run.
+
+    Rebalancing lets Spark write a large year with many tasks.
+    """
     (long.withColumn("year", F.year("ts"))
-     .repartition("measure", "year")
+     .hint("rebalance", "measure", "year")
      .write.mode("overwrite").partitionBy("measure", "year").parquet(path))
 
 
@@ -94,8 +97,7 @@ def write_feed_wide_files(spark: SparkSession, data_dir: str, path: str) -> None
     write_wide_files(cells, header, path, ["measure"])
 
 
-def write_wide_files(cells: DataFrame, header: DataFrame, path: str, keys: list[str],
-                     parts_per_file: int = 8) -> None:
+def write_wide_files(cells: DataFrame, header: DataFrame, path: str, keys: list[str]) -> None:
     """Write one wide CSV per value of ``keys``.
 
     ``header`` holds one row per file: the ``keys`` and ``cities``, the
@@ -127,7 +129,7 @@ def write_wide_files(cells: DataFrame, header: DataFrame, path: str, keys: list[
     head = hdr.select(*keys, F.lit("").alias("_k"),
                       F.concat_ws(",", F.lit("datetime"), F.array_join("cities", ",")).alias("line"))
     (head.unionByName(data)
-     .repartitionByRange(parts_per_file, *keys, "_k")
+     .repartitionByRange(*keys, "_k")
      .sortWithinPartitions(*keys, "_k")
      .select(*keys, "line")
      .write.mode("errorifexists").partitionBy(*keys).text(path))

@@ -98,12 +98,17 @@ def seasonal_means(temps: DataFrame, require_both: bool = False) -> DataFrame:
 
 
 def rank_gaps(gaps: DataFrame, years: Sequence[int] = YEARS, k: int = TOP_K) -> DataFrame:
-    """nation_city, year, temperatureGap: the k smallest gaps per country and year."""
+    """nation_city, year, temperatureGap: the k smallest gaps per country and year.
+
+    Only countries with a gap in the first year count. Such a country has a
+    ranked row in that year, so the few ranked rows tell, and the gaps are
+    computed once.
+    """
     g = gaps.where(F.col("country").isNotNull() & F.col("year").isin(list(years)))
-    first = g.where(F.col("year") == F.lit(years[0])).select("country").distinct()
-    g = g.join(first, "country", "left_semi")
     w = Window.partitionBy("country", "year").orderBy(F.col("gap").asc(), F.col("city").asc())
     top = g.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") <= k)
+    in_first = F.max(F.col("year") == F.lit(years[0])).over(Window.partitionBy("country"))
+    top = top.withColumn("_in_first", in_first).where("_in_first")
     return top.select(F.concat_ws("/", "country", "city").alias("nation_city"),
                       F.col("year").cast("string").alias("year"),
                       F.col("gap").alias("temperatureGap"))

@@ -37,8 +37,8 @@ def shared_header_cells(lines: DataFrame) -> DataFrame:
         .select(file_region().alias("region"), F.col("header").alias("_hum"))
     data = data_lines(picked, headers).withColumn("region", file_region()) \
         .withColumn("measure", file_measure()) \
-        .join(humidity, "region", "left").drop("header").withColumnRenamed("_hum", "header")
-    return explode_cells(data, ("file_name", "line_no", "measure"))
+        .join(humidity, "region", "left").withColumnsRenamed({"header": "own_header", "_hum": "header"})
+    return explode_cells(data, ("file_name", "line_no", "measure"), own_header="own_header")
 
 
 def scan_shared_header(spark: SparkSession, data_dir: str) -> DataFrame:

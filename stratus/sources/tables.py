@@ -30,25 +30,19 @@ def table_path(data_dir: str, name: str) -> str:
 
 # Fact tables whose rows are cut into many cells or messages per task.
 SPREAD_TABLES = (SERIES_LINES, FEED_MESSAGES)
+# Session setting: number of partitions to spread fact tables over after the
+# scan. Unset, tables keep the splits of their files, as large tables should.
+SCAN_PARTITIONS = "stratus.scan.partitions"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one landed table; the declared schema avoids footer inference.
-
-    A fact table stored in fewer splits than the session has cores (a small
-    file with one row group reads as one partition) is spread round-robin
-    over the cores, so that parsing does not run in a single task. Large
-    tables already scan as many splits and are left alone.
-    """
+    """Read one landed table; the declared schema avoids footer inference."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     df = reader.parquet(table_path(data_dir, name))
-    if name in SPREAD_TABLES:
-        cores = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < cores:
-            df = df.repartition(cores)
-    return df
+    spread = spark.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(spread)) if spread and name in SPREAD_TABLES else df
 
 
 def sites(spark: SparkSession, data_dir: str) -> DataFrame:

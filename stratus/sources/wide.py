@@ -20,7 +20,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stratus.functions.cells import DESCRIPTION_MEASURE, NUMERIC_MEASURES
+from stratus.functions.cells import DESCRIPTION_MEASURE
 from stratus.functions.timefuncs import parse_ts
 
 
@@ -57,13 +57,14 @@ def measure_files(lines: DataFrame, measures: Iterable[str] | None) -> DataFrame
 def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file: the text and line_no of its header (smallest line_no).
 
-    A single aggregation keeps the smallest (line_no, line) pair per file;
-    it is combined map-side, so a file holding most of the lines still
-    sends one row per task to the shuffle, and the lines are never sorted.
+    The smallest line_no per file is a hash aggregation over two small
+    columns, combined map-side; only the lines at those numbers are then
+    fetched, so the lines are never sorted. Of several copies of a file's
+    first line, the smallest text counts.
     """
-    first = F.min(F.struct("line_no", "line"))
-    return lines.groupBy("file_name").agg(first.alias("_h")).select(
-        "file_name", F.col("_h.line_no").alias("header_line_no"), F.col("_h.line").alias("header"))
+    first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
+    return (lines.select("file_name", "line_no", "line").join(first, ["file_name", "line_no"])
+            .groupBy("file_name", F.col("line_no").alias("header_line_no")).agg(F.min("line").alias("header")))
 
 
 def header_cities(header: Column | str = "header") -> Column:
@@ -92,19 +93,20 @@ def data_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
             .where(~F.col("line").eqNullSafe(F.col("header"))))
 
 
-def explode_cells(data: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
+def explode_cells(data: DataFrame, keep: Iterable[str] = (), own_header: str = "header") -> DataFrame:
     """One row per data line and header city.
 
     Output: the ``keep`` columns, ``ts`` (parsed), ``position`` (1 for the
     first city), ``city`` and ``cell`` (text, '' when the line is short).
     The line is split and its datetime parsed once, before the line is cut
-    into cells.
+    into cells. ``header`` names the cells; ``own_header`` is the header of the
+    line's own file, where that is another.
     """
     keep = list(keep)
     lined = data.select(
         *keep,
         F.split(F.col("line"), ",", -1).alias("_cells"),
-        line_ts(F.substring_index(F.col("line"), ",", 1)).alias("ts"),
+        line_ts(F.substring_index(F.col("line"), ",", 1), F.col(own_header)).alias("ts"),
         header_cities().alias("_cities"))
     # The outer form infers no not-null filter on the header, so the join
     # that attached the header stays an outer join (see attach_per_file);
@@ -120,14 +122,13 @@ def explode_cells(data: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
         F.coalesce(F.get(F.col("_cells"), F.col("_pos") + 1), F.lit("")).alias("cell"))
 
 
-def line_ts(first_field: Column) -> Column:
+def line_ts(first_field: Column, own_header: Column) -> Column:
     """The datetime of a data line; malformed text fails the job.
 
-    Filters on the datetime only need the line text, so the optimizer may
-    evaluate them before header lines are dropped; header-shaped text gives
-    null instead of failing.
+    Filters on the datetime may run before header lines are dropped, so a
+    line that equals its file's header gives null instead of failing.
     """
-    return F.when(first_field == F.lit("datetime"), F.lit(None).cast("timestamp_ntz")) \
+    return F.when(F.col("line").eqNullSafe(own_header), F.lit(None).cast("timestamp_ntz")) \
         .otherwise(parse_ts(first_field))
 
 
@@ -168,9 +169,5 @@ def latest_per_datetime(data: DataFrame, lines: DataFrame | None = None) -> Data
     return d.join(last, ["file_name", "_dt", "line_no"], "left_semi").drop("_dt")
 
 
-def numeric_cells(lines: DataFrame) -> DataFrame:
-    return wide_cells(lines, NUMERIC_MEASURES)
-
-
 def description_cells(lines: DataFrame) -> DataFrame:
     return wide_cells(lines, [DESCRIPTION_MEASURE])

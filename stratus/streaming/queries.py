@@ -17,13 +17,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.functions.cells import (CLEAR_LABEL, NUMERIC_MEASURES,
-                                     cell_label, cell_number, is_missing, measure_label,
+                                     cell_label, cell_number, is_missing,
                                      measure_limit, rescaled)
 from stratus.functions.timefuncs import (DEFAULT_OFFSET_AT, epoch_seconds, shift_hours,
-                                         try_parse_ts, two_digits)
+                                         try_parse_ts)
 from stratus.operators.geo import city_countries, site_geography
 from stratus.operators.joins import bounded_broadcast
 from stratus.plans.clear_sky import clear_years, month_clear_days
+from stratus.plans.country_stats import merge_moments, partial_moments
 from stratus.plans.seasonal_gap import (SUMMER_MONTHS, WINTER_MONTHS, YEARS, known_or_fail,
                                          rank_gaps)
 from stratus.session import scratch_dir
@@ -164,22 +165,56 @@ def stream_out_of_range_alerts(spark: SparkSession, data_dir: str, *, output: st
 
 # ---------------------------------------------------------------- windows
 
+WINDOW_KEYS = "window_start timestamp, topic string, msg_key string, n bigint, batch_id int"
+WINDOW_COUNTS = "window_start timestamp, topic string, n_messages bigint, n_keys bigint"
+
+
+def _window_counts(partials: DataFrame) -> DataFrame:
+    """Messages and distinct keys per window and topic; a key's counts are added up first,
+    so no row ever holds all keys of a window."""
+    per_key = partials.groupBy("window_start", "topic", "msg_key").agg(F.sum("n").alias("n"))
+    return per_key.groupBy("window_start", "topic").agg(
+        F.sum("n").alias("n_messages"), F.count(F.lit(1)).alias("n_keys"))
+
+
 def stream_hourly_message_counts(spark: SparkSession, data_dir: str, *, output: str | None = None,
-                                 checkpoint: str | None = None, lateness: str = "0 seconds",
+                                 checkpoint: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Messages and distinct keys per topic in one-hour tumbling windows of landing time.
 
-    Append mode: a window is written once, when the watermark passes its
-    end, so the newest window of a drained stream stays open until later
-    messages arrive.
+    Every micro-batch writes its counts per window, topic and key, and the
+    latest landing time. Messages land in order, so a window is closed once a
+    message has landed after it; the batch that closes it writes its row once
+    to ``<output>/final``. The result adds the windows that are still open,
+    with their counts so far.
     """
     out, ck = _paths(spark, "hourly-counts", output, checkpoint)
-    s = _feed(spark, data_dir, max_files_per_trigger).withWatermark("landed_at", lateness)
-    counts = s.groupBy(F.window("landed_at", "1 hour"), "topic").agg(
-        F.count(F.lit(1)).alias("n_messages"), F.size(F.collect_set("msg_key")).cast("bigint").alias("n_keys"))
-    rows = counts.select(F.col("window.start").alias("window_start"), "topic", "n_messages", "n_keys")
-    drain(rows.writeStream.format("parquet").outputMode("append"), ck, out)
-    return read_or_empty(spark, out, "window_start timestamp, topic string, n_messages bigint, n_keys bigint")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        b = batch.persist()
+        b.groupBy(F.date_trunc("hour", "landed_at").alias("window_start"), "topic", "msg_key").agg(
+            F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
+        b.agg(F.date_trunc("hour", F.max("landed_at")).alias("open_from")).write.mode("overwrite") \
+            .parquet(f"{out}/progress/batch_id={batch_id}")
+        b.unpersist()
+        closed = _partials().where((F.col("batch_id") <= batch_id) & (F.col("window_start") < _open_from(batch_id)))
+        before = _open_from(batch_id - 1)
+        _window_counts(closed.where(before.isNull() | (F.col("window_start") >= before))) \
+            .write.mode("overwrite").parquet(f"{out}/final/batch_id={batch_id}")
+
+    def _partials() -> DataFrame:
+        return read_or_empty(spark, f"{out}/partials", WINDOW_KEYS)
+
+    def _open_from(batch_id: int | None = None) -> Column:
+        """The first window that was still open after a batch (by default the last one)."""
+        progress = read_or_empty(spark, f"{out}/progress", "open_from timestamp, batch_id int")
+        if batch_id is not None:
+            progress = progress.where(F.col("batch_id") <= batch_id)
+        return F.lit(progress.agg(F.max("open_from").cast("string")).first()[0]).cast("timestamp")
+
+    drain(_feed(spark, data_dir, max_files_per_trigger).writeStream.foreachBatch(write), ck)
+    final = read_or_empty(spark, f"{out}/final", WINDOW_COUNTS + ", batch_id int").drop("batch_id")
+    return final.unionByName(_window_counts(_partials().where(F.col("window_start") >= _open_from())))
 
 
 # ---------------------------------------------------------------- keyed tables
@@ -288,23 +323,6 @@ def stream_city_day_stats(spark: SparkSession, data_dir: str, *, output: str | N
     return final.unionByName(open_days)
 
 
-def _moments(df: DataFrame, keys: list[str | Column]) -> DataFrame:
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("m"),
-        (F.var_pop("value") * F.count(F.lit(1))).alias("m2"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-
-
-def _merge_moments(p: DataFrame, keys: list[str]) -> DataFrame:
-    """Combine partial (n, mean, m2, min, max) rows into mean, population stddev, max and min."""
-    first = p.groupBy(*keys).agg((F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("_mean"))
-    j = p.join(first, keys)
-    dev = F.col("m2") + F.col("n") * F.pow(F.col("m") - F.col("_mean"), 2)
-    g = j.groupBy(*keys).agg(F.first("_mean").alias("mean"), F.sum(dev).alias("_m2"),
-                             F.sum("n").alias("_n"), F.max("max").alias("max"), F.min("min").alias("min"))
-    return g.select(*keys, "mean", F.sqrt(F.col("_m2") / F.col("_n")).alias("stdDev"), "max", "min")
-
-
 def stream_monthly_country_stats(spark: SparkSession, data_dir: str, *, output: str | None = None,
                                  checkpoint: str | None = None,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
@@ -320,20 +338,15 @@ def stream_monthly_country_stats(spark: SparkSession, data_dir: str, *, output:
         .where((F.col("topic") != "temperature") | (F.col("value") <= measure_limit("topic")))
 
     def partial(batch: DataFrame) -> DataFrame:
-        return _moments(batch, ["city", F.col("topic").alias("measure"),
-                                F.year("ts").alias("year"), F.month("ts").alias("month")])
+        return partial_moments(batch, "city", F.col("topic").alias("measure"),
+                               F.year("ts").alias("_y"), F.month("ts").alias("_mo"))
 
     drain(s.writeStream.foreachBatch(batch_partials(out, partial)), ck)
-    p = read_or_empty(spark, out, "city string, measure string, year int, month int, n bigint, "
-                                  "m double, m2 double, min double, max double, batch_id int")
+    p = read_or_empty(spark, out, "city string, measure string, _y int, _mo int, _n bigint, _mean double, "
+                                  "_m2 double, _min double, _max double, batch_id int")
     sites = tables.sites(spark, data_dir)
     countries = city_countries(sites, tables.boundaries(spark, data_dir))
-    p = p.join(bounded_broadcast(countries, bound=sites), "city", "left")
-    merged = _merge_moments(p, ["country", "year", "month", "measure"])
-    return merged.select("country", F.col("year").cast("string").alias("year"),
-                         two_digits(F.col("month")).alias("month"),
-                         measure_label("measure").alias("measurementType"),
-                         "mean", "stdDev", "max", "min")
+    return merge_moments(p.join(bounded_broadcast(countries, bound=sites), "city", "left"))
 
 
 def stream_clear_sky_cities(spark: SparkSession, data_dir: str, *, output: str | None = None,

@@ -13,7 +13,8 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    s = build_session("local[4]", app_name="stratus-tests", shuffle_partitions=8)
+    s = build_session("local[4]", app_name="stratus-tests", shuffle_partitions=8,
+                      conf={"stratus.scan.partitions": "4"})
     if not s.conf.get("spark.checkpoint.dir", None):
         root = tempfile.mkdtemp(prefix="stratus-test-")
         s.conf.set("spark.checkpoint.dir", root)

@@ -167,8 +167,8 @@ def test_country_stats_paths_agree(spark, sf001):
     r = numeric_readings(tables.series_lines(spark, sf001)).select("city", "measure", "ts", "value")
     countries, sites = load_countries(spark, sf001)
     year, month = F.year("ts"), F.month("ts")
-    direct = pooled_country_month_stats(r, countries, sites, year, month)
-    reduced = pooled_country_month_stats(r, countries, sites, year, month, max_broadcast_rows=0)
+    direct = country_stats.country_month_stats(r.join(countries, "city", "left"), year, month)
+    reduced = pooled_country_month_stats(r, countries, sites, year, month)
     ok, msg = rows_equal([tuple(x) for x in direct.collect()], [tuple(x) for x in reduced.collect()])
     assert ok, msg
 
@@ -197,9 +197,24 @@ def test_clear_sky_in_local_time(spark, scratch):
         clear_sky.clear_sky_cities_local(spark, lost).collect()
 
 
-def test_local_country_stats_paths_agree(spark, sf001):
+def test_local_country_stats_equal_direct_aggregation(spark, sf001):
+    from stratus.functions.timefuncs import DEFAULT_OFFSET_AT, shift_hours
+    from stratus.plans.readings import load_geography, numeric_readings
+    from stratus.sources import tables
     from tests.oracle import rows_equal
-    direct = country_stats.monthly_country_stats_local(spark, sf001)
-    reduced = country_stats.monthly_country_stats_local(spark, sf001, max_broadcast_rows=0)
+    geo, _ = load_geography(spark, sf001, DEFAULT_OFFSET_AT)
+    local = (numeric_readings(tables.series_lines(spark, sf001)).join(geo, "city").where("offset_h is not null")
+             .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))
+    direct = country_stats.country_month_stats(local, F.year("local_ts"), F.month("local_ts"))
+    reduced = country_stats.monthly_country_stats_local(spark, sf001)
     ok, msg = rows_equal([tuple(x) for x in direct.collect()], [tuple(x) for x in reduced.collect()])
     assert ok, msg
+
+
+def test_a_line_that_begins_like_a_header_fails_the_load(spark, scratch):
+    # The third line was corrupted on purpose for this test.
+    from stratus.plans import export
+    folder = write_tables(spark, f"{scratch}/d", series=series_rows({"r/temperature.csv": [
+        "datetime,A", "2016-03-01 12:00:00,280", "datetime,B"]}))
+    with pytest.raises(Exception):
+        export.load_long_readings(spark, folder).collect()

@@ -160,7 +160,7 @@ def test_latest_reading_and_late_arrivals(spark, scratch):
     assert [(r["msg_id"], r["delay_s"]) for r in late.collect()] == [(2, 4 * 3600)]
 
 
-def test_hourly_counts_emit_closed_windows(spark, scratch):
+def test_hourly_counts_hold_closed_and_open_windows(spark, scratch):
     t0 = BASE_LANDED
     msgs = [("temperature", "A", "x,1", t0 + dt.timedelta(minutes=5)),
             ("temperature", "B", "x,1", t0 + dt.timedelta(minutes=10)),
@@ -170,18 +170,22 @@ def test_hourly_counts_emit_closed_windows(spark, scratch):
     folder = write_tables(spark, f"{scratch}/d", feed=feed_rows(msgs))
     got = sorted(tuple(r) for r in streams.stream_hourly_message_counts(
         spark, folder, output=f"{scratch}/o", checkpoint=f"{scratch}/c", max_files_per_trigger=1).collect())
-    first = (t0.replace(tzinfo=None), "temperature", 3, 2)
-    assert got[0][1:] == first[1:] and len(got) >= 1
+    assert [r[1:] for r in got] == [("temperature", 3, 2), ("temperature", 1, 1), ("humidity", 1, 1)]
+    # A later message for the window that is still open changes its one row.
+    more = [("humidity", "B", "x,4", t0 + dt.timedelta(hours=2, minutes=30))]
+    rows = [(len(msgs) + 1, *r[1:]) for r in feed_rows(more)]
+    spark.createDataFrame(rows, tables.SCHEMAS["feed_messages"]).write.mode("append").parquet(f"{folder}/feed_messages.parquet")
+    again = sorted(tuple(r) for r in streams.stream_hourly_message_counts(
+        spark, folder, output=f"{scratch}/o", checkpoint=f"{scratch}/c").collect())
+    assert [r[1:] for r in again] == [("temperature", 3, 2), ("temperature", 1, 1), ("humidity", 2, 2)]
 
 
-def test_hourly_counts_equal_batch_for_closed_windows(spark, split_feed, sf001, scratch):
+def test_hourly_counts_equal_batch(spark, split_feed, sf001, scratch):
     got = streams.stream_hourly_message_counts(spark, split_feed, output=f"{scratch}/o",
                                                checkpoint=f"{scratch}/c", max_files_per_trigger=4)
     feed = tables.feed_messages(spark, sf001)
-    last = feed.agg(F.max("landed_at")).first()[0]
     want = feed.groupBy(F.window("landed_at", "1 hour"), "topic").agg(
         F.count(F.lit(1)).alias("n_messages"), F.countDistinct("msg_key").alias("n_keys")) \
-        .where(F.col("window.end") <= F.lit(last)) \
         .select(F.col("window.start").alias("window_start"), "topic", "n_messages", "n_keys")
     ok, msg = rows_equal(_rows(got), _rows(want))
     assert ok, msg
@@ -219,3 +223,15 @@ def test_publish_documents_once_per_file(spark, scratch):
     again = streams.publish_result_documents(spark, inbox, root, checkpoint=ck, run_ts="2019-05-31 00:00:00")
     assert again.count() == 2
     assert os.path.isdir(f"{root}/db/query2")
+
+
+def test_country_stats_stream_keeps_cities_without_a_country(spark, scratch):
+    # Made-up readings: A lies in a country, Sea outside all, Gone isn't among the sites.
+    msgs = [("temperature", c, f"2016-01-0{d} 12:00:00,{v}", BASE_LANDED + dt.timedelta(minutes=d))
+            for c, d, v in (("A", 1, 280), ("Sea", 1, 282), ("Gone", 2, 284))]
+    folder = write_tables(spark, f"{scratch}/d", feed=feed_rows(msgs), sites=[("A", 1.0, 1.0), ("Sea", 50.0, 50.0)],
+                          boundaries=square("X", "country", 0, 0, 5, 5))
+    got = {tuple(r) for r in streams.stream_monthly_country_stats(
+        spark, folder, output=f"{scratch}/o", checkpoint=f"{scratch}/c", max_files_per_trigger=1).collect()}
+    assert got == {("X", "2016", "01", "Temperature", 280.0, 0.0, 280.0, 280.0),
+                   (None, "2016", "01", "Temperature", 283.0, 1.0, 284.0, 282.0)}
