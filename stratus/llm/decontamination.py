@@ -98,13 +98,15 @@ def cut_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW
     A removed word takes the separators before it along; everything else
     stays as it was, clean and null texts included.
     """
-    hit = find_hits(docs, benchmark, window).select(F.col("doc_id").alias("_hit_id"), F.col("spans").alias("_spans"))
-    pieces = F.regexp_extract_all("text", F.lit(rf"[{_BETWEEN}]*[^{_BETWEEN}]+"), F.lit(0))
-    rest = F.regexp_extract("text", rf"[{_BETWEEN}]*\z", 0)
-    kept = F.filter(pieces, lambda p, i: ~F.exists("_spans", lambda s: (i + 1 >= s["start"]) & (i + 1 <= s["end"])))
-    cut = F.when(F.col("_spans").isNotNull(), F.concat(F.array_join(kept, ""), rest)).otherwise(F.col("text"))
-    joined = docs.join(hit, docs["doc_id"].eqNullSafe(hit["_hit_id"]), "left")
-    return joined.withColumn("text", cut).select(*docs.columns)
+    hit = find_hits(docs, benchmark, window).select(F.col("doc_id").alias("hit_id"), "spans")
+    # Packed in a struct, the documents' columns can't clash with those of the hits.
+    packed = docs.select(F.struct(*docs.columns).alias("doc"))
+    pieces = F.regexp_extract_all("doc.text", F.lit(rf"[{_BETWEEN}]*[^{_BETWEEN}]+"), F.lit(0))
+    rest = F.regexp_extract("doc.text", rf"[{_BETWEEN}]*\z", 0)
+    kept = F.filter(pieces, lambda p, i: ~F.exists("spans", lambda s: (i + 1 >= s["start"]) & (i + 1 <= s["end"])))
+    cut = F.when(F.col("spans").isNotNull(), F.concat(F.array_join(kept, ""), rest)).otherwise(F.col("doc.text"))
+    joined = packed.join(hit, packed["doc.doc_id"].eqNullSafe(hit["hit_id"]), "left")
+    return joined.select(*((cut if c == "text" else F.col("doc")[c]).alias(c) for c in docs.columns))
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,19 +116,21 @@ def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, see
     counts as a source; documents without words are not drawn.
     """
     _, plan = plan_mix(docs, weights, share, seed, words_per_shard)
-    plan = plan.select(F.col("source").alias("_source"), F.col("block").alias("_block"), F.col("draws").alias("_draws"))
-    drawn = (docs.join(plan, docs["source"].eqNullSafe(plan["_source"]) & (block_of(seed) == plan["_block"]))
-             .withColumn("_draw", F.explode("_draws")).withColumn("_size", word_count("text"))
-             .withColumn("_taken", taken_words(F.col("_size"), F.col("_draw.portion"))).where("_taken > 0"))
-    pieces = F.regexp_extract_all("text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
-    text = F.when(F.col("_taken") < F.col("_size"), F.array_join(F.slice(pieces, 1, F.col("_taken").cast("int")), "")
-                  ).otherwise(F.col("text"))
-    drawn = drawn.withColumn("text", text)
+    # Packed in a struct, the documents' columns can't clash with those of the plan.
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), block_of(seed).alias("own_block"))
+    size, portion = word_count("doc.text"), F.col("draw.portion")
+    drawn = (packed.join(plan, packed["doc.source"].eqNullSafe(plan["source"]) & (packed["own_block"] == plan["block"]))
+             .select("doc", F.explode("draws").alias("draw")).withColumn("size", size)
+             .withColumn("taken", taken_words(F.col("size"), portion)).where("taken > 0"))
+    pieces = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
+    text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), "")
+                  ).otherwise(F.col("doc.text"))
+    changed = {"text": text}
     if "n_chars" in docs.columns:
-        drawn = drawn.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return (drawn.repartition("_draw.shard", F.pmod(F.xxhash64("doc_id"), F.lit(8)))
-            .sortWithinPartitions("_draw.shard", F.xxhash64(F.lit(seed), "doc_id", "_draw.pass"))
-            .select(*docs.columns))
+        changed["n_chars"] = F.length(text).cast(docs.schema["n_chars"].dataType)
+    return (drawn.repartition("draw.shard", F.pmod(F.xxhash64("doc.doc_id"), F.lit(8)))
+            .sortWithinPartitions("draw.shard", F.xxhash64(F.lit(seed), "doc.doc_id", "draw.pass"))
+            .select(*(changed.get(c, F.col("doc")[c]).alias(c) for c in docs.columns)))
 
 
 def mixed_sources(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
