@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -61,6 +62,12 @@ class WordEncoder:
         return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.int32) for words in split]
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of a Python worker: its known words serve all of the worker's tasks."""
+    return WordEncoder(Tokenizer.from_str(tokenizer_json))
+
+
 def _lists(rows: list[np.ndarray]) -> pa.Array:
     offsets = np.cumsum([0, *map(len, rows)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(rows)))
@@ -78,7 +85,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def per_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, start = WordEncoder(Tokenizer.from_str(shared.value)), TaskContext.get().partitionId(), 0
+        encoder, part, start = word_encoder(shared.value), TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 2_000):
                 batch = whole.slice(at, 2_000)
