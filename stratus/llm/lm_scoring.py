@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,12 +112,12 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     vocabulary = spark.sparkContext.broadcast({r["word"]: i + 1 for i, r in enumerate(top)})
     marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").withColumn(
         "is_target", F.coalesce("is_target", F.lit(False)))
-    found = count_cells(marked, vocabulary).toPandas()
+    found = count_cells(marked, vocabulary).toArrow()
     models = []
     for column in ("n_target", "n"):
         tables = []
         for kind, size in ((0, VOCABULARY + 1), (1, CELLS)):
-            part, table = found[found["kind"] == kind], np.zeros(size, np.int64)
+            part, table = found.filter(pc.field("kind") == kind), np.zeros(size, np.int64)
             table[part["cell"].to_numpy()] = part[column].to_numpy()
             tables.append(table)
         models.append(BigramModel(*tables))
