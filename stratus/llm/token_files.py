@@ -110,7 +110,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     # One row a part: the running sum over parts never sees documents.
     parts = rows.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     before = parts.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    return rows.join(before, "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
+    # One number a file: small enough for every task, so the tokens aren't shuffled.
+    return rows.join(F.broadcast(before), "part").select("doc_id", (F.col("before") + F.col("start_in_part")).alias("start"),
                                             "n_tokens", "tokens")
 
 
