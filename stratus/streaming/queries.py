@@ -77,7 +77,7 @@ def parsed_messages(messages: DataFrame) -> DataFrame:
     m = split_messages(messages, strict=False).withColumn("ts", try_parse_ts(F.col("dt_text")))
     numeric = F.col("measure").isin(list(NUMERIC_MEASURES))
     number = F.when(numeric & ~is_missing("cell"), F.col("cell").try_cast("double"))
-    status = (F.when(F.col("ts").isNull(), "bad")
+    status = (F.when(numeric & F.col("ts").isNull(), "bad")
               .when(numeric & is_missing("cell"), "missing")
               .when(numeric & number.isNull(), "bad")
               .when(~numeric & (F.col("cell").isNull() | (F.col("cell") == "")), "missing")

@@ -121,14 +121,14 @@ def test_parse_feed_statuses(spark, scratch):
     msgs = [("temperature", "A", "2016-03-01 00:00:00,280.5"), ("temperature", "A", "2016-03-01 01:00:00,"),
             ("temperature", "A", "2016-03-01 02:00:00,NaN"), ("temperature", "A", "2016-03-01 03:00:00,abc"),
             ("temperature", "A", "yesterday,281"), ("weatherforecast", "A", "2016-03-01 00:00:00,mist"),
-            ("weatherforecast", "A", "2016-03-01 01:00:00,")]
+            ("weatherforecast", "A", "2016-03-01 01:00:00,"), ("weatherforecast", "A", "yesterday,fog")]
     folder = write_tables(spark, f"{scratch}/d", feed=feed_rows(msgs))
     out = f"{scratch}/o"
     got = {r["msg_id"]: (r["status"], r["value"], r["label"])
            for r in streams.stream_parse_feed(spark, folder, output=out, checkpoint=f"{scratch}/c").collect()}
     assert got == {1: ("ok", 280.5, None), 2: ("missing", None, None), 3: ("missing", None, None),
                    4: ("bad", None, None), 5: ("bad", None, None), 6: ("ok", None, "mist"),
-                   7: ("missing", None, None)}
+                   7: ("missing", None, None), 8: ("ok", None, "fog")}
     assert spark.read.parquet(f"{out}/quarantine").count() == 2
 
 
