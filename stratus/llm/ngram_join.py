@@ -30,6 +30,8 @@ from stratus.operators.joins import bounded_broadcast
 SHINGLE = 5
 # Documents that one prefix tree holds; larger groups are compared block by block.
 BLOCK = 1_024
+# Bytes that mark which of the sets walking a prefix tree together hold which shingles.
+MARKS = 64 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -179,8 +181,8 @@ def comparison_groups(places: DataFrame) -> DataFrame:
             .select("doc_id", "meets", "band", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")))
 
 
-def links(overlap: int, n: int, m: int) -> bool:
-    """Whether sets of ``n`` and ``m`` shingles are at least 75 % alike."""
+def links(overlap, n, m):
+    """Whether sets of ``n`` and ``m`` shingles are at least 75 % alike; takes numbers or arrays."""
     return 100 * overlap >= 75 * (n + m - overlap)
 
 
@@ -188,8 +190,9 @@ def link_group(sets: list[np.ndarray]) -> list[tuple[int, int]]:
     """Links that connect whatever similar sets a group holds.
 
     The sets are stored in a prefix tree, with shingles in the order of how
-    many sets hold them. A set leaves a branch when its missing shingles rule a
-    link out, or when all sets below are connected with it already.
+    many sets hold them. Many sets walk the tree together, so that each branch
+    is compared with all of them at once. A set leaves a branch when its missing
+    shingles rule a link out, or when all sets below are connected with it already.
     """
     _, number, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     rank = np.empty(len(counts), np.int64)
@@ -218,25 +221,37 @@ def link_group(sets: list[np.ndarray]) -> list[tuple[int, int]]:
             todo += [(low + a, low + b, end, len(nodes) - 1) for a, b in zip(cuts[:-1], cuts[1:])]
 
     connected, found = np.arange(len(rows)), []
-    asked = np.zeros(len(counts), bool)
-    for q, row in enumerate(rows):
-        asked[row] = True
-        n, walk = len(row), [(0, 0)]
+    shared = int(np.count_nonzero(counts > 1))  # the first ranks; no two sets share others
+    together = max(1, MARKS // max(shared, 1))
+    for start in range(0, len(rows), together):
+        walkers = rows[start:start + together]
+        holds = np.zeros((shared, len(walkers)), bool)
+        for i, row in enumerate(walkers):
+            holds[row[:np.searchsorted(row, shared)], i] = True
+        walk = [(0, np.arange(len(walkers)), np.zeros(len(walkers), np.int64))]
         while walk:
-            node, overlap = walk.pop()
+            node, who, overlap = walk.pop()
             low, high, piece, end, least, most, below = nodes[node]
-            if (connected[low:high] == connected[q]).all():
-                continue
-            overlap += int(np.count_nonzero(asked[piece]))
-            best = min(max(n - overlap + end, least), most)  # the size that suits a link best
-            if not links(min(n, overlap + best - end), n, best):
-                continue
-            if below:
-                walk += [(child, overlap) for child in below]
-            elif links(overlap, n, least):
-                found.append((order[q], order[low]))
-                connected[connected == connected[low]] = connected[q]
-        asked[row] = False
+            # Each pair is compared once, by the later of its sets.
+            stays = who + start > low
+            if (connected[low:high] == connected[low]).all():
+                stays &= connected[who + start] != connected[low]
+            who, overlap = who[stays], overlap[stays]
+            piece = piece[:np.searchsorted(piece, shared)]
+            if len(who) and len(piece):
+                held = holds[piece] if len(who) == len(walkers) else holds[piece[:, None], who]
+                overlap = overlap + np.count_nonzero(held, axis=0)
+            n = sizes[who + start]
+            best = np.clip(n - overlap + end, least, most)  # the size that suits a link best
+            stays = links(np.minimum(n, overlap + best - end), n, best)
+            who, overlap = who[stays], overlap[stays]
+            if len(who) and below:
+                walk += [(child, who, overlap) for child in below]
+            elif len(who):
+                # A leaf is one set, and its overlap is complete.
+                parts, one_each = np.unique(connected[who + start], return_index=True)
+                found += [(order[start + q], order[low]) for q in who[one_each]]
+                connected[np.isin(connected, parts)] = connected[low]
     return found
 
 

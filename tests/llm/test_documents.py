@@ -69,7 +69,9 @@ def test_similar_documents_equal_brute_force(corpus, empty, monkeypatch, block):
     assert {r["doc_id"] for r in kept.collect()} == {i for i, (_, c) in got.items() if i == c}
 
 
-def test_group_links_connect_what_all_pairs_connect():
+@pytest.mark.parametrize("marks", [ngram_join.MARKS, 300])
+def test_group_links_connect_what_all_pairs_connect(monkeypatch, marks):
+    monkeypatch.setattr(ngram_join, "MARKS", marks)
     rng = np.random.default_rng(5)
     base = rng.choice(10_000, 80, replace=False)
     sets = []
