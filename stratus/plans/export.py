@@ -24,28 +24,39 @@ STATS_SCHEMA = ("country string, year string, month string, measurementType stri
                 "mean double, stdDev double, max double, min double")
 
 
-def export_result_document(spark: SparkSession, data_dir: str, *,
-                           run_ts: str | _dt.datetime | None = None) -> DataFrame:
-    """The monthly country statistics as one timestamped document."""
-    return result_document(monthly_country_stats(spark, data_dir),
-                           ["country", "year", "month", "measurementType"], run_ts)
+def export_result_document(spark: SparkSession, data_dir: str, *, run_ts: str | _dt.datetime | None = None,
+                           root: str | None = None, db: str = "db", collection: str = "query2") -> DataFrame:
+    """Store the monthly country statistics as one timestamped document; returns it."""
+    doc = result_document(monthly_country_stats(spark, data_dir), ["country", "year", "month", "measurementType"], run_ts)
+    return store_document(doc, root, db, collection)
 
 
-def export_clear_sky_document(spark: SparkSession, data_dir: str, *,
-                              run_ts: str | _dt.datetime | None = None) -> DataFrame:
-    """The clear-spring cities as one timestamped document."""
-    return result_document(clear_sky_cities(spark, data_dir), ["year", "city"], run_ts)
+def export_clear_sky_document(spark: SparkSession, data_dir: str, *, run_ts: str | _dt.datetime | None = None,
+                              root: str | None = None, db: str = "db", collection: str = "query1") -> DataFrame:
+    """Store the clear-spring cities as one timestamped document; returns it."""
+    return store_document(result_document(clear_sky_cities(spark, data_dir), ["year", "city"], run_ts), root, db, collection)
 
 
-def export_gap_document(spark: SparkSession, data_dir: str, *,
-                        run_ts: str | _dt.datetime | None = None) -> DataFrame:
-    """The seasonal gap ranking as one timestamped document."""
-    return result_document(seasonal_gap_ranking(spark, data_dir), ["year", "nation_city"], run_ts)
+def export_gap_document(spark: SparkSession, data_dir: str, *, run_ts: str | _dt.datetime | None = None,
+                        root: str | None = None, db: str = "db", collection: str = "query3") -> DataFrame:
+    """Store the seasonal gap ranking as one timestamped document; returns it."""
+    doc = result_document(seasonal_gap_ranking(spark, data_dir), ["year", "nation_city"], run_ts)
+    return store_document(doc, root, db, collection)
 
 
-def store_document(doc: DataFrame, root: str, db: str = "db", collection: str = "query2") -> str:
-    """Append a document to <root>/<db>/<collection>."""
-    return append_document(doc, root, db, collection)
+def store_document(doc: DataFrame, root: str | None, db: str, collection: str) -> DataFrame:
+    """Append a document to <root>/<db>/<collection> and return it.
+
+    Without ``root``, a new folder under the session's checkpoint root is used.
+    The document is computed once: what is appended and returned is read from
+    an intermediate file.
+    """
+    spark = doc.sparkSession
+    computed = scratch_dir(spark, "document")
+    doc.write.parquet(computed)
+    stored = spark.read.schema(doc.schema).parquet(computed)
+    append_document(stored, root or scratch_dir(spark, "documents"), db, collection)
+    return stored
 
 
 def read_back_results(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:

@@ -160,3 +160,14 @@ def test_export_documents_hold_the_whole_result_in_order(spark, sf001, name):
     assert len(doc) == 1 and doc[0]["query_timestamp"] == "2019-05-31 00:00:00"
     want = [tuple(r) for r in query(spark, sf001).orderBy(*order).collect()]
     assert [tuple(r) for r in doc[0]["result"]] == want
+
+
+def test_exports_append_to_their_own_collection(spark, monkeypatch, tmp_path):
+    rows = spark.createDataFrame([("2015", "Rome"), ("2014", "Turin")], "year string, city string")
+    monkeypatch.setattr(export, "clear_sky_cities", lambda spark, data_dir: rows)
+    for run_ts in ("2019-05-31 00:00:00", "2019-06-01 00:00:00"):
+        doc = export.export_clear_sky_document(spark, "unused", run_ts=run_ts, root=str(tmp_path)).collect()
+        assert [(d["query_timestamp"], [tuple(r) for r in d["result"]]) for d in doc] == [
+            (run_ts, [("2014", "Turin"), ("2015", "Rome")])]
+    stored = spark.read.json(str(tmp_path / "db" / "query1")).orderBy("query_timestamp").collect()
+    assert [d["query_timestamp"] for d in stored] == ["2019-05-31 00:00:00", "2019-06-01 00:00:00"]
