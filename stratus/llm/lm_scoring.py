@@ -1,30 +1,37 @@
 """Language-model scores: how much more a text resembles a target than the corpus.
 
-Two bigram models share one vocabulary: one counts the target texts, the other
-the whole corpus. A text's score is the mean difference of its per-token
-losses under the two (Moore and Lewis, 2010): the lower, the closer to the
-target.
+Two bigram models share one vocabulary, every word of the corpus: one counts
+the target texts, the other the whole corpus. A text's score is the mean
+difference of its per-token losses under the two (Moore and Lewis, 2010): the
+lower, the closer to the target.
+
+The counts grow with the corpus, so no task holds them all. Texts are packed
+into pieces; a piece asks once for each distinct word and bigram that it holds,
+the counts are added up in shards, and the answers return to the piece.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import Cached, read_corpus_table, texts, write_and_reread
 
-# The models' size, fixed whatever the corpus: known words and bigram cells.
-VOCABULARY = 65_536
-CELLS = 1 << 20
+# Tokens after which a piece of texts is closed; a text is never split.
+PIECE_TOKENS = 500_000
+# Shards of the counts: at least so many, and one for so many characters.
+LEAST_SHARDS = 256
+SHARD_CHARS = 15_000_000
 _TOKEN = re.compile(r"\w+|[^\w\s]+")
+# What stands before the first token of a text.
+START = 0
 
 
 def tokens(text: str) -> list[str]:
@@ -32,68 +39,116 @@ def tokens(text: str) -> list[str]:
     return _TOKEN.findall(text.lower())
 
 
-def word_counts(docs: DataFrame) -> DataFrame:
-    """How often each word occurs in ``docs`` (``text``), over all rows."""
+def word_key(word: str) -> int:
+    """An even 64-bit hash of a word, never ``START``."""
+    return (int.from_bytes(blake2b(word.encode(), digest_size=8).digest(), "little") & ~1) or 2
+
+
+def bigram_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """Odd 64-bit hashes of words after their predecessors."""
+    return (before * np.uint64(0x9E3779B97F4A7C15) + words) | np.uint64(1)
+
+
+def squeeze(values: np.ndarray) -> bytes:
+    """Rows of numbers, compressed byte plane by byte plane: high bytes are mostly zero."""
+    planes = np.ascontiguousarray(values).view(np.uint8).reshape(len(values), -1).T.tobytes() if len(values) else b""
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unsqueeze(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
+    """The rows of ``squeeze``, each with so many ``columns``."""
+    size, width = int.from_bytes(data[:8], "little"), columns * np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size, "zstd", asbytes=True), np.uint8) if size else np.empty(0, np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, -1).T).reshape(-1).view(kind).reshape(-1, columns)
+
+
+def _pack(piece: int, shards: int, ids: pa.Array, sizes: list[int], words: np.ndarray,
+          targets: list[bool]) -> pa.RecordBatch:
+    """The rows of one piece: its texts as numbers of keys (``shard`` -1), and
+    its distinct keys, as steps from one to the next, with their counts, by shard."""
+    sizes = np.array(sizes, np.int64)
+    filled = sizes > 0
+    before = np.concatenate([[START], words[:-1]]).astype(np.uint64)[:len(words)]
+    before[(np.cumsum(sizes) - sizes)[filled]] = START
+    keys, at = np.unique(np.concatenate([np.zeros(filled.sum(), np.uint64), words, bigram_keys(before, words)]),
+                         return_inverse=True)
+    target = np.array(targets, bool)
+    per_token = np.repeat(target, sizes)
+    n = np.bincount(at, minlength=len(keys))
+    n_target = np.bincount(at[np.concatenate([target[filled], per_token, per_token])], minlength=len(keys))
+    # Shards are ranges of the sorted keys, so answers in order of shard are in order of key.
+    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+    held, first = np.unique(shard, return_index=True)
+    cut = lambda values: np.split(values, first[1:]) if len(held) else []
+    rows = len(held) + 1
+    return pa.RecordBatch.from_arrays(
+        [pa.array([piece] * rows, pa.int64()), pa.array([-1, *held], pa.int32()),
+         pa.array([squeeze(at[filled.sum():].astype(np.int32).reshape(2, -1).T),
+                   *(squeeze(np.diff(k, prepend=np.uint64(0))) for k in cut(keys))], pa.binary()),
+         pa.array([squeeze(sizes), *map(squeeze, cut(np.stack([n, n_target], 1).astype(np.int64)))], pa.binary()),
+         pa.array([ids.to_pylist()] + [None] * len(held), pa.list_(ids.type))],
+        ["piece", "shard", "keys", "counts", "doc_ids"])
+
+
+def pack_texts(docs: DataFrame, shards: int) -> DataFrame:
+    """All of ``docs`` (``doc_id``, ``text``, ``is_target``) in pieces."""
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key_of, piece = Cached(word_key), TaskContext.get().partitionId() << 32
         for batch in batches:
-            counts = Counter()
-            for text in texts(batch):
-                counts.update(tokens(text))
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+            targets, sizes, words, start, held = batch.column("is_target").to_pylist(), [], [], 0, 0
+            for row, text in enumerate(texts(batch), 1):
+                found = tokens(text)
+                held += len(found)
+                sizes.append(len(found))
+                words.append(np.fromiter(map(key_of.__getitem__, found), np.uint64, len(found)))
+                if row == batch.num_rows or held >= PIECE_TOKENS:
+                    yield _pack(piece, shards, batch.column("doc_id")[start:row], sizes, np.concatenate(words), targets[start:row])
+                    piece, start, held, sizes, words = piece + 1, row, 0, [], []
 
-    return docs.select("text").mapInArrow(per_batch, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-def cells(ids: np.ndarray) -> np.ndarray:
-    """The table cell of each token after its predecessor; the first follows 0."""
-    before = np.concatenate([[0], ids[:-1]]).astype(np.uint64)
-    mixed = (before * np.uint64(VOCABULARY + 1) + ids.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    return (mixed >> np.uint64(44)).astype(np.int64)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text", "is_target").mapInArrow(
+        per_batch, f"piece long, shard int, keys binary, counts binary, doc_ids array<{kind}>")
 
 
-def count_cells(docs: DataFrame, vocabulary) -> DataFrame:
-    """Token and bigram counts of all of ``docs`` (``text``, ``is_target``).
+def add_up(packed: DataFrame) -> DataFrame:
+    """Answer every piece with the counts of its keys over all pieces.
 
-    ``kind`` 0 counts words by their number, ``kind`` 1 bigrams by their
-    cell; ``n`` counts the corpus, ``n_target`` the target texts in it.
+    ``counts`` has two numbers a key: of the corpus and of the target texts.
+    One row a shard without a ``piece`` has its distinct ``words`` and how
+    often they occur, ``n`` and ``n_target``.
     """
 
-    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = np.zeros((2, VOCABULARY + 1 + CELLS), np.int64)
-            for text, target in zip(texts(batch), batch.column("is_target").to_pylist()):
-                ids = np.array([vocabulary.value.get(t, 0) for t in tokens(text)], np.int64)
-                if len(ids):
-                    at = np.concatenate([ids, VOCABULARY + 1 + cells(ids)])
-                    np.add.at(counts[int(target)], at, 1)
-            seen = np.flatnonzero(counts.sum(0))
-            bigram = seen > VOCABULARY
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(bigram.astype(np.int32)), pa.array(np.where(bigram, seen - VOCABULARY - 1, seen)),
-                 pa.array(counts[:, seen].sum(0)), pa.array(counts[1, seen])], ["kind", "cell", "n", "n_target"])
-
-    return (docs.select("text", "is_target").mapInArrow(per_batch, "kind int, cell long, n long, n_target long")
-            .groupBy("kind", "cell").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")))
-
-
-@dataclass
-class BigramModel:
-    """Bigram chances, interpolated with word chances by how often a word was seen."""
-
-    words: np.ndarray
-    pairs: np.ndarray
-
-    def losses(self, ids: np.ndarray) -> np.ndarray:
-        """Minus the log chance of each token after its predecessor."""
-        total = self.words.sum()
-        alone = (self.words[ids] + 0.5) / (total + 0.5 * len(self.words))
-        before = np.concatenate([[0], ids[:-1]])
-        known = self.words[before].astype(float)
-        # Two texts of prior weight: rare predecessors lean on the word chance.
-        after = np.minimum(self.pairs[cells(ids)], known)
-        return -np.log((after + 2.0 * alone) / (known + 2.0))
+    def per_shard(asked: pa.Table) -> pa.Table:
+        each = [np.cumsum(unsqueeze(k, np.uint64)[:, 0], dtype=np.uint64) for k in asked["keys"].to_pylist()]
+        keys, at = np.unique(np.concatenate(each), return_inverse=True)
+        counts = np.concatenate([unsqueeze(c, np.int64, 2) for c in asked["counts"].to_pylist()])
+        total = np.zeros((len(keys), 2), np.int64)
+        np.add.at(total, at, counts)
+        answers = list(map(squeeze, np.split(total[at], np.cumsum([len(k) for k in each])[:-1])))
+        word = (keys % np.uint64(2) == 0) & (keys != START)
+        nothing = [None] * len(answers)
+        return pa.table({
+            "piece": pa.array([*asked["piece"].to_pylist(), None], pa.int64()),
+            "shard": pa.array([*asked["shard"].to_pylist(), None], pa.int32()),
+            "counts": pa.array([*answers, None], pa.binary()),
+            "words": pa.array([*nothing, int(word.sum())], pa.int64()),
+            "n": pa.array([*nothing, int(total[word, 0].sum())], pa.int64()),
+            "n_target": pa.array([*nothing, int(total[word, 1].sum())], pa.int64())})
+
+    return packed.where("shard >= 0").select("piece", "shard", "keys", "counts").groupBy("shard").applyInArrow(
+        per_shard, "piece long, shard int, counts binary, words long, n long, n_target long")
+
+
+def bigram_losses(alone: np.ndarray, before: np.ndarray, after: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    """Minus the log chance of tokens after their predecessors.
+
+    ``alone`` and ``before`` count the token and its predecessor, ``after``
+    both together. Bigram chances are interpolated with word chances at a
+    prior weight of two: rare predecessors lean on the word chance.
+    """
+    chance = (alone + 0.5) / (total + 0.5 * vocabulary)
+    return -np.log((after + 2.0 * chance) / (before + 2.0))
 
 
 def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
@@ -102,42 +157,40 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     ``target_ids`` lists the ``doc_id`` of the target texts. Returns
     ``doc_id``, ``n_tokens``, ``target_loss``, ``corpus_loss`` (mean nats a
     token) and ``score``, their difference. A text without tokens, null texts
-    included, has null losses and score. The vocabulary and both models are
-    counted over all rows; their size is fixed, so each task can hold them.
+    included, has null losses and score. Both models count every word and
+    bigram of all rows.
     """
-    spark = docs.sparkSession
     targets = target_ids.select("doc_id").dropDuplicates().withColumn("is_target", F.lit(True))
-    counted = write_and_reread(word_counts(docs), "word-counts")
-    top = counted.orderBy(F.desc("n"), "word").limit(VOCABULARY).collect()
-    vocabulary = spark.sparkContext.broadcast({r["word"]: i + 1 for i, r in enumerate(top)})
     marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").withColumn(
         "is_target", F.coalesce("is_target", F.lit(False)))
-    found = count_cells(marked, vocabulary).toArrow()
-    models = []
-    for column in ("n_target", "n"):
-        tables = []
-        for kind, size in ((0, VOCABULARY + 1), (1, CELLS)):
-            part, table = found.filter(pc.field("kind") == kind), np.zeros(size, np.int64)
-            table[part["cell"].to_numpy()] = part[column].to_numpy()
-            tables.append(table)
-        models.append(BigramModel(*tables))
-    shared = spark.sparkContext.broadcast(models)
-
-    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, losses = [], ([], [])
-            for text in texts(batch):
-                ids = np.array([vocabulary.value.get(t, 0) for t in tokens(text)], np.int64)
-                sizes.append(len(ids))
-                for model, out in zip(shared.value, losses):
-                    out.append(float(model.losses(ids).mean()) if len(ids) else None)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), *(pa.array(x, pa.float64()) for x in losses)],
-                ["doc_id", "n_tokens", "target_loss", "corpus_loss"])
-
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    scored = docs.select("doc_id", "text").mapInArrow(
-        per_batch, f"doc_id {kind}, n_tokens long, target_loss double, corpus_loss double")
+    shards = max(LEAST_SHARDS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS)
+    packed = write_and_reread(pack_texts(marked, shards), "packed-texts")
+    answers = write_and_reread(add_up(packed), "gram-counts")
+    vocabulary, *totals = answers.where("piece is null").agg(
+        *(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "n", "n_target"))).first()
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+
+    def per_piece(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("shard")
+        own, *answered = rows["counts"].to_pylist()
+        words, pairs = unsqueeze(rows["slots"][0].as_py(), np.int32, 2).T
+        sizes = unsqueeze(own, np.int64)[:, 0]
+        counts = np.concatenate([np.empty((0, 2), np.int64), *(unsqueeze(c, np.int64, 2) for c in answered)])
+        text = np.repeat(np.arange(len(sizes)), sizes)
+        # The key of START is the smallest, so it has number 0.
+        before = np.where(np.diff(text, prepend=-1) > 0, 0, np.roll(words, 1))
+        out = {"doc_id": rows["doc_ids"][0].values, "n_tokens": pa.array(sizes)}
+        for name, column in (("target_loss", 1), ("corpus_loss", 0)):
+            n = counts[:, column]
+            losses = bigram_losses(n[words], n[before], n[pairs], totals[column], vocabulary)
+            mean = np.bincount(text, losses, len(sizes)) / np.maximum(sizes, 1)
+            out[name] = pa.array(mean, pa.float64(), mask=sizes == 0)
+        return pa.table(out)
+
+    pieces = packed.where("shard < 0").select("piece", "shard", "counts", F.col("keys").alias("slots"), "doc_ids")
+    scored = pieces.unionByName(answers.where("piece is not null").select("piece", "shard", "counts"), allowMissingColumns=True
+                                ).groupBy("piece").applyInArrow(
+        per_piece, f"doc_id {id_type}, n_tokens long, target_loss double, corpus_loss double")
     return scored.withColumn("score", F.col("target_loss") - F.col("corpus_loss"))
 
 

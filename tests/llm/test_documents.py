@@ -3,9 +3,11 @@
 All texts, labels and identifiers here are made up for the tests.
 """
 
+import math
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -185,6 +187,33 @@ def test_texts_like_the_target_score_lower(spark, empty):
     assert lm_scoring.score_against_target(empty, docs).count() == 0
 
 
+def test_losses_count_every_word_and_bigram(spark, corpus, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "PIECE_TOKENS", 900)
+    # More distinct words than would fit a table of 65,536; the rarest come last.
+    many = " ".join(f"{w} {w}" for w in (f"w{i}" for i in range(70_000))) + " rare1 rare2 rare1 rare2"
+    docs = corpus.unionByName(spark.createDataFrame([(900, many, "a", 0, 1), (901, "rare1 rare2", "a", 0, 1), (901, "rare2 rare1", "a", 0, 1)], SCHEMA))
+    rows = [(r["doc_id"], lm_scoring.tokens(r["text"] or "")) for r in docs.collect()]
+    expected = {i: [] for i, _ in rows}
+    models = []
+    for chosen in ([t for i, t in rows if i % 3 == 0], [t for _, t in rows]):
+        models.append((Counter(w for t in chosen for w in t), Counter(p for t in chosen for p in zip([None, *t], t)), sum(map(bool, chosen))))
+    vocabulary = len(models[1][0])
+    for i, t in rows:
+        losses = []
+        for words, pairs, started in models:
+            total = sum(words.values())
+            losses.append(np.mean([-math.log((pairs[b, w] + 2 * (words[w] + 0.5) / (total + 0.5 * vocabulary))
+                                             / ((started if b is None else words[b]) + 2)) for b, w in zip([None, *t], t)]) if t else None)
+        expected[i].append((len(t), *losses))
+    got = {i: [] for i in expected}
+    for r in lm_scoring.score_against_target(docs, docs.where("doc_id % 3 = 0")).collect():
+        got[r["doc_id"]].append((r["n_tokens"], r["target_loss"], r["corpus_loss"]))
+    order = lambda found: sorted(found, key=str)
+    for i in expected:
+        for a, b in zip(order(got[i]), order(expected[i]), strict=True):
+            assert a == pytest.approx(b)
+
+
 def test_license_notices(spark):
     rng = random.Random(6)
     rows = [(i, f"{sentence(rng, 20)}\n{sentence(rng, 9)}", "a", 0, 1) for i in range(80)]
