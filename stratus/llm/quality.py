@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from operator import eq
 
@@ -96,28 +96,36 @@ def _minimise(gradient, size: int, steps: int) -> np.ndarray:
     return w
 
 
-def estimate_prior(trusted: np.ndarray, unlabelled: np.ndarray) -> float:
+def reaching(scores: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """How many scores are at least as high as each cut."""
+    return len(scores) - np.searchsorted(np.sort(scores), cuts)
+
+
+def estimate_prior(trusted: np.ndarray, corpus_reaching: Callable[[np.ndarray], np.ndarray]) -> float:
     """The largest share of trusted-like texts that the corpus can hold.
 
     For any set of scores, the corpus holds at least ``prior`` times what the
     trusted texts hold there; the tightest such set bounds the prior.
+    ``corpus_reaching`` counts the texts of the corpus that reach each cut.
     """
     cuts = np.quantile(trusted, np.linspace(0.01, 0.9, 60))
-    ranked_p, ranked_u = np.sort(trusted), np.sort(unlabelled)
-    share_p = 1 - np.searchsorted(ranked_p, cuts) / len(ranked_p)
-    share_u = 1 - np.searchsorted(ranked_u, cuts) / len(ranked_u)
-    slack = 1 / np.sqrt(len(ranked_p)) + 1 / np.sqrt(len(ranked_u))
+    total, *above = corpus_reaching(np.append(-np.inf, cuts))
+    share_p, share_u = reaching(trusted, cuts) / len(trusted), np.array(above) / total
+    slack = 1 / np.sqrt(len(trusted)) + 1 / np.sqrt(total)
     return float(np.clip(((share_u + slack) / np.maximum(share_p, 1e-9)).min(), 0.05, 0.95))
 
 
-def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, steps: int = 200) -> QualityModel:
+def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray,
+                corpus_reaching: Callable[[QualityModel, np.ndarray], np.ndarray], steps: int = 200) -> QualityModel:
     """Fit a linear score by minimising the non-negative unbiased risk.
 
     The risk is ``prior * loss(trusted as good) + max(0, loss(unlabelled as
     bad) - prior * loss(trusted as bad))``; while the second term is
     negative, the step undoes it instead, so that the model cannot profit
-    from overfitting the trusted texts. Without trusted or unlabelled texts
-    the score is a constant half.
+    from overfitting the trusted texts. ``corpus_reaching`` counts, over the
+    whole corpus, the texts whose score under a model reaches each cut; the
+    prior comes from it. Without trusted or unlabelled texts the score is a
+    constant half.
     """
     if len(trusted) == 0 or len(unlabelled) == 0:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
@@ -131,7 +139,8 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray, steps: int = 200) -
                 + decay * w)
 
     first = _minimise(apart, FEATURES + 1, steps // 3)
-    prior = estimate_prior(good @ first, web @ first)
+    apart_model = QualityModel(mean, scale, first[:-1], float(first[-1]))
+    prior = estimate_prior(apart_model.logits(trusted), lambda cuts: corpus_reaching(apart_model, cuts))
 
     def risk_gradient(w):
         on_good, on_web = good @ w, web @ w
@@ -163,13 +172,30 @@ def _vectors(docs: DataFrame, *keep: str) -> np.ndarray:
     return found, vectors.astype(np.float64)
 
 
+def count_reaching(docs: DataFrame, model: QualityModel, cuts: np.ndarray) -> np.ndarray:
+    """How many of all ``docs`` have a raw score of at least each cut."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shapes, found = Cached(word_shape), np.zeros(len(cuts), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                found += reaching(shared.value.logits(np.stack([style_vector(t, shapes) for t in texts(batch)])), cuts)
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int32()), pa.array(found)], ["cut", "n"])
+
+    counted = docs.select("text").mapInArrow(per_batch, "cut int, n long").groupBy("cut").agg(F.sum("n").alias("n"))
+    return np.array([r["n"] for r in sorted(counted.collect())])
+
+
 def train_quality_model(docs: DataFrame, labels: DataFrame, max_trusted: int = MAX_TRUSTED,
                         max_unlabelled: int = MAX_UNLABELLED) -> QualityModel:
     """Learn the score from ``labels`` (``doc_id``, ``quality`` 0 or 1).
 
     Trusted texts are those labelled 1; the unlabelled side is a sample of
-    all of ``docs``. Both are bounded, chosen by a hash of the id. Labels of
-    0, as far as given, only serve to calibrate the score.
+    all of ``docs``. Both are bounded, chosen by a hash of the id; the share
+    of good texts is estimated over all of ``docs``. Labels of 0, as far as
+    given, only serve to calibrate the score, where each class weighs as much
+    as all its labels, sampled or not.
     """
     known = labels.select("doc_id", F.col("quality").cast("int").alias("quality")).where("quality in (0, 1)")
     good = bounded_sample(known.where("quality = 1"), "doc_id", max_trusted)
@@ -179,10 +205,12 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, max_trusted: int = M
     chosen = good.unionByName(bad).unionByName(web)  # at most three times the bound
     found, vectors = _vectors(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"), "quality")
     kind = found["quality"].to_numpy()
-    model = fit_quality(vectors[kind == 1], vectors[kind == -1])
+    model = fit_quality(vectors[kind == 1], vectors[kind == -1], lambda *of: count_reaching(docs, *of))
     labelled = kind >= 0
     if (kind == 0).any():
-        model.slope, model.offset = fit_calibration(model.logits(vectors[labelled]), kind[labelled].astype(float))
+        weights = {r["quality"]: max(r["count"] / max_trusted, 1.0) for r in known.groupBy("quality").count().collect()}
+        model.slope, model.offset = fit_calibration(model.logits(vectors[labelled]), kind[labelled].astype(float),
+                                                    np.array([weights[k] for k in kind[labelled]]))
     return model
 
 

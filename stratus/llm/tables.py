@@ -66,11 +66,13 @@ def sigmoid(x):
     return 1.0 / (1.0 + np.exp(-np.clip(x, -60, 60)))
 
 
-def fit_calibration(logit: np.ndarray, label: np.ndarray, steps: int = 50) -> tuple[float, float]:
+def fit_calibration(logit: np.ndarray, label: np.ndarray, weight: np.ndarray | float = 1.0,
+                    steps: int = 50) -> tuple[float, float]:
     """Slope and offset of a logistic curve from raw scores to labels.
 
-    Newton steps on a lightly regularised loss; with labels of one class
-    only, the scores stay as they are.
+    Newton steps on a lightly regularised loss, in which each row counts
+    ``weight`` times; with labels of one class only, the scores stay as they
+    are.
     """
     if len(label) == 0 or label.min() == label.max():
         return 1.0, 0.0
@@ -79,8 +81,8 @@ def fit_calibration(logit: np.ndarray, label: np.ndarray, steps: int = 50) -> tu
     w = np.zeros(2)
     for _ in range(steps):
         p = sigmoid(x @ w)
-        gradient = x.T @ (p - label) + 1e-2 * w
-        hessian = (x * (p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
+        gradient = x.T @ (weight * (p - label)) + 1e-2 * w
+        hessian = (x * (weight * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(2)
         step = np.linalg.solve(hessian, gradient)
         w -= step
         if np.abs(step).max() < 1e-6:

@@ -159,6 +159,24 @@ def test_quality_is_learnt_from_positives(spark, empty):
     assert quality.train_quality_model(empty, labels).scores(np.zeros((1, quality.FEATURES)))[0] == 0.5
 
 
+def test_quality_keeps_the_class_mix_of_sampled_labels(spark):
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, sentence(rng, 30), "a", 0, 1) for i in range(700)], SCHEMA)
+    # Labels say nothing about these texts, so each score should be the share of good labels.
+    labels = spark.createDataFrame([(i, int(i % 7 > 0)) for i in range(700)], "doc_id long, quality int")
+    model = quality.train_quality_model(docs, labels, max_trusted=80)
+    scores = [r["score"] for r in quality.score_quality(docs, model).collect()]
+    assert np.mean(scores) == pytest.approx(6 / 7, abs=0.05)
+
+
+def test_quality_prior_counts_all_documents(spark, corpus, monkeypatch):
+    asked = []
+    monkeypatch.setattr(quality, "estimate_prior", lambda trusted, counts: asked.append(counts(np.array([-np.inf, 0.0, np.inf]))) or 0.5)
+    labels = corpus.where("doc_id < 20").selectExpr("doc_id", "1 as quality")
+    quality.train_quality_model(corpus, labels, max_unlabelled=10)
+    assert asked[0][0] == corpus.count() and asked[0][0] > asked[0][1] > asked[0][2] == 0
+
+
 def test_toxicity_finds_listed_and_learnt_words(spark, empty):
     rng = random.Random(2)
     rows, labels = [], []
