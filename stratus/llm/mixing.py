@@ -55,16 +55,45 @@ def draw_blocks(blocks: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
     """The blocks that the mix takes: one row per block and pass.
 
     ``blocks`` has the ``words`` of each ``source`` and ``block``. A pass
-    visits the blocks of a source in an order of its own; ``portion`` is below
-    one only for the last block, which gives the words still missing.
+    visits the blocks of a source in an order of its own; ``missing`` is null
+    but for the last block, which gives only the words still missing.
     """
     passes = blocks.join(targets, blocks["source"].eqNullSafe(targets["source"])).drop(targets["source"]).select(
         "*", F.explode(F.sequence(F.lit(0), F.lit(MAX_PASSES - 1))).alias("pass"))
     order = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(seed), "source", "pass", "block"), "block")
     before = F.sum("words").over(order) - F.col("words") + F.col("pass") * F.col("source_size")
-    portion = F.least(F.lit(1.0), (F.col("target") - before) / F.col("words"))
-    return (passes.where("words > 0").withColumn("portion", portion).where("portion > 0")
-            .select("source", "block", "pass", "portion"))
+    missing = F.floor(F.col("target") - before + 1e-6).cast("long")
+    return (passes.where("words > 0").withColumn("missing", missing).where("missing > 0")
+            .select("source", "block", "pass", F.when(F.col("missing") < F.col("words"), F.col("missing")).alias("missing")))
+
+
+def document_key(seed: int, doc_id: str, text: str) -> Column:
+    """What a document's place in its block depends on."""
+    return F.xxhash64(F.lit(seed), doc_id, text)
+
+
+def document_order(turn: Column, key: Column) -> Column:
+    """The place of a document within its block in one pass."""
+    return F.xxhash64(turn, key)
+
+
+def find_edges(docs: DataFrame, drawn: DataFrame, seed: int) -> DataFrame:
+    """Where the last block of a source stops: documents before ``edge`` in
+    its order are taken whole, the one at ``edge`` gives ``left`` words.
+
+    Rows with equal id and text have one place and share what is left.
+    """
+    last = drawn.where("missing is not null").select(F.col("source").alias("last_source"), F.col("block").alias("last_block"), "pass", "missing")
+    own = docs.select("source", "doc_id", "text", block_of(seed).alias("block"))
+    placed = (own.join(F.broadcast(last), own["source"].eqNullSafe(last["last_source"]) & (own["block"] == last["last_block"]))
+              .select("source", "block", "pass", "missing", word_count("text").alias("size"),
+                      document_order(F.col("pass"), document_key(seed, "doc_id", "text")).alias("edge"))
+              .where("size > 0").groupBy("source", "block", "pass", "missing", "edge")
+              .agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("copies")))
+    before = F.sum("size").over(Window.partitionBy("source", "block", "pass").orderBy("edge")) - F.col("size")
+    return (placed.withColumn("left", F.col("missing") - before).where("left >= 0 and left < size")
+            .select(F.col("source").alias("edge_source"), F.col("block").alias("edge_block"), F.col("pass").alias("edge_pass"),
+                    "edge", F.floor(F.col("left") / F.col("copies")).cast("long").alias("left")))
 
 
 def deal_to_shards(drawn: DataFrame, depth: int, seed: int) -> DataFrame:
@@ -82,8 +111,8 @@ def deal_to_shards(drawn: DataFrame, depth: int, seed: int) -> DataFrame:
 def plan_mix(docs: DataFrame, weights: list[float], share: float, seed: int,
              words_per_shard: int = WORDS_PER_SHARD) -> tuple[DataFrame, DataFrame]:
     """Targets per source, and per source and block its ``draws``: structs of
-    ``shard``, ``pass`` and ``portion``. Both stay small: their size depends
-    on the number of sources, not of documents."""
+    ``pass``, ``shard``, and of a last block ``edge`` and ``left``. Both stay
+    small: their size depends on the number of sources, not of documents."""
     blocks = write_and_reread(
         docs.select("source", block_of(seed).alias("block"), word_count("text").alias("size"))
         .groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
@@ -91,8 +120,11 @@ def plan_mix(docs: DataFrame, weights: list[float], share: float, seed: int,
     targets = source_targets(sizes, weights, share)
     total = blocks.agg(F.sum("words")).first()[0] or 0
     depth = max(0, math.ceil(math.log2(max(total * share / words_per_shard, 1))))
-    dealt = deal_to_shards(draw_blocks(blocks, targets, seed), depth, seed)
-    plan = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "portion"))).alias("draws"))
+    drawn = draw_blocks(blocks, targets, seed)
+    edges = find_edges(docs, drawn, seed)
+    dealt = deal_to_shards(drawn, depth, seed).join(
+        edges, F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("block") == F.col("edge_block")) & (F.col("pass") == F.col("edge_pass")), "left")
+    plan = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "edge", "left"))).alias("draws"))
     return targets, plan
 
 
@@ -101,27 +133,30 @@ def block_of(seed: int) -> Column:
     return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).cast("int")
 
 
-def taken_words(size: Column, portion: Column) -> Column:
+def taken_words(size: Column, draw: Column, key: Column) -> Column:
     """Words that one draw takes of a document."""
-    return F.floor(size * portion + 1e-9).cast("long")
+    place = document_order(draw["pass"], key)
+    return (F.when(draw["edge"].isNull() | (place < draw["edge"]), size)
+            .when(place == draw["edge"], F.least(size, draw["left"])).otherwise(F.lit(0).cast("long")))
 
 
 def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, seed: int = 1,
                   words_per_shard: int = WORDS_PER_SHARD) -> DataFrame:
     """The mixed corpus, with the columns of ``docs``.
 
-    A document that is drawn in two passes appears twice; one of a source's
-    last block gives only its first words (``n_chars``, if there, follows).
+    A document that is drawn in two passes appears twice. One document a
+    source, where its words reach the target, gives only its first words
+    (``n_chars``, if there, follows); all others are whole.
     Rows come shard by shard, each shard shuffled by a hash. A null source
     counts as a source; documents without words are not drawn.
     """
     _, plan = plan_mix(docs, weights, share, seed, words_per_shard)
     # Packed in a struct, the documents' columns can't clash with those of the plan.
     packed = docs.select(F.struct(*docs.columns).alias("doc"), block_of(seed).alias("own_block"))
-    size, portion = word_count("doc.text"), F.col("draw.portion")
     drawn = (packed.join(plan, packed["doc.source"].eqNullSafe(plan["source"]) & (packed["own_block"] == plan["block"]))
-             .select("doc", F.explode("draws").alias("draw")).withColumn("size", size)
-             .withColumn("taken", taken_words(F.col("size"), portion)).where("taken > 0"))
+             .select("doc", F.explode("draws").alias("draw")).withColumn("size", word_count("doc.text"))
+             .withColumn("taken", taken_words(F.col("size"), F.col("draw"), document_key(seed, "doc.doc_id", "doc.text")))
+             .where("taken > 0"))
     pieces = F.regexp_extract_all("doc.text", F.lit(rf"[\x20\x09-\x0D]*{WORD}"), F.lit(0))
     text = F.when(F.col("taken") < F.col("size"), F.array_join(F.slice(pieces, 1, F.col("taken").cast("int")), "")
                   ).otherwise(F.col("doc.text"))
@@ -141,10 +176,11 @@ def mixed_sources(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFram
     """
     docs = read_corpus_table(spark, data_dir, "documents")
     targets, plan = plan_mix(docs, [5, 2, 1], 1.5, seed)
-    sized = docs.select("doc_id", "source", word_count("text").alias("size"), block_of(seed).alias("block"))
+    sized = docs.select("doc_id", document_key(seed, "doc_id", "text").alias("key"), "source", word_count("text").alias("size"), block_of(seed).alias("block"))
     plan = plan.select(F.col("source").alias("plan_source"), F.col("block").alias("plan_block"), "draws")
     targets = targets.withColumnRenamed("source", "target_source")
-    taken = F.aggregate("draws", F.lit(0).cast("long"), lambda n, d: n + taken_words(F.col("size"), d["portion"]))
+    taken = F.aggregate("draws", F.lit(0).cast("long"),
+                        lambda n, d: n + taken_words(F.col("size"), d, F.col("key")))
     return (sized.join(plan, sized["source"].eqNullSafe(plan["plan_source"]) & (sized["block"] == plan["plan_block"]), "left")
             .join(targets, sized["source"].eqNullSafe(targets["target_source"]))
             .select("doc_id", "size", "source_size", "target", F.coalesce(taken, F.lit(0)).alias("taken"),

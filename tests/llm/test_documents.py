@@ -126,6 +126,19 @@ def test_mix_reaches_its_targets(corpus, empty):
     assert mixing.mix_documents(empty, [1]).count() == 0
 
 
+def test_mix_cuts_at_most_one_document_a_source(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCKS", 4)
+    rng = random.Random(7)
+    docs = spark.createDataFrame([(i, sentence(rng, 20 + i % 9), "ab"[i % 2], 0, 1) for i in range(400)], SCHEMA)
+    whole = {r["doc_id"]: r["text"] for r in docs.collect()}
+    targets = {r["source"]: r["target"] for r in mixing.plan_mix(docs, [5, 2], 0.9, seed=3)[0].collect()}
+    mixed = mixing.mix_documents(docs, [5, 2], 0.9, seed=3).collect()
+    for source, target in targets.items():
+        own = [r for r in mixed if r["source"] == source]
+        assert sum(r["text"] != whole[r["doc_id"]] for r in own) <= 1
+        assert sum(len(r["text"].split()) for r in own) == pytest.approx(target, abs=1)
+
+
 def test_token_files_hold_the_whole_text_encoding(spark, corpus, empty, scratch):
     path = token_files.default_tokenizer_file()
     docs = corpus.unionByName(spark.createDataFrame(
