@@ -42,7 +42,7 @@ SHARED_BY = (2, 4)
 # Mined features vote in groups, by the least share of their texts that is toxic.
 PRECISIONS = (0.9, 0.7, 0.4, 0.2)
 MAX_FEATURES = 5_000
-# Bound of the classifier's training sample.
+# Bound of the classifier's training sample, and of the labelled texts that calibrate it.
 MAX_TRAINING = 20_000
 _WORD = re.compile(r"[^\W\d_]+")
 FIXED_VOTERS = (INSULTS, CONTEMPT, PROFANITY)
@@ -253,7 +253,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_T
     ``labels`` (``doc_id``, ``toxic`` 0 or 1) holds the rows to learn from;
     without any, the fixed voters alone decide. Word counts cover all
     labelled texts and vote counts all of ``docs``; only the classifier is
-    fitted on a bounded sample, chosen by a hash of the id. Null and empty
+    fitted on a bounded sample, chosen by a hash of the id, and calibrated on
+    another of the labelled texts alone. Null and empty
     texts hold no feature and get the lowest score; every row gets a score,
     repeated rows the same one.
     """
@@ -277,9 +278,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_T
     rows = np.repeat(np.arange(len(sample)), held)
     columns = np.concatenate([*sample["features"], np.empty(0, int)]).astype(int)
     weights, bias = fit_linear(rows, columns, target, len(features))
-    logit = np.bincount(rows, weights[columns], len(sample)) + bias
-    truth = sample["toxic"].to_numpy()
-    slope, offset = fit_calibration(logit[truth >= 0], truth[truth >= 0].astype(float))
+    judged = bounded_sample(with_label.where("toxic >= 0").select("doc_id", "features", "toxic"), "doc_id", max_training).toPandas()
+    logit = np.array([weights[np.asarray(f, int)].sum() for f in judged["features"]]) + bias
+    slope, offset = fit_calibration(logit, judged["toxic"].to_numpy().astype(float))
     shared = docs.sparkSession.sparkContext.broadcast(weights)
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -208,6 +208,15 @@ def test_toxicity_finds_listed_and_learnt_words(spark, empty):
     assert toxicity.score_toxicity(empty, known).count() == 0
 
 
+def test_toxicity_is_calibrated_on_labelled_texts(spark, monkeypatch):
+    rng, seen = random.Random(9), []
+    docs = spark.createDataFrame([(i, sentence(rng, 10) + " you idiot" * (i % 2), "a", 0, 1) for i in range(1_000)], SCHEMA)
+    monkeypatch.setattr(toxicity, "fit_calibration", lambda logit, label: seen.extend(label) or (1.0, 0.0))
+    known = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, toxic int")
+    toxicity.score_toxicity(docs, known, max_training=50)
+    assert sorted(seen) == [0.0] * 20 + [1.0] * 20
+
+
 def test_texts_like_the_target_score_lower(spark, empty):
     rng = random.Random(4)
     docs = spark.createDataFrame([(i, sentence(rng, 50) if i % 2 else "seven small ships sail south " * 10, "a", 0, 1)
