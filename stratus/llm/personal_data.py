@@ -23,6 +23,8 @@ from stratus.llm.tables import bounded_sample, read_corpus_table, texts
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 24
+# How far each position of a window is from its nearer edge.
+DEPTH = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.int8)
 # Bound of the texts that training windows are cut from.
 MAX_TRAINING_TEXTS = 1_000
 
@@ -133,49 +135,69 @@ def train_tagger(docs: DataFrame, rounds: int = 6) -> Tagger:
     return tagger
 
 
+def windows_over(first: int, end: int, length: int) -> set[int]:
+    """Starts of the windows of a text that hold a position from ``first`` to before ``end``."""
+    last = max(length - WINDOW, 0)
+    numbers = range(max(0, -(-(first - WINDOW + 1) // STRIDE)), (min(end, length) - 1) // STRIDE + 1)
+    return {min(n * STRIDE, last) for n in numbers}
+
+
 def window_starts(text: str) -> list[int]:
     """Starts of the overlapping windows that hold a digit or an @.
 
-    No kind of personal data is without both, so other windows have nothing
-    to find.
+    No kind of personal data is without both, so every span shows in one of
+    these.
     """
-    last = max(len(text) - WINDOW, 0)
     found = set()
-    at = _TRIGGER.search(text)
-    while at:
-        first = max(0, -(-(at.start() - WINDOW + 1) // STRIDE))
-        for number in range(first, at.start() // STRIDE + 1):
-            found.add(min(number * STRIDE, last))
-        at = _TRIGGER.search(text, at.start() + 1)
+    for at in _TRIGGER.finditer(text):
+        found |= windows_over(at.start(), at.end(), len(text))
     return sorted(found)
 
 
+def read_spans(tags: np.ndarray) -> list[Span]:
+    """Each begin tag with the inside tags of its kind that follow."""
+    found = []
+    for a in np.flatnonzero(tags % 2 == 1).tolist():
+        b = a + 1
+        while b < len(tags) and tags[b] == tags[a] + 1:
+            b += 1
+        found.append((a, int(tags[a] // 2), b))
+    return found
+
+
 def tagged_spans(rows: list[str], tagger: Tagger) -> list[list[Span]]:
     """Spans that the tagger finds in each whole text.
 
-    A span that touches a window's edge may be cut there, so it only counts
-    from a window that holds all of it, or at the text's own edge.
+    The tags of overlapping windows make one sequence a text, each position
+    taken from the window where it lies deepest. Where tags reach a part of
+    the text without windows so far, the windows there follow, so a span may
+    be longer than a window.
     """
+    tags, depth = {}, {}
     where = [(row, start) for row, text in enumerate(rows) for start in window_starts(text)]
-    found: list[set[Span]] = [set() for _ in rows]
-    for at in range(0, len(where), 2_048):
-        part = where[at:at + 2_048]
-        chars = np.zeros((len(part), WINDOW), np.int64)
-        for i, (row, start) in enumerate(part):
-            piece = char_classes(rows[row][start:start + WINDOW])
-            chars[i, :len(piece)] = piece
-        tags = tagger.decode(chars)
-        for i in np.flatnonzero(tags.any(1)):
-            (row, start), line = part[i], tags[i]
-            begins = np.flatnonzero((line % 2 == 1))
-            for a in begins:
-                b = a + 1
-                while b < WINDOW and line[b] == line[a] + 1:
-                    b += 1
-                text = rows[row]
-                if (a > 0 or start == 0) and (b < WINDOW or start + b >= len(text)) and start + b <= len(text):
-                    found[row].add((int(start + a), int(line[a] // 2), int(start + b)))
-    return [sorted(s) for s in found]
+    done = set()
+    while where:
+        done.update(where)
+        wanted = set()
+        for at in range(0, len(where), 2_048):
+            part = where[at:at + 2_048]
+            chars = np.zeros((len(part), WINDOW), np.int64)
+            for i, (row, start) in enumerate(part):
+                piece = char_classes(rows[row][start:start + WINDOW])
+                chars[i, :len(piece)] = piece
+            for (row, start), line in zip(part, tagger.decode(chars)):
+                length = len(rows[row])
+                if row not in tags:
+                    tags[row], depth[row] = np.zeros(length, np.int8), np.zeros(length, np.int8)
+                own, deepest = tags[row][start:start + WINDOW], depth[row][start:start + WINDOW]
+                deeper = DEPTH[:len(own)] > deepest
+                own[deeper], deepest[deeper] = line[:len(own)][deeper], DEPTH[:len(own)][deeper]
+                tagged = np.flatnonzero(line[:len(own)])
+                if len(tagged):
+                    reach = windows_over(start + int(tagged[0]) - 1, start + int(tagged[-1]) + 2, length)
+                    wanted.update((row, s) for s in reach)
+        where = sorted(wanted - done)
+    return [read_spans(tags[row]) if row in tags else [] for row in range(len(rows))]
 
 
 def reconcile(text: str, fixed: list[Span], tagged: list[Span]) -> list[Span]:

@@ -295,3 +295,18 @@ def test_tagger_gradient_and_added_spans(spark, corpus):
     assert found[1]["pattern_spans"] == [] and [tuple(s) for s in found[1]["spans"]] == [(11, "phone", 25)]
     assert found[2]["spans"] == found[3]["spans"] == []
     assert [tuple(s) for s in found[4]["spans"]] == [(50_010, "email", 50_024)]
+
+
+def test_tagged_spans_are_found_whole_wherever_they_lie():
+    class Marks:
+        """Tags each run of a and @ as an e-mail address, as far as a window shows it."""
+
+        def decode(self, chars):
+            inside = np.isin(chars, personal_data.char_classes("a@"))
+            begins = inside & ~np.pad(inside, ((0, 0), (1, 0)), constant_values=True)[:, :-1]
+            return np.where(begins, 1, np.where(inside, 2, 0))
+
+    for length in (20, 50, 62, 90, 300):
+        for start in range(1, 60):
+            text = " " * start + "a" * (length - 1) + "@" + " " * 150
+            assert personal_data.tagged_spans(["", text], Marks()) == [[], [(start, 0, start + length)]]
