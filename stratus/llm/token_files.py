@@ -8,6 +8,7 @@ reader can fetch some columns or a range of documents without the rest.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterable, Iterator
@@ -38,18 +39,46 @@ LAYOUT = {
 }
 
 
-class WordEncoder:
-    """Encodes texts word by word, remembering the tokens of known words.
+# Steps of a tokenizer that treat each word alike, whatever stands around it.
+WORDWISE_NORMALIZERS = ("NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents", "BertNormalizer")
+ONE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+DROP_WHITE_SPACE = ("Whitespace", "WhitespaceSplit", "BertPreTokenizer")
+# Keeps only what it matches, which is never white space.
+KEEP_WORDS = {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+    "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}}
 
-    Splitting at ASCII white space changes nothing for a tokenizer that drops
-    white space and never joins words.
+
+def drops_white_space(tokenizer: Tokenizer) -> bool:
+    """Whether a tokenizer's settings are known to encode each word on its own."""
+    settings = json.loads(tokenizer.to_str())
+
+    def steps(part: dict | None, inner: str) -> list[dict]:
+        if part is None:
+            return []
+        return [s for p in part[inner] for s in steps(p, inner)] if part["type"] == "Sequence" else [part]
+
+    first = next(iter(steps(settings["pre_tokenizer"], "pretokenizers")), {"type": None})
+    return ((first["type"] in DROP_WHITE_SPACE or first == KEEP_WORDS)
+            and all(s["type"] in WORDWISE_NORMALIZERS or s == ONE_SPACE for s in steps(settings["normalizer"], "normalizers"))
+            and not any(c.isspace() for t in settings["added_tokens"] for c in t["content"]))
+
+
+class TextEncoder:
+    """Encodes whole texts.
+
+    With a tokenizer that drops white space, texts are encoded word by word
+    and the tokens of known words are remembered; the result is the same.
     """
 
     def __init__(self, tokenizer: Tokenizer, known_words: int = CACHE_WORDS):
         self._tokenizer, self._limit, self._known = tokenizer, known_words, {}
+        self._by_word = drops_white_space(tokenizer)
 
     def encode(self, rows: Iterable[str], end_id: int) -> list[np.ndarray]:
         """Token ids of each text, followed by ``end_id``."""
+        if not self._by_word:
+            found = self._tokenizer.encode_batch_fast(list(rows), add_special_tokens=False)
+            return [np.array([*e.ids, end_id], np.int32) for e in found]
         split = [t.encode("utf-8", "replace").split() for t in rows]
         if len(self._known) > self._limit:
             self._known = {}
@@ -63,9 +92,9 @@ class WordEncoder:
 
 
 @lru_cache(maxsize=1)
-def word_encoder(tokenizer_json: str) -> WordEncoder:
+def text_encoder(tokenizer_json: str) -> TextEncoder:
     """The encoder of a Python worker: its known words serve all of the worker's tasks."""
-    return WordEncoder(Tokenizer.from_str(tokenizer_json))
+    return TextEncoder(Tokenizer.from_str(tokenizer_json))
 
 
 def _lists(rows: list[np.ndarray]) -> pa.Array:
@@ -85,7 +114,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     def per_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder, part, start = word_encoder(shared.value), TaskContext.get().partitionId(), 0
+        encoder, part, start = text_encoder(shared.value), TaskContext.get().partitionId(), 0
         for whole in batches:
             for at in range(0, whole.num_rows, 2_000):
                 batch = whole.slice(at, 2_000)

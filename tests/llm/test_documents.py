@@ -12,7 +12,7 @@ from collections import Counter
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from stratus.llm import decontamination, licenses, lm_scoring, mixing, ngram_join, personal_data, quality, token_files, toxicity
 from stratus.llm.char_tagger import Tagger
@@ -157,6 +157,16 @@ def test_token_files_hold_the_whole_text_encoding(spark, corpus, empty, scratch)
     assert token_files.read_token_files(spark, f"{scratch}/none").count() == 0
 
 
+def test_tokenizers_that_encode_spaces_keep_them():
+    letters = {c: i for i, c in enumerate(sorted(pre_tokenizers.ByteLevel.alphabet()))}
+    tokenizer = Tokenizer(models.BPE(letters, []))
+    tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    rows = ["two  words\n", "", " é"]
+    got = token_files.TextEncoder(tokenizer).encode(rows, 999)
+    assert [g.tolist() for g in got] == [tokenizer.encode(t).ids + [999] for t in rows]
+    assert token_files.drops_white_space(Tokenizer.from_file(token_files.default_tokenizer_file()))
+
+
 def test_quality_is_learnt_from_positives(spark, empty):
     rng = random.Random(1)
     good = [(i, sentence(rng, 40).capitalize() + ".", "a", 0, 1) for i in range(300)]
