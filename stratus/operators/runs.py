@@ -1,4 +1,4 @@
-"""Runs of consecutive items (gaps and islands)."""
+"""Runs of consecutive items (gaps and islands), and positions in an order."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from stratus.session import scratch_dir
+
 
 def day_runs(days: DataFrame, keys: Sequence[str], day: str = "day") -> DataFrame:
     """Label each row with ``run``: rows of consecutive calendar days share a label.
@@ -40,3 +42,30 @@ def chunked_index(df: DataFrame, keys: Sequence[str], order: str, chunk: Column,
     return (local.join(offsets, [*keys, "_chunk"])
             .withColumn(out, (F.col("_offset") + F.col("_local")).cast("bigint"))
             .drop("_chunk", "_local", "_offset"))
+
+
+def ranked(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column],
+           ties: Sequence[str | Column] = (), out: str = "rank") -> DataFrame:
+    """1-based position of each row within ``keys``, ordered by ``order``, then ``ties``.
+
+    Any number of rows may share a key: rows are dealt to tasks by ranges of
+    (keys, order) and ranked there, and the counts of earlier ranges are
+    added. Only rows equal in ``order`` must fit one task. The ranges are
+    written to the shared folder first, so a repeated task finds the same ones.
+    """
+    spark = df.sparkSession
+    dealt = df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
+    path = scratch_dir(spark, "ranked")
+    dealt.write.parquet(path)
+    rows = spark.read.schema(dealt.schema).parquet(path)
+    local = rows.withColumn("_local", F.row_number().over(
+        Window.partitionBy(*keys, "_range").orderBy(*order, *ties)))
+    sizes = rows.groupBy(*keys, "_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.partitionBy(*keys).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    before = sizes.select(F.struct(*keys, "_range").alias("_at"), F.sum("_size").over(before).alias("_before")) \
+        .where(F.col("_before").isNotNull())
+    # Keys may be null; a struct of them compares as a whole, nulls included.
+    at = F.struct(*keys, "_range").eqNullSafe(before["_at"])
+    return local.join(before, at, "left") \
+        .withColumn(out, F.col("_local") + F.coalesce("_before", F.lit(0))) \
+        .drop("_range", "_local", "_at", "_before")
