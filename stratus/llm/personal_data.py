@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.char_tagger import Tagger, char_classes
-from stratus.llm.tables import bounded_sample, read_corpus_table, texts
+from stratus.llm.tables import bounded_sample, read_corpus_table, slices, texts
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STRIDE = 64, 24
@@ -27,6 +27,8 @@ WINDOW, STRIDE = 64, 24
 DEPTH = np.minimum(np.arange(1, WINDOW + 1), np.arange(WINDOW, 0, -1)).astype(np.int8)
 # Bound of the texts that training windows are cut from.
 MAX_TRAINING_TEXTS = 1_000
+# Characters of each training text, cut anywhere in it.
+EXCERPT = 2_000
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -66,7 +68,8 @@ def is_valid(kind: int, text: str) -> bool:
     digits = _digits(text)
     if KINDS[kind] == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(p.isascii() and p.isdigit() and len(p.lstrip("0")) <= 3
+                                       and int(p.lstrip("0") or 0) <= 255 for p in parts)
     if KINDS[kind] == "card":
         return 12 <= len(digits) <= 19 and passes_luhn(digits)
     return KINDS[kind] == "email" or 9 <= len(digits) <= 15
@@ -125,11 +128,13 @@ def training_windows(background: list[str], n: int = 3_000, seed: int = 11) -> t
     return chars, tags
 
 
-def train_tagger(docs: DataFrame, rounds: int = 6) -> Tagger:
-    """A tagger for the style of ``docs``, from a bounded number of its texts."""
-    chosen = bounded_sample(docs.select("doc_id").where("doc_id is not null"), "doc_id", MAX_TRAINING_TEXTS)
-    excerpt = docs.select("doc_id", F.substring("text", 1, 2_000).alias("text")).join(F.broadcast(chosen), "doc_id")
-    background = [r["text"] or "" for r in excerpt.orderBy("doc_id", "text").limit(MAX_TRAINING_TEXTS).collect()]
+def train_tagger(docs: DataFrame, rounds: int = 6, max_texts: int = MAX_TRAINING_TEXTS, excerpt: int = EXCERPT) -> Tagger:
+    """A tagger for the style of ``docs``, learnt from ``excerpt`` characters of
+    each of at most ``max_texts`` texts."""
+    chosen = bounded_sample(docs.select("doc_id").where("doc_id is not null"), "doc_id", max_texts)
+    start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.char_length("text") - excerpt + 1, F.lit(1))).cast("int") + 1
+    cut = docs.select("doc_id", F.col("text").substr(start, F.lit(excerpt)).alias("text")).join(F.broadcast(chosen), "doc_id")
+    background = [r["text"] or "" for r in cut.orderBy("doc_id", "text").limit(max_texts).collect()]
     tagger = Tagger(tags=2 * len(KINDS) + 1)
     tagger.train(*training_windows(background), rounds=rounds)
     return tagger
@@ -223,7 +228,7 @@ def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
     one = pa.struct([("start", pa.int32()), ("kind", pa.string()), ("end", pa.int32())])
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             rows = list(texts(batch))
             fixed = list(map(pattern_spans, rows))
             every = map(reconcile, rows, fixed, tagged_spans(rows, shared.value))

@@ -320,3 +320,10 @@ def test_tagged_spans_are_found_whole_wherever_they_lie():
         for start in range(1, 60):
             text = " " * start + "a" * (length - 1) + "@" + " " * 150
             assert personal_data.tagged_spans(["", text], Marks()) == [[], [(start, 0, start + length)]]
+
+
+def test_misread_addresses_are_no_personal_data():
+    long_parts = "0" * 5_000 + "1.2.3.4"
+    for piece, n in (("1..2.3", 0), ("1.2.3.a", 0), ("1.2.3.²", 0), ("1.2.3", 0), ("1.2.3.256", 0), ("1.2.3.4", 1), (long_parts, 1)):
+        assert len(personal_data.reconcile(f"at {piece} ", [], [(3, 1, 3 + len(piece))])) == n
+    assert personal_data.pattern_spans(long_parts) == [(0, 1, len(long_parts))]
