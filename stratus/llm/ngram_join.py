@@ -24,14 +24,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratus.llm.components import connected_components
-from stratus.llm.tables import Cached, read_corpus_table, texts, write_and_reread
+from stratus.llm.tables import Cached, read_corpus_table, slices, texts, write_and_reread
 from stratus.operators.joins import bounded_broadcast
 
 SHINGLE = 5
 # Documents that one prefix tree holds; larger groups are compared block by block.
 BLOCK = 1_024
 # Bytes that mark which of the sets walking a prefix tree together hold which shingles.
-MARKS = 64 << 20
+MARKS = 8 << 20
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -71,7 +71,7 @@ def describe_sets(docs: DataFrame) -> DataFrame:
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Cached(xxhash.xxh3_64_intdigest)
-        for batch in batches:
+        for batch in slices(batches):
             sets = [shingles(t, hashes) for t in texts(batch)]
             keys = [np.int64(xxhash.xxh3_64_intdigest(s.tobytes()) - (1 << 63)) for s in sets]
             yield pa.RecordBatch.from_arrays(
@@ -95,7 +95,7 @@ def _send_first_shingles(buckets: int):
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), texts(batch)):
                 found = shingles(text, hashes)
                 if doc_id is not None and len(found):
-                    key = found.tobytes()
+                    key = xxhash.xxh3_128_digest(found.tobytes())
                     if key not in first or doc_id < first[key][0]:
                         first[key] = doc_id, found[:prefix_length(len(found))].copy()
             if not first:
@@ -281,7 +281,7 @@ def similar_documents(docs: DataFrame) -> DataFrame:
 
     def whole_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = Cached(xxhash.xxh3_64_intdigest)
-        for batch in batches:
+        for batch in slices(batches):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array([shingles(t, hashes).tobytes() for t in texts(batch)], pa.binary())],
                 ["doc_id", "shingles"])

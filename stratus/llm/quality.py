@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import (Cached, bounded_sample, fit_calibration, fold, read_corpus_table,
-                                sigmoid, texts)
+                                sigmoid, slices, texts)
 
 SHAPES = 256
 EXTRA = 8
@@ -35,10 +35,9 @@ _RUNS = ((re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.c
 
 def word_shape(word: str) -> int:
     """The number of a word's shape: runs of letters and digits collapse."""
-    shape = word[:40]
     for pattern, mark in _RUNS:
-        shape = pattern.sub(mark, shape)
-    return zlib.crc32(shape.encode("utf-8", "replace")) % SHAPES
+        word = pattern.sub(mark, word)
+    return zlib.crc32(word.encode("utf-8", "replace")) % SHAPES
 
 
 def style_vector(text: str, shapes: dict[str, int]) -> np.ndarray:
@@ -161,7 +160,7 @@ def _vectors(docs: DataFrame, *keep: str) -> np.ndarray:
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Cached(word_shape)
-        for batch in batches:
+        for batch in slices(batches):
             rows = [style_vector(t, shapes).tobytes() for t in texts(batch)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(k) for k in keep] + [pa.array(rows, pa.binary())], [*keep, "vector"])
@@ -178,9 +177,8 @@ def count_reaching(docs: DataFrame, model: QualityModel, cuts: np.ndarray) -> np
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes, found = Cached(word_shape), np.zeros(len(cuts), np.int64)
-        for batch in batches:
-            if batch.num_rows:
-                found += reaching(shared.value.logits(np.stack([style_vector(t, shapes) for t in texts(batch)])), cuts)
+        for batch in slices(batches):
+            found += reaching(shared.value.logits(np.stack([style_vector(t, shapes) for t in texts(batch)])), cuts)
         yield pa.RecordBatch.from_arrays([pa.array(range(len(cuts)), pa.int32()), pa.array(found)], ["cut", "n"])
 
     counted = docs.select("text").mapInArrow(per_batch, "cut int, n long").groupBy("cut").agg(F.sum("n").alias("n"))
@@ -224,11 +222,10 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Cached(word_shape)
-        for batch in batches:
-            if batch.num_rows:
-                vectors = np.stack([style_vector(t, shapes) for t in texts(batch)])
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id"), pa.array(shared.value.scores(vectors))], ["doc_id", "score"])
+        for batch in slices(batches):
+            vectors = np.stack([style_vector(t, shapes) for t in texts(batch)])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.array(shared.value.scores(vectors))], ["doc_id", "score"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(per_batch, f"doc_id {kind}, score double")
@@ -258,9 +255,8 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, threshold: float =
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Cached(word_shape)
-        for batch in batches:
-            if batch.num_rows:
-                vectors = np.stack([style_vector(t, shapes) for t in texts(batch)])
-                yield batch.filter(pa.array(shared.value.scores(vectors) >= threshold))
+        for batch in slices(batches):
+            vectors = np.stack([style_vector(t, shapes) for t in texts(batch)])
+            yield batch.filter(pa.array(shared.value.scores(vectors) >= threshold))
 
     return docs.mapInArrow(per_batch, docs.schema)
