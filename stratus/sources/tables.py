@@ -12,6 +12,7 @@ SITES = "sites"
 BOUNDARIES = "boundaries"
 SERIES_LINES = "series_lines"
 FEED_MESSAGES = "feed_messages"
+CITYATT_MESSAGES = "cityatt_messages"
 
 SCHEMAS = {
     SITES: "city string, latitude double, longitude double",
@@ -21,6 +22,8 @@ SCHEMAS = {
                   "line string, landed_at timestamp",
     FEED_MESSAGES: "msg_id bigint, topic string, msg_key string, value string, "
                    "landed_at timestamp",
+    CITYATT_MESSAGES: "msg_id bigint, topic string, msg_key string, value string, "
+                      "landed_at timestamp",
 }
 
 

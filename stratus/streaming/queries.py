@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import fnmatch
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,15 +33,10 @@ from stratus.sources import tables
 from stratus.sources.documents import run_timestamp
 from stratus.sources.feed import split_messages
 from stratus.streaming.dedupe import FIRST_DELIVERY_SCHEMA, distinct_readings, first_deliveries
-from stratus.streaming.runner import batch_partials, drain, read_or_empty
+from stratus.streaming.runner import batch_partials, drain, read_or_empty, stream_paths
 from stratus.streaming.sources import table_stream
 
 
-def _paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
-    base = scratch_dir(spark, name) if output is None or checkpoint is None else None
-    return (output or f"{base}/output", checkpoint or f"{base}/checkpoint")
-
-
 def _feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     return table_stream(spark, data_dir, tables.FEED_MESSAGES, max_files_per_trigger)
 
@@ -51,18 +47,44 @@ def land_topic_stream(spark: SparkSession, data_dir: str, *, output: str | None
                       checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Append every raw feed message, unchanged, to Parquet files under one folder per topic."""
-    out, ck = _paths(spark, "land-topics", output, checkpoint)
+    out, ck = stream_paths(spark, "land-topics", output, checkpoint)
     s = _feed(spark, data_dir, max_files_per_trigger)
     drain(s.writeStream.format("parquet").partitionBy("topic"), ck, out)
     schema = "msg_id bigint, msg_key string, value string, landed_at timestamp, topic string"
     return read_or_empty(spark, out, schema).select("msg_id", "topic", "msg_key", "value")
 
 
+def land_topics_as_text(spark: SparkSession, data_dir: str, *, output: str | None = None,
+                        checkpoint: str | None = None,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Append the raw value of every message of all live topics, that of the
+    city file included, to plain text files in one folder per topic.
+
+    Returns the landed lines. A value with line breaks inside gives several.
+    """
+    out, ck = stream_paths(spark, "land-text", output, checkpoint)
+    feed, cities = (table_stream(spark, data_dir, name, max_files_per_trigger).select("topic", "value")
+                    for name in (tables.FEED_MESSAGES, tables.CITYATT_MESSAGES))
+    drain(feed.unionByName(cities).writeStream.format("text").partitionBy("topic"), ck, out)
+    try:
+        # Only line feeds end a line: a carriage return is part of its value.
+        return spark.read.schema("value string, topic string").option("lineSep", "\n").text(out).select("topic", "value")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], "topic string, value string")
+
+
+LANDED_TEXT_SQL = """
+SELECT topic, value FROM feed_messages UNION ALL SELECT topic, value FROM cityatt_messages
+"""
+
+
 def land_wide_file_stream(spark: SparkSession, data_dir: str, *, output: str | None = None,
                           checkpoint: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
     """Land wide-file lines, unchanged, under one folder per topic; read back per file and line."""
-    out, ck = _paths(spark, "land-lines", output, checkpoint)
+    out, ck = stream_paths(spark, "land-lines", output, checkpoint)
     s = table_stream(spark, data_dir, tables.SERIES_LINES, max_files_per_trigger)
     drain(s.writeStream.format("parquet").partitionBy("topic"), ck, out)
     schema = ("line_id bigint, file_name string, line_no int, line string, "
@@ -96,7 +118,7 @@ def stream_parse_feed(spark: SparkSession, data_dir: str, *, output: str | None
                       checkpoint: str | None = None,
                       max_files_per_trigger: int | None = None) -> DataFrame:
     """Parse every live message into a typed reading with a status; 'bad' ones also go to a quarantine."""
-    out, ck = _paths(spark, "parse-feed", output, checkpoint)
+    out, ck = stream_paths(spark, "parse-feed", output, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = batch.persist()
@@ -124,7 +146,7 @@ def stream_late_arrivals(spark: SparkSession, data_dir: str, *, output: str | No
                          checkpoint: str | None = None,
                          max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag messages landing more than one hour after the hour they report."""
-    out, ck = _paths(spark, "late-arrivals", output, checkpoint)
+    out, ck = stream_paths(spark, "late-arrivals", output, checkpoint)
     drain(late_messages(_feed(spark, data_dir, max_files_per_trigger)).writeStream.format("parquet"), ck, out)
     return read_or_empty(spark, out, "msg_id bigint, topic string, msg_key string, "
                                      "ts timestamp_ntz, delay_s bigint")
@@ -136,7 +158,7 @@ def stream_dedupe_feed(spark: SparkSession, data_dir: str, *, output: str | None
                        checkpoint: str | None = None,
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The live feed without re-deliveries: the earliest delivery of every message."""
-    out, ck = _paths(spark, "dedupe-feed", output, checkpoint)
+    out, ck = stream_paths(spark, "dedupe-feed", output, checkpoint)
     s = first_deliveries(_feed(spark, data_dir, max_files_per_trigger))
     drain(s.writeStream.format("parquet"), ck, out)
     return read_or_empty(spark, out, FIRST_DELIVERY_SCHEMA)
@@ -156,7 +178,7 @@ def stream_out_of_range_alerts(spark: SparkSession, data_dir: str, *, output: st
                                checkpoint: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
     """An alert per live reading above its measure's limit (re-deliveries alert once)."""
-    out, ck = _paths(spark, "range-alerts", output, checkpoint)
+    out, ck = stream_paths(spark, "range-alerts", output, checkpoint)
     s = out_of_range_alerts(first_deliveries(_feed(spark, data_dir, max_files_per_trigger)))
     drain(s.writeStream.format("parquet"), ck, out)
     return read_or_empty(spark, out, "msg_id bigint, city string, measure string, ts timestamp_ntz, "
@@ -188,7 +210,7 @@ def stream_hourly_message_counts(spark: SparkSession, data_dir: str, *, output:
     to ``<output>/final``. The result adds the windows that are still open,
     with their counts so far.
     """
-    out, ck = _paths(spark, "hourly-counts", output, checkpoint)
+    out, ck = stream_paths(spark, "hourly-counts", output, checkpoint)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch.persist()
@@ -217,39 +239,7 @@ def stream_hourly_message_counts(spark: SparkSession, data_dir: str, *, output:
     return final.unionByName(_window_counts(_partials().where(F.col("window_start") >= _open_from())))
 
 
-# ---------------------------------------------------------------- keyed tables
-
-def stream_latest_reading(spark: SparkSession, data_dir: str, *, output: str | None = None,
-                          checkpoint: str | None = None,
-                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """The most recent reading (by reading time) of every city and measure.
-
-    Each micro-batch writes its own winners per key; the table view keeps
-    the winner over all batches.
-    """
-    out, ck = _paths(spark, "latest-reading", output, checkpoint)
-    s = split_messages(_feed(spark, data_dir, max_files_per_trigger), strict=False) \
-        .withColumn("ts", try_parse_ts(F.col("dt_text"))) \
-        .where(F.col("ts").isNotNull() & ~is_missing("cell"))
-    numeric = F.col("measure").isin(list(NUMERIC_MEASURES))
-    s = s.select("city", "measure", "ts", "landed_at", "msg_id",
-                 F.when(numeric, F.col("cell").try_cast("double")).alias("value"),
-                 F.when(~numeric, F.col("cell")).alias("label"))
-
-    def winners(batch: DataFrame) -> DataFrame:
-        return _latest(batch)
-
-    drain(s.writeStream.foreachBatch(batch_partials(out, winners)), ck)
-    schema = ("city string, measure string, ts timestamp_ntz, value double, label string, "
-              "landed_at timestamp, msg_id bigint, batch_id int")
-    return _latest(read_or_empty(spark, out, schema)).select("city", "measure", "ts", "value", "label")
-
-
-def _latest(df: DataFrame) -> DataFrame:
-    best = F.max_by(F.struct("ts", "value", "label", "landed_at", "msg_id"), F.struct("ts", "landed_at", "msg_id"))
-    return df.groupBy("city", "measure").agg(best.alias("b")).select(
-        "city", "measure", "b.ts", "b.value", "b.label", "b.landed_at", "b.msg_id")
-
+# ---------------------------------------------------------------- daily and monthly tables
 
 # Feed messages land at most this many days after the hour they report.
 MAX_LATENESS_DAYS = 3
@@ -279,7 +269,7 @@ def stream_city_day_stats(spark: SparkSession, data_dir: str, *, output: str | N
     plus the still open ones. A replayed batch overwrites its own folders,
     so a restart neither loses nor double counts a message.
     """
-    out, ck = _paths(spark, "city-day-stats", output, checkpoint)
+    out, ck = stream_paths(spark, "city-day-stats", output, checkpoint)
     s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
     s = split_messages(s.where(F.col("topic").isin(list(NUMERIC_MEASURES)))) \
         .withColumn("value", cell_number("cell"))
@@ -331,7 +321,7 @@ def stream_monthly_country_stats(spark: SparkSession, data_dir: str, *, output:
     Each micro-batch writes per-city partial moments; the result merges them
     per country with the parallel variance formula.
     """
-    out, ck = _paths(spark, "stream-country-stats", output, checkpoint)
+    out, ck = stream_paths(spark, "stream-country-stats", output, checkpoint)
     s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
     s = split_messages(s.where(F.col("topic").isin(list(NUMERIC_MEASURES)))) \
         .withColumn("value", cell_number("cell")).where(F.col("value").isNotNull()) \
@@ -357,7 +347,7 @@ def stream_clear_sky_cities(spark: SparkSession, data_dir: str, *, output: str |
     The stream keeps per city and date the count of clear readings (as
     batch partials); the day, month and year levels are evaluated on read.
     """
-    out, ck = _paths(spark, "stream-clear-sky", output, checkpoint)
+    out, ck = stream_paths(spark, "stream-clear-sky", output, checkpoint)
     s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
     s = split_messages(s.where(F.col("topic") == "weatherforecast"))
     clear = (F.col("cell") == F.lit(CLEAR_LABEL)) & F.hour("ts").between(7, 20)
@@ -383,7 +373,7 @@ def stream_seasonal_gap_ranking(spark: SparkSession, data_dir: str, *, output: s
     Readings are joined to the static city geography inside the stream;
     each micro-batch writes per city, local year and season sums and counts.
     """
-    out, ck = _paths(spark, "stream-gap", output, checkpoint)
+    out, ck = stream_paths(spark, "stream-gap", output, checkpoint)
     sites = tables.sites(spark, data_dir)
     geo = site_geography(sites, tables.boundaries(spark, data_dir), offset_at) \
         .select("city", "country", "offset_h", F.lit(True).alias("_known"))

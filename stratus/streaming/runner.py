@@ -18,6 +18,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from stratus.session import scratch_dir
+
+
+def stream_paths(spark: SparkSession, name: str, output: str | None, checkpoint: str | None) -> tuple[str, str]:
+    """The output and checkpoint folders of a stream; those not given are new ones."""
+    base = scratch_dir(spark, name) if output is None or checkpoint is None else None
+    return output or f"{base}/output", checkpoint or f"{base}/checkpoint"
+
 
 def drain(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
           available_now: bool = True) -> None:

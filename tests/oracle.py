@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ("sites", "boundaries", "series_lines", "feed_messages")
+TABLES = ("sites", "boundaries", "series_lines", "feed_messages", "cityatt_messages")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

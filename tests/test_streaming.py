@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from stratus.plans import clear_sky, country_stats
 from stratus.sources import tables
 from stratus.sources.feed import distinct_messages
-from stratus.streaming import queries as streams
+from stratus.streaming import live_tables, queries as streams
 from tests.builders import BASE_LANDED, feed_rows, square, write_tables
 from tests.conftest import data_root
 from tests.oracle import rows_equal
@@ -154,7 +154,7 @@ def test_latest_reading_and_late_arrivals(spark, scratch):
             ("weatherforecast", "A", "2016-01-01 04:00:00,mist", t0 + dt.timedelta(hours=4))]
     folder = write_tables(spark, f"{scratch}/d", feed=feed_rows(msgs))
     latest = {(r["city"], r["measure"]): (r["value"], r["label"]) for r in
-              streams.stream_latest_reading(spark, folder, output=f"{scratch}/o", checkpoint=f"{scratch}/c").collect()}
+              live_tables.stream_latest_reading(spark, folder, output=f"{scratch}/o", checkpoint=f"{scratch}/c").collect()}
     assert latest == {("A", "temperature"): (281.0, None), ("A", "weather_description"): (None, "mist")}
     late = streams.stream_late_arrivals(spark, folder, output=f"{scratch}/l", checkpoint=f"{scratch}/lc")
     assert [(r["msg_id"], r["delay_s"]) for r in late.collect()] == [(2, 4 * 3600)]
