@@ -56,42 +56,45 @@ def pooled_country_month_stats(readings: DataFrame, countries: DataFrame, sites:
     return merge_moments(attach_geography(per_city, countries, sites))
 
 
+# Usual readings. Squares are summed around them, so that they lose no digits.
+USUAL = {"temperature": 285.0, "humidity": 65.0, "pressure": 1015.0}
+
+
 def merge_moments(j: DataFrame) -> DataFrame:
-    """Country statistics from partial moments.
+    """Country statistics from partial moments, in one aggregation.
 
     ``j`` holds country, _y, _mo, measure and the partial count, mean,
     centred sum of squares, min and max of a group of readings (_n, _mean,
-    _m2, _min, _max). The pooled mean per country, month and measure comes
-    first (a table bounded by the boundaries, broadcast back), then
-    sum(m2 + n * (mean_part - mean)^2) gives the pooled variance.
+    _m2, _min, _max).
     """
-    keys = ["country", "_y", "_mo", "measure"]
-    pooled = j.groupBy(*keys).agg(
-        (F.sum(F.col("_n") * F.col("_mean")) / F.sum("_n")).alias("_pm"))
-    pooled = pooled.select(*[F.col(k).alias(f"_p{k}") for k in keys], "_pm")
-    on = [F.col(k).eqNullSafe(F.col(f"_p{k}")) for k in keys]
-    dev = F.col("_m2") + F.col("_n") * F.pow(F.col("_mean") - F.col("_pm"), 2)
-    merged = j.join(F.broadcast(pooled), on).select(
-        *keys, "_pm", "_n", "_min", "_max", dev.alias("_dev"))
-    g = merged.groupBy(*keys).agg(
-        F.first("_pm").alias("mean"), (F.sqrt(F.sum("_dev") / F.sum("_n"))).alias("stdDev"),
+    usual = F.coalesce(*(F.when(F.col("measure") == m, F.lit(v)) for m, v in USUAL.items()), F.lit(0.0))
+    off = F.col("_mean") - usual
+    g = j.groupBy("country", "_y", "_mo", "measure").agg(
+        F.sum("_n").alias("_n"), F.sum(F.col("_n") * off).alias("_s"), F.sum(F.col("_m2") + F.col("_n") * off * off).alias("_q"),
         F.max("_max").alias("max"), F.min("_min").alias("min"))
+    off = F.col("_s") / F.col("_n")
+    deviation = F.when(F.col("max") == F.col("min"), 0.0).otherwise(
+        F.sqrt(F.greatest(F.col("_q") / F.col("_n") - off * off, F.lit(0.0))))
     return g.select("country", F.col("_y").cast("string").alias("year"),
                     two_digits(F.col("_mo")).alias("month"),
                     measure_label("measure").alias("measurementType"),
-                    "mean", "stdDev", "max", "min")
+                    (usual + off).alias("mean"), deviation.alias("stdDev"), "max", "min")
 
 
 def monthly_country_stats(spark: SparkSession, data_dir: str, *,
-                          temperature_max: float = TEMPERATURE_MAX) -> DataFrame:
+                          temperature_max: float = TEMPERATURE_MAX,
+                          landed_until: Column | None = None) -> DataFrame:
     """Per country, year, month and measure: mean, population stddev, max and min.
 
     Each file's cells are bound by its own header; empty and 'NaN' cells are
     dropped and temperatures above ``temperature_max`` too. Cities without a
-    country, or absent from the sites, form the null-country group.
+    country, or absent from the sites, form the null-country group. With
+    ``landed_until``, lines that landed later don't count.
     """
     readings = numeric_readings(tables.series_lines(spark, data_dir),
                                 temperature_max=temperature_max)
+    if landed_until is not None:
+        readings = readings.where(F.col("landed_at") <= landed_until)
     countries, sites = load_countries(spark, data_dir)
     return pooled_country_month_stats(readings.select("city", "measure", "ts", "value"), countries, sites,
                                       F.year("ts"), F.month("ts"))

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from stratus.functions.cells import NUMERIC_MEASURES, cell_label, cell_number
 from stratus.plans.clear_sky import clear_sky_cities
 from stratus.plans.country_stats import monthly_country_stats
-from stratus.plans.readings import FEED_SQL, WIDE_CELLS_SQL, with_ctes
+from stratus.plans.readings import FEED_SQL, SITE_GEOGRAPHY_SQL, WIDE_CELLS_SQL, with_ctes
 from stratus.plans.seasonal_gap import seasonal_gap_ranking
 from stratus.session import checkpoint_root, scratch_dir
 from stratus.sources import tables
-from stratus.sources.documents import append_document, result_document
+from stratus.sources.documents import append_document, read_documents, result_document
 from stratus.sources.feed import distinct_messages, split_messages
 from stratus.sources.sinks import read_json_result, write_json_result
 from stratus.sources.wide import wide_cells
@@ -59,6 +59,50 @@ def store_document(doc: DataFrame, root: str | None, db: str, collection: str) -
     return stored
 
 
+def compare_stored_results(spark: SparkSession, data_dir: str, *, root: str | None = None, db: str = "db",
+                           collection: str = "query2", fmt: str = "json", hours: int = 24) -> DataFrame:
+    """What the lines of the last ``hours`` changed in the monthly country statistics.
+
+    Two runs, as of that long before the last landing and as of the last
+    landing, are appended to the collection as documents stamped with these
+    times, and compared as read back from it. A group that only one of them
+    has shows nulls for the other. If the collection already holds a run of the
+    same time, the rows of either are the same unless older lines were added
+    since; then give a new collection.
+    """
+    keys = ["country", "year", "month", "measurementType"]
+    root = root or scratch_dir(spark, "documents")
+    last = F.max("landed_at")
+    times = tables.series_lines(spark, data_dir).agg(
+        (last - F.make_dt_interval(F.lit(0), F.lit(hours))).cast("string").alias("before"), last.cast("string").alias("after")).first()
+    stamps = {}
+    for run, until in times.asDict().items():
+        stats = monthly_country_stats(spark, data_dir, landed_until=F.lit(until).cast("timestamp"))
+        stamps[run] = until and until[:19]
+        doc = result_document(stats, keys, stamps[run] or "never")
+        append_document(doc, root, db, collection, fmt)
+    stored = read_documents(spark, root, db, collection, doc.schema, fmt)
+    rows = stored.select("query_timestamp", F.explode("result").alias("row")).select("query_timestamp", "row.*")
+    of = lambda run, column: F.max(F.when(F.col("query_timestamp") == F.lit(stamps[run]), F.col(column))).alias(f"{column}_{run}")
+    return rows.where(F.col("query_timestamp").isin(list(stamps.values()))).groupBy(*keys).agg(
+        *(of(run, column) for column in ("mean", "stdDev") for run in ("before", "after")))
+
+
+# Reference SQL (DuckDB) of compare_stored_results.
+COMPARE_STORED_RESULTS_SQL = with_ctes(WIDE_CELLS_SQL, SITE_GEOGRAPHY_SQL, """
+known AS (
+  SELECT country, CAST(year(ts) AS VARCHAR) AS year, lpad(CAST(month(ts) AS VARCHAR), 2, '0') AS month,
+         upper(measure[1]) || measure[2:] AS measurementType, value,
+         landed_at <= (SELECT max(landed_at) FROM series_lines) - INTERVAL 24 HOURS AS early
+  FROM readings LEFT JOIN site_country USING (city)
+)""") + """
+SELECT country, year, month, measurementType,
+       avg(value) FILTER (early) AS mean_before, avg(value) AS mean_after,
+       stddev_pop(value) FILTER (early) AS stdDev_before, stddev_pop(value) AS stdDev_after
+FROM known GROUP BY ALL
+"""
+
+
 def read_back_results(spark: SparkSession, data_dir: str, *, path: str | None = None) -> DataFrame:
     """Write the monthly country statistics as JSON lines to a new folder and read them back.
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 DOC_TS_FORMAT = "%Y-%m-%d %H:%M:%S"
 
@@ -38,8 +39,21 @@ def result_document(result: DataFrame, sort_by: Sequence[Column | str] | None =
                       F.transform("_items", lambda x: x["r"]).alias("result"))
 
 
-def append_document(doc: DataFrame, root: str, db: str, collection: str) -> str:
-    """Append documents as JSON lines under <root>/<db>/<collection>; returns the folder."""
+def append_document(doc: DataFrame, root: str, db: str, collection: str, fmt: str = "json") -> str:
+    """Append documents to a collection of a database; returns its folder.
+
+    Any data source of Spark can be the format. File formats write under
+    ``<root>/<db>/<collection>``; a document store's connector finds the names in
+    the options ``database`` and ``collection``.
+    """
     path = f"{root.rstrip('/')}/{db}/{collection}"
-    doc.coalesce(1).write.mode("append").option("ignoreNullFields", "false").json(path)
+    doc.coalesce(1).write.format(fmt).mode("append").options(
+        database=db, collection=collection, ignoreNullFields="false").save(path)
     return path
+
+
+def read_documents(spark: SparkSession, root: str, db: str, collection: str, schema: StructType | str,
+                   fmt: str = "json") -> DataFrame:
+    """The documents of a collection, with the schema that they were written with."""
+    return spark.read.format(fmt).schema(schema).options(database=db, collection=collection) \
+        .load(f"{root.rstrip('/')}/{db}/{collection}")

@@ -2,74 +2,35 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from stratus.sources.feed import MESSAGE_IDENTITY
+from stratus.sources.feed import MESSAGE_IDENTITY, distinct_messages
+from stratus.streaming.keyed_table import KeyedTable
 
 REDELIVERY_WINDOW_HOURS = 6
 
-# Messages of one topic and city are spread over this many state groups by
-# a hash of their value, so that a city carrying a large share of the feed
-# does not land in one task.
-DEDUPE_BUCKETS = 32
-
-FIRST_DELIVERY_SCHEMA = ("msg_id long, topic string, msg_key string, value string, "
-                         "landed_at timestamp")
-_STATE_SCHEMA = "seen_values array<string>, seen_ms array<bigint>"
-_OUT_COLUMNS = ["msg_id", "topic", "msg_key", "value", "landed_at"]
-
-
-def _first_delivery(window_ms: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        watermark = state.getCurrentWatermarkMs()
-        seen: dict[str, int] = {}
-        if state.exists:
-            values, stamps = state.get
-            seen = {v: ms for v, ms in zip(values, stamps) if ms + window_ms >= watermark}
-        if state.hasTimedOut:
-            if not seen:
-                state.remove()
-                return
-        rows = [b for b in batches if len(b)]
-        out = None
-        if rows:
-            pdf = pd.concat(rows).sort_values(["landed_at", "msg_id"])
-            first = pdf.drop_duplicates("value", keep="first")
-            fresh = first[~first["value"].isin(seen.keys())]
-            for v, ts in zip(fresh["value"], fresh["landed_at"]):
-                seen[v] = int(pd.Timestamp(ts).timestamp() * 1000)
-            out = fresh[_OUT_COLUMNS]
-        if seen:
-            state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(max(max(seen.values()) + window_ms, watermark + 1))
-        else:
-            state.remove()
-        if out is not None and len(out):
-            yield out
-    return step
+FIRST_DELIVERY_SCHEMA = ("msg_id bigint, topic string, msg_key string, value string, "
+                         "landed_at timestamp, part string")
 
 
-def first_deliveries(messages: DataFrame, window_hours: int = REDELIVERY_WINDOW_HOURS,
-                     buckets: int = DEDUPE_BUCKETS) -> DataFrame:
-    """Emit each message identity (topic, key, value) once, as its earliest delivery.
+def add_first_deliveries(table: KeyedTable, batch: DataFrame, batch_id: int,
+                         window_hours: int = REDELIVERY_WINDOW_HOURS) -> None:
+    """Add the messages of a batch that are no re-deliveries to ``table``.
 
-    The stream must arrive in landing order. State per (topic, key, value
-    bucket) is a small map from value to first landing time; entries are
-    dropped once the watermark passes the end of their redelivery window,
-    so state is bounded by the messages of the last few hours. A message is
-    emitted in the batch that first sees it, in append mode.
+    Batches come in landing order. Of copies in one batch the earliest counts;
+    copies of earlier messages are found in the table itself, in the days that
+    the window before the batch reaches. So nothing is held in memory between
+    batches, and a batch may be as large as the whole backlog.
     """
-    window_ms = window_hours * 3600 * 1000
-    watermarked = messages.withWatermark("landed_at", f"{window_hours} hours") \
-        .withColumn("_bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
-    return watermarked.groupBy("topic", "msg_key", "_bucket").applyInPandasWithState(
-        _first_delivery(window_ms), FIRST_DELIVERY_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    rows = batch.persist()
+    day = lambda at: F.date_format(at, "yyyyMMdd")
+    since = rows.agg(day(F.min("landed_at") - F.make_dt_interval(F.lit(0), F.lit(window_hours)))).first()[0]
+    first = distinct_messages(rows).drop("deliveries").withColumn("part", day("landed_at"))
+    recent = table.read(table.parts(since) if since else [])
+    fresh = first.join(recent.select(*MESSAGE_IDENTITY), list(MESSAGE_IDENTITY), "left_anti")
+    table.append(fresh.select("msg_id", *MESSAGE_IDENTITY, "landed_at", "part"), batch_id)
+    rows.unpersist()
 
 
 def distinct_readings(messages: DataFrame, window_hours: int = REDELIVERY_WINDOW_HOURS) -> DataFrame:

@@ -31,8 +31,9 @@ from stratus.plans.seasonal_gap import (SUMMER_MONTHS, WINTER_MONTHS, YEARS, kno
 from stratus.session import scratch_dir
 from stratus.sources import tables
 from stratus.sources.documents import run_timestamp
-from stratus.sources.feed import split_messages
-from stratus.streaming.dedupe import FIRST_DELIVERY_SCHEMA, distinct_readings, first_deliveries
+from stratus.sources.feed import split_messages, value_cell
+from stratus.streaming.dedupe import FIRST_DELIVERY_SCHEMA, add_first_deliveries, distinct_readings
+from stratus.streaming.keyed_table import KeyedTable
 from stratus.streaming.runner import batch_partials, drain, read_or_empty, stream_paths
 from stratus.streaming.sources import table_stream
 
@@ -159,30 +160,32 @@ def stream_dedupe_feed(spark: SparkSession, data_dir: str, *, output: str | None
                        max_files_per_trigger: int | None = None) -> DataFrame:
     """The live feed without re-deliveries: the earliest delivery of every message."""
     out, ck = stream_paths(spark, "dedupe-feed", output, checkpoint)
-    s = first_deliveries(_feed(spark, data_dir, max_files_per_trigger))
-    drain(s.writeStream.format("parquet"), ck, out)
-    return read_or_empty(spark, out, FIRST_DELIVERY_SCHEMA)
+    return _first_deliveries(_feed(spark, data_dir, max_files_per_trigger), out, ck)
 
 
-def out_of_range_alerts(first: DataFrame) -> DataFrame:
-    """Readings above their measure's limit, with the value the repair rule would give."""
-    m = split_messages(first, strict=False).withColumn("ts", try_parse_ts(F.col("dt_text")))
-    x = F.when(~is_missing("cell"), F.col("cell").try_cast("double"))
-    lim = measure_limit("topic")
-    return m.where(F.col("topic").isin(list(NUMERIC_MEASURES)) & (x > lim)).select(
-        "msg_id", "city", F.col("topic").alias("measure"), "ts", F.col("cell").alias("raw"),
-        F.when(x >= 1000, rescaled(x)).alias("repaired"))
+def _first_deliveries(messages: DataFrame, out: str, checkpoint: str) -> DataFrame:
+    table = KeyedTable(messages.sparkSession, out, FIRST_DELIVERY_SCHEMA)
+    drain(messages.writeStream.foreachBatch(lambda batch, batch_id: add_first_deliveries(table, batch, batch_id)), checkpoint)
+    return table.read().drop("part")
+
+
+def out_of_range() -> Column:
+    """Whether a message's reading is above its measure's limit."""
+    x = F.when(~is_missing(value_cell()), value_cell().try_cast("double"))
+    return F.col("topic").isin(list(NUMERIC_MEASURES)) & (x > measure_limit("topic"))
 
 
 def stream_out_of_range_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None,
                                checkpoint: str | None = None,
                                max_files_per_trigger: int | None = None) -> DataFrame:
-    """An alert per live reading above its measure's limit (re-deliveries alert once)."""
+    """An alert per live reading above its measure's limit, with the value the
+    repair rule would give (re-deliveries alert once)."""
     out, ck = stream_paths(spark, "range-alerts", output, checkpoint)
-    s = out_of_range_alerts(first_deliveries(_feed(spark, data_dir, max_files_per_trigger)))
-    drain(s.writeStream.format("parquet"), ck, out)
-    return read_or_empty(spark, out, "msg_id bigint, city string, measure string, ts timestamp_ntz, "
-                                     "raw string, repaired double")
+    feed = _feed(spark, data_dir, max_files_per_trigger)
+    first = split_messages(_first_deliveries(feed.where(out_of_range()), out, ck), strict=False)
+    x = F.col("cell").try_cast("double")
+    return first.select("msg_id", "city", F.col("topic").alias("measure"), try_parse_ts(F.col("dt_text")).alias("ts"),
+                        F.col("cell").alias("raw"), F.when(x >= 1000, rescaled(x)).alias("repaired"))
 
 
 # ---------------------------------------------------------------- windows

@@ -171,3 +171,18 @@ def test_exports_append_to_their_own_collection(spark, monkeypatch, tmp_path):
             (run_ts, [("2014", "Turin"), ("2015", "Rome")])]
     stored = spark.read.json(str(tmp_path / "db" / "query1")).orderBy("query_timestamp").collect()
     assert [d["query_timestamp"] for d in stored] == ["2019-05-31 00:00:00", "2019-06-01 00:00:00"]
+
+
+def test_stored_results_are_the_same_in_any_format(spark, scratch):
+    # Made-up readings; the last line lands two days after the others.
+    rows = series_rows({"r/temperature.csv": ["datetime,A", "2016-03-01 00:00:00,280.0", "2016-03-01 01:00:00,284.0",
+                                              "2016-04-01 00:00:00,290.0"]})
+    rows[2:] = [(*r[:5], r[5] + dt.timedelta(days=2)) for r in rows[2:]]
+    folder = write_tables(spark, f"{scratch}/d", series=rows)
+    for fmt in ("json", "parquet", "orc"):
+        for _ in range(2):  # the second run finds the documents of the first
+            got = export.compare_stored_results(spark, folder, root=f"{scratch}/store", db="weather", collection=fmt, fmt=fmt)
+            assert sorted(tuple(r) for r in got.collect()) == [
+                (None, "2016", "03", "Temperature", 280.0, 282.0, 0.0, 2.0),
+                (None, "2016", "04", "Temperature", None, 290.0, None, 0.0)]
+        assert spark.read.format(fmt).load(f"{scratch}/store/weather/{fmt}").count() == 4
