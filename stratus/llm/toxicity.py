@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from stratus.llm.tables import (Cached, bounded_sample, fit_calibration, fold, read_corpus_table,
                                 sigmoid, texts, write_and_reread)
+from stratus.operators.joins import bounded_broadcast
 
 # Word lists of the fixed voters, lower case.
 INSULTS = frozenset("""idiot idiots moron morons loser losers clown clowns scum imbecile jerk fool dumbass
@@ -260,6 +261,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, max_training: int = MAX_T
     """
     known = (labels.select("doc_id", F.col("toxic").cast("int").alias("toxic"))
              .where("toxic in (0, 1)").dropDuplicates(["doc_id"]))
+    known = bounded_broadcast(known)  # while there are few labels, the texts stay where they are
     labelled = docs.select("doc_id", "text").join(known, "doc_id")
     # The fixed lists are features too, so that the classifier can use them.
     features = dict.fromkeys(sorted(INSULTS | CONTEMPT | PROFANITY), 0.0) | telling_features(labelled)
