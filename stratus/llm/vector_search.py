@@ -1,13 +1,14 @@
 """Nearest vectors by largest inner product, with vantage-point trees.
 
-Vectors are dealt to shards; each shard builds a tree that splits its vectors
-by their distance to a vantage point, and a query skips a subtree that the
-triangle inequality rules out. One extra component, which makes all vectors
-equally long, turns the largest inner product into the smallest distance.
+Vectors are dealt to shards; each shard builds trees that split its vectors by
+their distance to a vantage point, and a query skips a subtree that the
+triangle inequality rules out. One extra component, which makes all vectors of
+a tree equally long, turns the largest inner product into the smallest distance.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,11 +16,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import read_corpus_table
+from stratus.llm.tables import read_corpus_table, slices
 
-SHARD_ROWS = 16_384
-QUERY_ROWS = 8_192
+# A shard is held by one task; small tables still keep several tasks busy.
+SHARD_ROWS = 65_536
+LEAST_SHARDS = 16
 LEAF_ROWS = 512
+# Pairs of vectors multiplied at once when scores are made exact.
+PAIRS = 65_536
 
 
 @dataclass
@@ -49,64 +53,105 @@ def build_tree(points: np.ndarray, rows: np.ndarray, leaf_rows: int = LEAF_ROWS)
                 reach=tuple((float(away[p[0]]), float(away[p[-1]])) for p in parts))
 
 
-class Search:
-    """The ``k`` points nearest to each query, for many queries at once."""
+class Shard:
+    """Vectors of one dimension, in trees of similar length: next to a very
+    long vector, rounding would hide how the short ones differ."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, leaf_rows: int = LEAF_ROWS):
+        order = np.argsort(ids, kind="stable")
+        self.ids, self.vectors = ids[order], np.ascontiguousarray(vectors[order])
+        # Equal vectors are searched as one, by the row of their smallest id.
+        whole = self.vectors.view(f"V{self.vectors.shape[1] * 8}").ravel()
+        _, first, group = np.unique(whole, return_index=True, return_inverse=True)
+        self.copies = np.argsort(first[group], kind="stable")
+        self.starts = np.searchsorted(first[group][self.copies], np.arange(len(ids) + 1))
+        lengths = np.linalg.norm(self.vectors[first], axis=1)
+        size = np.frexp(lengths)[1]
+        self.trees = []
+        for one in np.unique(size)[::-1]:
+            rows, longest = first[size == one], lengths[size == one].max()
+            points = self.vectors[rows] / longest
+            rest = np.sqrt(np.maximum(1 - (points ** 2).sum(1), 0))
+            points = np.hstack([points, rest[:, None]])
+            self.trees.append((longest, rows, points, build_tree(points, np.arange(len(rows)), leaf_rows)))
+
+    def nearest(self, query_ids: np.ndarray, queries: np.ndarray, k: int, factor: float = 1.0) -> tuple[np.ndarray, ...]:
+        """Query ids, vector ids and inner products of each query's best ``k``."""
+        # One more, as the query itself may be among them.
+        search = Search(self.vectors, queries, k + 1, factor)
+        for tree in self.trees:
+            search.run(*tree)
+        out = []
+        for q, (found, scores) in enumerate(zip(search.found, search.scores)):
+            held = [self.copies[self.starts[r]:min(self.starts[r + 1], self.starts[r] + k + 1)] for r in found if r >= 0]
+            rows, scores = np.concatenate(held), np.repeat(scores[:len(held)], list(map(len, held)))
+            other = self.ids[rows] != query_ids[q]
+            ids, scores = self.ids[rows[other]], scores[other]
+            best = np.lexsort((ids, -scores))[:k]
+            out.append((np.full(len(best), query_ids[q]), ids[best], scores[best]))
+        return tuple(map(np.concatenate, zip(*out)))
+
 
-    def __init__(self, points: np.ndarray, queries: np.ndarray, k: int, factor: float):
-        self.points, self.queries, self.factor = points, queries, factor
-        self.lengths = (points ** 2).sum(1)
-        self.far = np.full((len(queries), k), np.inf)
-        self.found = np.full((len(queries), k), -1)
+class Search:
+    """The ``keep`` best rows of ``vectors`` for many queries at once, by exact
+    inner product and then by row."""
+
+    def __init__(self, vectors: np.ndarray, queries: np.ndarray, keep: int, factor: float):
+        self.vectors, self.queries, self.keep, self.factor = vectors, queries, keep, factor
+        self.lengths = np.linalg.norm(queries, axis=1)
+        self.units = np.hstack([queries / self.lengths[:, None], np.zeros((len(queries), 1))])
+        self.scores = np.full((len(queries), keep), -np.inf)
+        self.found = np.full((len(queries), keep), -1)
+        # What rounding may change in products of vectors no longer than one.
+        self.slack = 16 * (queries.shape[1] + 8) * np.finfo(float).eps
+
+    def run(self, longest: float, rows: np.ndarray, points: np.ndarray, tree: Node) -> None:
+        """Search one tree, whose ``points`` are ``rows`` divided by ``longest``."""
+        self.longest, self.rows, self.points = longest, rows, points
+        self.visit(tree, np.arange(len(self.queries)))
+
+    def least(self, active: np.ndarray) -> np.ndarray:
+        """The cosine-like score that a point of this tree must reach."""
+        return self.scores[active, -1] / self.lengths[active] / self.longest
 
     def visit(self, node: Node, active: np.ndarray) -> None:
         if not len(active):
             return
         if node.rows is not None:
-            asked = self.queries[active]
-            square = (asked ** 2).sum(1)[:, None] + self.lengths[node.rows] - 2 * asked @ self.points[node.rows].T
-            far = np.hstack([self.far[active], np.sqrt(np.maximum(square, 0))])
-            rows = np.hstack([self.found[active], np.broadcast_to(node.rows, square.shape)])
-            best = np.argpartition(far, self.far.shape[1] - 1, axis=1)[:, :self.far.shape[1]]
-            self.far[active] = np.take_along_axis(far, best, 1)
-            self.found[active] = np.take_along_axis(rows, best, 1)
+            self.compare(node.rows, active)
             return
-        away = np.linalg.norm(self.queries[active] - node.vantage, axis=1)
+        away = np.linalg.norm(self.units[active] - node.vantage, axis=1)
         first = (away >= node.middle).astype(int)
         for side in (0, 1):
             self.visit(node.halves[side], active[first == side])
         for side in (0, 1):
-            least, most = node.reach[side]
-            gap = np.maximum(np.maximum(least - away, away - most), 0)
-            # A little slack, so that rounding never prunes a tie.
-            open_ = self.factor * gap <= self.far[active].max(1) * (1 + 1e-9) + 1e-9
+            nearest, farthest = node.reach[side]
+            gap = np.maximum(np.maximum(nearest - away, away - farthest), 0)
+            open_ = (self.factor * gap) ** 2 <= 2 - 2 * self.least(active) + self.slack
             self.visit(node.halves[side], active[(first != side) & open_])
 
-
-def search_shard(ids: np.ndarray, vectors: np.ndarray, query_ids: np.ndarray, queries: np.ndarray, k: int,
-                 longest: float, factor: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query ids, vector ids and inner products of each query's best ``k`` in a shard.
-
-    Equal vectors are searched as one; of their ids the ``k + 1`` smallest
-    matter, one of which may be the query itself.
-    """
-    order = np.argsort(ids, kind="stable")
-    ids, vectors = ids[order], np.ascontiguousarray(vectors[order])
-    _, first, group = np.unique(vectors.view(f"V{vectors.shape[1] * 8}").ravel(), return_index=True, return_inverse=True)
-    by_group = np.argsort(group, kind="stable")
-    starts = np.searchsorted(group[by_group], np.arange(len(first) + 1))
-    distinct = vectors[first]
-    rest = np.sqrt(np.maximum(longest ** 2 - (distinct ** 2).sum(1), 0))
-    search = Search(np.hstack([distinct, rest[:, None]]), np.hstack([queries, np.zeros((len(queries), 1))]),
-                    min(k + 8, len(distinct)), factor)
-    search.visit(build_tree(search.points, np.arange(len(distinct))), np.arange(len(queries)))
-    out = []
-    for q, found in enumerate(search.found):
-        rows = np.concatenate([by_group[starts[g]:min(starts[g + 1], starts[g] + k + 1)] for g in found if g >= 0])
-        rows = rows[ids[rows] != query_ids[q]]
-        scores = (vectors[rows] * queries[q]).sum(1)  # row by row, so equal vectors tie exactly
-        best = np.lexsort((ids[rows], -scores))[:k]
-        out.append((np.full(len(best), query_ids[q]), ids[rows[best]], scores[best]))
-    return tuple(map(np.concatenate, zip(*out)))
+    def compare(self, leaf: np.ndarray, active: np.ndarray) -> None:
+        """Take in all points of a leaf that may be among the best."""
+        near = self.units[active] @ self.points[leaf].T
+        least = self.least(active)
+        new = np.isneginf(least)
+        if new.any() and len(leaf) > self.keep:
+            least[new] = np.partition(near[new], -self.keep, axis=1)[:, -self.keep]
+        asked, at = np.nonzero(near >= (least - self.slack)[:, None])
+        if not len(asked):
+            return
+        rows = self.rows[leaf[at]]
+        # Row by row, so that equal products tie exactly.
+        scores = np.concatenate([(self.vectors[rows[i:i + PAIRS]] * self.queries[active[asked[i:i + PAIRS]]]).sum(1)
+                                 for i in range(0, len(rows), PAIRS)])
+        touched, asked = np.unique(asked, return_inverse=True)
+        queries = active[touched]
+        owner = np.concatenate([np.repeat(np.arange(len(touched)), self.keep), asked])
+        scores = np.concatenate([self.scores[queries].ravel(), scores])
+        rows = np.concatenate([self.found[queries].ravel(), rows])
+        order = np.lexsort((rows, -scores, owner))
+        best = order[np.searchsorted(owner[order], np.arange(len(touched)))[:, None] + np.arange(self.keep)]
+        self.scores[queries], self.found[queries] = scores[best], rows[best]
 
 
 def usable(vector: str) -> Column:
@@ -120,35 +165,43 @@ def nearest_by_inner_product(vectors: DataFrame, is_query: Column, k: int = 20,
     largest inner product: ``query_id``, ``rank`` from 1, ``vec_id``, ``score``.
 
     ``vectors`` has ``vec_id`` and ``embedding``. Null ids and vectors that are
-    null, zero or not finite take no part; ties go to the smaller id. A
-    ``factor`` of one searches exactly; larger ones prune more. Shards and
-    query blocks have a bounded size, and each pair of them is one task's work.
+    null, zero or not finite take no part; ties go to the smaller id; vectors of
+    different dimensions are never neighbours. A ``factor`` of one searches
+    exactly; larger ones prune more. Each vector is sent to one shard, and each
+    query passes every shard in small batches.
     """
     good = vectors.where(usable("embedding") & F.col("vec_id").isNotNull()).select(
-        "vec_id", F.col("embedding").cast("array<double>").alias("embedding"), is_query.alias("is_query"))
-    length = F.sqrt(F.aggregate("embedding", F.lit(0.0), lambda s, x: s + x * x))
-    rows, asked, longest = good.agg(F.count("*"), F.count_if("is_query"), F.max(length)).first()
-    shards, blocks = max(1, -(-rows // SHARD_ROWS)), max(1, -(-(asked or 0) // QUERY_ROWS))
-    part = lambda n, salt: F.pmod(F.xxhash64(F.lit(salt), "vec_id"), F.lit(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
-    stored = good.select("vec_id", "embedding", F.lit(False).alias("asks"), part(shards, 1).alias("shard"),
-                         every(blocks).alias("block"))
-    asking = good.where("is_query").select("vec_id", "embedding", F.lit(True).alias("asks"),
-                                           every(shards).alias("shard"), part(blocks, 2).alias("block"))
-
-    def search(table: pa.Table) -> pa.Table:
-        asks = table["asks"].to_numpy()
-        ids = table["vec_id"].to_numpy()
-        lists = table["embedding"].combine_chunks()
-        points = lists.flatten().to_numpy().reshape(len(ids), -1)
-        names = ["query_id", "vec_id", "score"]
-        if asks.all() or not asks.any():
-            return pa.table([pa.array([], t) for t in (pa.int64(), pa.int64(), pa.float64())], names)
-        found = search_shard(ids[~asks], points[~asks], ids[asks], points[asks], k, longest * (1 + 1e-12), factor)
-        return pa.table(list(map(pa.array, found)), names)
-
-    found = stored.unionByName(asking).groupBy("shard", "block").applyInArrow(
-        search, "query_id long, vec_id long, score double")
+        "vec_id", "embedding", F.size("embedding").alias("dimension"), is_query.alias("is_query"))
+    shards = max(LEAST_SHARDS, -(-good.count() // SHARD_ROWS))
+    columns = "shard", "dimension", "asks", "vec_id", "embedding"
+    stored = good.select("*", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int").alias("shard"), F.lit(False).alias("asks"))
+    asking = good.where("is_query").select("*", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(True).alias("asks"))
+    dealt = (stored.select(*columns).unionByName(asking.select(*columns))
+             .repartition(shards, "shard").sortWithinPartitions("shard", "dimension", "asks"))
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard's vectors come first, then its queries."""
+        place, held, shard = None, [], None
+        for batch in slices(batches, 2_048):
+            keys = np.stack([batch.column(c).cast(pa.int64()).to_numpy(zero_copy_only=False) for c in columns[:3]], 1)
+            cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1), len(keys)]
+            for start, end in zip(cuts, cuts[1:]):
+                *here, asks = keys[start]
+                part = batch.slice(start, end - start)
+                ids = part.column("vec_id").to_numpy(zero_copy_only=False)
+                points = part.column("embedding").flatten().to_numpy(zero_copy_only=False).astype(float).reshape(len(ids), -1)
+                if here != place:
+                    place, held, shard = here, [], None
+                if not asks:
+                    held.append((ids, points))
+                    continue
+                if held:
+                    shard, held = Shard(*map(np.concatenate, zip(*held))), []
+                if shard:
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, shard.nearest(ids, points, k, factor))),
+                                                     ["query_id", "vec_id", "score"])
+
+    found = dealt.mapInArrow(search, "query_id long, vec_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")
