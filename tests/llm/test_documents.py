@@ -264,13 +264,52 @@ def test_losses_count_every_word_and_bigram(spark, corpus, monkeypatch):
             assert a == pytest.approx(b)
 
 
-def test_license_notices(spark):
+# Usual licence headers, wrapped as in source files.
+WRAPPED = {
+    "gpl": """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful,
+ * but WITHOUT ANY WARRANTY; without even the implied warranty of
+ * MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.""",
+    "mpl": """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */""",
+    "apache": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.""",
+}
+
+
+def test_license_notices(spark, empty):
     rng = random.Random(6)
-    rows = [(i, f"{sentence(rng, 20)}\n{sentence(rng, 9)}", "a", 0, 1) for i in range(80)]
-    rows += [(100, "text\nReleased under the MIT License.\nmore", "a", 0, 1), (101, "LICENSED under the apache license version 2.0", "a", 0, 1),
-             (102, "a fishing license is required here", "a", 0, 1), (103, None, None, None, None), (104, "", "a", 0, 1)]
-    found = {r["doc_id"]: r["family"] for r in licenses.find_notices(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert found == {100: "mit", 101: "apache"}
+    said = {100: ("text.\nReleased under the MIT License.\nmore", ["mit"]), 101: ("LICENSED under the apache license version 2.0", ["apache"]),
+            102: ("a fishing license is required here", []), 103: (None, []), 104: ("", []),
+            105: ("Licensed under the ISC License.", ["isc"]), 106: ("Released under the Zlib License.", ["zlib"]),
+            107: ("Licensed under the Sleepycat License.", []), 108: (f"{sentence(rng, 30)}\nReleased under the MIT License.", ["mit"]),
+            109: (f"{sentence(rng, 5_000)} Licensed under the MIT License {sentence(rng, 5_000)}", ["mit"]),
+            110: ("Released under the MIT License.\n" * 2, ["mit", "mit"]),
+            **{200 + i: (f"{sentence(rng, 20)}\n\n{text}\n\n{sentence(rng, 20)}", [family]) for i, (family, text) in enumerate(WRAPPED.items())}}
+    rows = [(i, f"{sentence(rng, 20)}.\n{sentence(rng, 9)}", "a", 0, 1) for i in range(80)]
+    found = {}
+    for r in licenses.find_notices(spark.createDataFrame(rows + [(i, t, "a", 0, 1) for i, (t, _) in said.items()], SCHEMA)).collect():
+        found.setdefault(r["doc_id"], []).append(r["family"])
+    assert found == {i: families for i, (_, families) in said.items() if families}
+    assert licenses.find_notices(empty).count() == 0
+
+
+def test_every_wording_has_a_word_of_notices(spark):
+    assert licenses._templates(spark).where(~F.col("template").rlike(licenses.NOTICE) & (F.col("family") != licenses.UNKNOWN)).count() == 0
 
 
 def test_patterns_equal_plain_regular_expressions():
