@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratus.llm.tables import Cached, read_corpus_table, texts, write_and_reread
+from stratus.operators.joins import bounded_broadcast
 
 # Tokens after which a piece of texts is closed; a text is never split.
 PIECE_TOKENS = 500_000
@@ -161,7 +162,8 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     bigram of all rows.
     """
     targets = target_ids.select("doc_id").dropDuplicates().withColumn("is_target", F.lit(True))
-    marked = docs.select("doc_id", "text").join(targets, "doc_id", "left").withColumn(
+    # While there are few target texts, their ids go to the texts, which stay where they are.
+    marked = docs.select("doc_id", "text").join(bounded_broadcast(targets), "doc_id", "left").withColumn(
         "is_target", F.coalesce("is_target", F.lit(False)))
     shards = max(LEAST_SHARDS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS)
     packed = write_and_reread(pack_texts(marked, shards), "packed-texts")
