@@ -1,6 +1,6 @@
 """Mix the sources of a corpus to target weights.
 
-Each source is cut into a fixed number of random blocks, and a target decides
+Each source is cut into random blocks, more of them in larger corpora, and a target decides
 how many of them the mix draws, pass after pass over the source. The drawn
 blocks are dealt to the output shards by a splitting tree: every node hands a
 random half of its blocks to either side, so the number of blocks that a side
@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from stratus.llm.tables import read_corpus_table, write_and_reread
 
 WORD = r"[^\x20\x09-\x0D]+"
-BLOCKS = 1024
+# Blocks a source: at least so many, and one for so many documents of the corpus.
+LEAST_BLOCKS = 1024
+BLOCK_DOCUMENTS = 4_096
 WORDS_PER_SHARD = 4_000_000
 MAX_PASSES = 2
 
@@ -77,14 +79,14 @@ def document_order(turn: Column, key: Column) -> Column:
     return F.xxhash64(turn, key)
 
 
-def find_edges(docs: DataFrame, drawn: DataFrame, seed: int) -> DataFrame:
+def find_edges(docs: DataFrame, drawn: DataFrame, blocks: int, seed: int) -> DataFrame:
     """Where the last block of a source stops: documents before ``edge`` in
     its order are taken whole, the one at ``edge`` gives ``left`` words.
 
     Rows with equal id and text have one place and share what is left.
     """
     last = drawn.where("missing is not null").select(F.col("source").alias("last_source"), F.col("block").alias("last_block"), "pass", "missing")
-    own = docs.select("source", "doc_id", "text", block_of(seed).alias("block"))
+    own = docs.select("source", "doc_id", "text", block_of(blocks, seed).alias("block"))
     placed = (own.join(F.broadcast(last), own["source"].eqNullSafe(last["last_source"]) & (own["block"] == last["last_block"]))
               .select("source", "block", "pass", "missing", word_count("text").alias("size"),
                       document_order(F.col("pass"), document_key(seed, "doc_id", "text")).alias("edge"))
@@ -109,28 +111,29 @@ def deal_to_shards(drawn: DataFrame, depth: int, seed: int) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: list[float], share: float, seed: int,
-             words_per_shard: int = WORDS_PER_SHARD) -> tuple[DataFrame, DataFrame]:
-    """Targets per source, and per source and block its ``draws``: structs of
-    ``pass``, ``shard``, and of a last block ``edge`` and ``left``. Both stay
-    small: their size depends on the number of sources, not of documents."""
+             words_per_shard: int = WORDS_PER_SHARD) -> tuple[DataFrame, DataFrame, Column]:
+    """Targets per source; per source and block its ``draws``: structs of
+    ``pass``, ``shard``, and of a last block ``edge`` and ``left``; and the block
+    of a document. Blocks are far fewer than documents."""
+    count = max(LEAST_BLOCKS, docs.count() // BLOCK_DOCUMENTS)
     blocks = write_and_reread(
-        docs.select("source", block_of(seed).alias("block"), word_count("text").alias("size"))
+        docs.select("source", block_of(count, seed).alias("block"), word_count("text").alias("size"))
         .groupBy("source", "block").agg(F.sum("size").alias("words")), "mix-blocks")
     sizes = blocks.groupBy("source").agg(F.sum("words").alias("source_size"))
     targets = source_targets(sizes, weights, share)
     total = blocks.agg(F.sum("words")).first()[0] or 0
     depth = max(0, math.ceil(math.log2(max(total * share / words_per_shard, 1))))
     drawn = draw_blocks(blocks, targets, seed)
-    edges = find_edges(docs, drawn, seed)
+    edges = find_edges(docs, drawn, count, seed)
     dealt = deal_to_shards(drawn, depth, seed).join(
         edges, F.col("source").eqNullSafe(F.col("edge_source")) & (F.col("block") == F.col("edge_block")) & (F.col("pass") == F.col("edge_pass")), "left")
     plan = dealt.groupBy("source", "block").agg(F.sort_array(F.collect_list(F.struct("pass", "shard", "edge", "left"))).alias("draws"))
-    return targets, plan
+    return targets, plan, block_of(count, seed)
 
 
-def block_of(seed: int) -> Column:
+def block_of(blocks: int, seed: int) -> Column:
     """The random block of a document in its source."""
-    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(BLOCKS)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(blocks)).cast("int")
 
 
 def taken_words(size: Column, draw: Column, key: Column) -> Column:
@@ -150,9 +153,9 @@ def mix_documents(docs: DataFrame, weights: list[float], share: float = 1.5, see
     Rows come shard by shard, each shard shuffled by a hash. A null source
     counts as a source; documents without words are not drawn.
     """
-    _, plan = plan_mix(docs, weights, share, seed, words_per_shard)
+    _, plan, block = plan_mix(docs, weights, share, seed, words_per_shard)
     # Packed in a struct, the documents' columns can't clash with those of the plan.
-    packed = docs.select(F.struct(*docs.columns).alias("doc"), block_of(seed).alias("own_block"))
+    packed = docs.select(F.struct(*docs.columns).alias("doc"), block.alias("own_block"))
     drawn = (packed.join(plan, packed["doc.source"].eqNullSafe(plan["source"]) & (packed["own_block"] == plan["block"]))
              .select("doc", F.explode("draws").alias("draw")).withColumn("size", word_count("doc.text"))
              .withColumn("taken", taken_words(F.col("size"), F.col("draw"), document_key(seed, "doc.doc_id", "doc.text")))
@@ -175,8 +178,8 @@ def mixed_sources(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFram
     the corpus.
     """
     docs = read_corpus_table(spark, data_dir, "documents")
-    targets, plan = plan_mix(docs, [5, 2, 1], 1.5, seed)
-    sized = docs.select("doc_id", document_key(seed, "doc_id", "text").alias("key"), "source", word_count("text").alias("size"), block_of(seed).alias("block"))
+    targets, plan, block = plan_mix(docs, [5, 2, 1], 1.5, seed)
+    sized = docs.select("doc_id", document_key(seed, "doc_id", "text").alias("key"), "source", word_count("text").alias("size"), block.alias("block"))
     plan = plan.select(F.col("source").alias("plan_source"), F.col("block").alias("plan_block"), "draws")
     targets = targets.withColumnRenamed("source", "target_source")
     taken = F.aggregate("draws", F.lit(0).cast("long"),

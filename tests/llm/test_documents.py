@@ -112,7 +112,7 @@ def test_benchmark_passages_are_found_and_removed(spark, empty):
 
 
 def test_mix_reaches_its_targets(corpus, empty):
-    targets, _ = mixing.plan_mix(corpus, [5, 2, 1], 1.5, seed=4, words_per_shard=500)
+    targets, *_ = mixing.plan_mix(corpus, [5, 2, 1], 1.5, seed=4, words_per_shard=500)
     wanted = {r["source"]: r for r in targets.collect()}
     assert sum(r["target"] for r in wanted.values()) == pytest.approx(1.5 * sum(r["source_size"] for r in wanted.values()))
     assert all(r["target"] <= 2 * r["source_size"] for r in wanted.values())
@@ -127,7 +127,7 @@ def test_mix_reaches_its_targets(corpus, empty):
 
 
 def test_mix_cuts_at_most_one_document_a_source(spark, monkeypatch):
-    monkeypatch.setattr(mixing, "BLOCKS", 4)
+    monkeypatch.setattr(mixing, "LEAST_BLOCKS", 4)
     rng = random.Random(7)
     docs = spark.createDataFrame([(i, sentence(rng, 20 + i % 9), "ab"[i % 2], 0, 1) for i in range(400)], SCHEMA)
     whole = {r["doc_id"]: r["text"] for r in docs.collect()}
