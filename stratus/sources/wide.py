@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from stratus.functions.cells import DESCRIPTION_MEASURE
 from stratus.functions.timefuncs import parse_ts
+from stratus.operators.joins import computed_broadcast
 
 
 def file_measure(file_name: Column | str = "file_name") -> Column:
@@ -54,17 +55,21 @@ def measure_files(lines: DataFrame, measures: Iterable[str] | None) -> DataFrame
     return lines.where(cond)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     """One row per file: the text and line_no of its header (smallest line_no).
 
     The smallest line_no per file is a hash aggregation over two small
     columns, combined map-side; only the lines at those numbers are then
     fetched, so the lines are never sorted. Of several copies of a file's
-    first line, the smallest text counts.
+    first line, the smallest text counts. ``keep`` names columns of the header
+    line to return as well.
     """
+    keep = list(keep)
     first = lines.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return (lines.select("file_name", "line_no", "line").join(first, ["file_name", "line_no"])
-            .groupBy("file_name", F.col("line_no").alias("header_line_no")).agg(F.min("line").alias("header")))
+    header = F.min(F.struct(F.col("line").alias("header"), *keep)).alias("_first")
+    return (lines.select("file_name", "line_no", "line", *keep).join(first, ["file_name", "line_no"])
+            .groupBy("file_name", F.col("line_no").alias("header_line_no")).agg(header)
+            .select("file_name", "header_line_no", "_first.*"))
 
 
 def header_cities(header: Column | str = "header") -> Column:
@@ -153,20 +158,34 @@ def wide_cells(lines: DataFrame, measures: Iterable[str] | None = None,
     return explode_cells(data, WIDE_KEEP)
 
 
+def datetime_text() -> Column:
+    """The first field of a line."""
+    return F.substring_index(F.col("line"), ",", 1)
+
+
+def repeated_datetimes(lines: DataFrame) -> DataFrame:
+    """Datetime texts (``_dt``) that several lines of a file carry, with the largest line_no.
+
+    Only the datetimes are aggregated, combined map-side; the few that repeat
+    can then be sent to the lines, which need no shuffle.
+    """
+    found = lines.groupBy("file_name", datetime_text().alias("_dt")).agg(
+        F.max("line_no").alias("_last"), F.count(F.lit(1)).alias("_n"))
+    return computed_broadcast(found.where(F.col("_n") > 1).drop("_n"))
+
+
 def latest_per_datetime(data: DataFrame, lines: DataFrame | None = None) -> DataFrame:
     """Keep, per file and datetime text, the data line with the largest line_no.
 
-    The largest line_no per file and datetime is a map-side combined
-    aggregation; the lines are then semi-joined on (file, datetime,
-    line_no), so many copies of one hour are never gathered in one window.
-    The maximum may be taken over the raw ``lines`` the data lines come
-    from: header lines carry the datetime text 'datetime', which no data
-    line has, so the result is the same without a second header lookup.
+    Repeated datetimes may be looked up in the raw ``lines`` the data lines
+    come from: header lines carry the datetime text 'datetime', which no data
+    line has, so the result is the same without a second header lookup. Lines
+    without text or number are dropped.
     """
-    d = data.withColumn("_dt", F.substring_index(F.col("line"), ",", 1))
-    src = d if lines is None else lines.withColumn("_dt", F.substring_index(F.col("line"), ",", 1))
-    last = src.groupBy("file_name", "_dt").agg(F.max("line_no").alias("line_no"))
-    return d.join(last, ["file_name", "_dt", "line_no"], "left_semi").drop("_dt")
+    repeated = repeated_datetimes(data if lines is None else lines)
+    known = data.where(F.col("line").isNotNull() & F.col("line_no").isNotNull()).withColumn("_dt", datetime_text())
+    return (known.join(repeated, ["file_name", "_dt"], "left")
+            .where(F.coalesce(F.col("_last"), F.col("line_no")) == F.col("line_no")).drop("_dt", "_last"))
 
 
 def description_cells(lines: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import fnmatch
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,7 @@ from stratus.session import scratch_dir
 from stratus.sources import tables
 from stratus.sources.documents import run_timestamp
 from stratus.sources.feed import split_messages, value_cell
+from stratus.sources.wide import file_base_name, file_region
 from stratus.streaming.dedupe import FIRST_DELIVERY_SCHEMA, add_first_deliveries, distinct_readings
 from stratus.streaming.keyed_table import KeyedTable
 from stratus.streaming.runner import batch_partials, drain, read_or_empty, stream_paths
@@ -42,6 +44,11 @@ def _feed(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None)
     return table_stream(spark, data_dir, tables.FEED_MESSAGES, max_files_per_trigger)
 
 
+def _distinct_of(messages: DataFrame, topics: Iterable[str]) -> DataFrame:
+    """The readings of some topics without re-deliveries; other topics take no place in the state."""
+    return distinct_readings(messages.where(F.col("topic").isin(list(topics))))
+
+
 # ---------------------------------------------------------------- landing
 
 def land_topic_stream(spark: SparkSession, data_dir: str, *, output: str | None = None,
@@ -81,16 +88,36 @@ SELECT topic, value FROM feed_messages UNION ALL SELECT topic, value FROM cityat
 """
 
 
+def write_text_files(lines: DataFrame, path: str) -> None:
+    """Write landed lines as the text files they came from, to a new folder.
+
+    A file is the folder ``topic=<topic>/region=<folder>/file=<name>``: its part
+    files in name order hold the lines in order of their number. Lines are range-partitioned,
+    so a long file is written by several tasks.
+    """
+    keys = ["topic", "region", "file"]
+    (lines.select("topic", file_region().alias("region"), file_base_name().alias("file"), "line_no", "line")
+     .repartitionByRange(*keys, "line_no").sortWithinPartitions(*keys, "line_no")
+     .select(*keys, "line").write.mode("errorifexists").partitionBy(*keys).text(path))
+
+
 def land_wide_file_stream(spark: SparkSession, data_dir: str, *, output: str | None = None,
-                          checkpoint: str | None = None,
+                          checkpoint: str | None = None, text_files: str | None = None,
                           max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land wide-file lines, unchanged, under one folder per topic; read back per file and line."""
+    """Land wide-file lines, unchanged, under one folder per topic, and restore their text files.
+
+    Lines may arrive in any order, so the stream appends them with their
+    numbers; once it has drained, all files landed so far are written in line
+    order to the new folder ``text_files``. Returns the landed lines.
+    """
     out, ck = stream_paths(spark, "land-lines", output, checkpoint)
     s = table_stream(spark, data_dir, tables.SERIES_LINES, max_files_per_trigger)
     drain(s.writeStream.format("parquet").partitionBy("topic"), ck, out)
     schema = ("line_id bigint, file_name string, line_no int, line string, "
               "landed_at timestamp, topic string")
-    return read_or_empty(spark, out, schema).select("file_name", "line_no", "line")
+    landed = read_or_empty(spark, out, schema)
+    write_text_files(landed, text_files or scratch_dir(spark, "wide-text-files"))
+    return landed.select("file_name", "line_no", "line")
 
 
 # ---------------------------------------------------------------- stateless
@@ -273,8 +300,7 @@ def stream_city_day_stats(spark: SparkSession, data_dir: str, *, output: str | N
     so a restart neither loses nor double counts a message.
     """
     out, ck = stream_paths(spark, "city-day-stats", output, checkpoint)
-    s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
-    s = split_messages(s.where(F.col("topic").isin(list(NUMERIC_MEASURES)))) \
+    s = split_messages(_distinct_of(_feed(spark, data_dir, max_files_per_trigger), NUMERIC_MEASURES)) \
         .withColumn("value", cell_number("cell"))
     horizon = F.date_sub(F.to_date("landed"), lateness_days + 1)
 
@@ -325,8 +351,7 @@ def stream_monthly_country_stats(spark: SparkSession, data_dir: str, *, output:
     per country with the parallel variance formula.
     """
     out, ck = stream_paths(spark, "stream-country-stats", output, checkpoint)
-    s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
-    s = split_messages(s.where(F.col("topic").isin(list(NUMERIC_MEASURES)))) \
+    s = split_messages(_distinct_of(_feed(spark, data_dir, max_files_per_trigger), NUMERIC_MEASURES)) \
         .withColumn("value", cell_number("cell")).where(F.col("value").isNotNull()) \
         .where((F.col("topic") != "temperature") | (F.col("value") <= measure_limit("topic")))
 
@@ -351,8 +376,7 @@ def stream_clear_sky_cities(spark: SparkSession, data_dir: str, *, output: str |
     batch partials); the day, month and year levels are evaluated on read.
     """
     out, ck = stream_paths(spark, "stream-clear-sky", output, checkpoint)
-    s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
-    s = split_messages(s.where(F.col("topic") == "weatherforecast"))
+    s = split_messages(_distinct_of(_feed(spark, data_dir, max_files_per_trigger), ["weatherforecast"]))
     clear = (F.col("cell") == F.lit(CLEAR_LABEL)) & F.hour("ts").between(7, 20)
 
     def partial(batch: DataFrame) -> DataFrame:
@@ -380,8 +404,7 @@ def stream_seasonal_gap_ranking(spark: SparkSession, data_dir: str, *, output: s
     sites = tables.sites(spark, data_dir)
     geo = site_geography(sites, tables.boundaries(spark, data_dir), offset_at) \
         .select("city", "country", "offset_h", F.lit(True).alias("_known"))
-    s = distinct_readings(_feed(spark, data_dir, max_files_per_trigger))
-    s = split_messages(s.where(F.col("topic") == "temperature")) \
+    s = split_messages(_distinct_of(_feed(spark, data_dir, max_files_per_trigger), ["temperature"])) \
         .withColumn("value", cell_number("cell")) \
         .where(F.col("value").isNotNull() & (F.col("value") < 1000) & F.year("ts").isin(list(YEARS)))
     j = s.join(bounded_broadcast(geo, bound=sites), "city", "left")

@@ -10,7 +10,7 @@ from stratus.plans import clear_sky, country_stats
 from stratus.sources import tables
 from stratus.sources.feed import distinct_messages
 from stratus.streaming import live_tables, queries as streams
-from tests.builders import BASE_LANDED, feed_rows, square, write_tables
+from tests.builders import BASE_LANDED, feed_rows, series_rows, square, write_tables
 from tests.conftest import data_root
 from tests.oracle import rows_equal
 
@@ -56,6 +56,27 @@ def test_wide_line_landing(spark, sf001, scratch):
     assert rows_equal(_rows(landed), _rows(batch))[0]
 
 
+def test_text_files_are_restored_in_line_order(spark, scratch):
+    lines = ["datetime,A", "2016-01-01 00:00:00,1", "2016-01-01 01:00:00, é", "", "datetime,A"]
+    rows = series_rows({"r/temperature.csv": lines, "r/weather_description.csv": lines[:2]})
+    os.makedirs(f"{scratch}/series_lines.parquet")
+    batches = [rows[3:], rows[:3]]  # later lines land first
+    for i, some in enumerate(batches):
+        spark.createDataFrame(some, tables.SCHEMAS["series_lines"]).coalesce(1).write.parquet(f"{scratch}/{i}")
+        part, = (n for n in os.listdir(f"{scratch}/{i}") if n.endswith(".parquet"))
+        os.link(f"{scratch}/{i}/{part}", f"{scratch}/series_lines.parquet/{i}.parquet")
+        landed = streams.land_wide_file_stream(spark, scratch, output=f"{scratch}/o", checkpoint=f"{scratch}/c",
+                                               text_files=f"{scratch}/text-{i}")
+    assert landed.count() == len(rows)
+
+    def text(folder):
+        return "".join(open(f"{folder}/{n}", encoding="utf-8").read() for n in sorted(os.listdir(folder)) if n.startswith("part-"))
+
+    root = f"{scratch}/text-1"
+    assert text(f"{root}/topic=temperature/region=r/file=temperature.csv") == "\n".join(lines) + "\n"
+    assert text(f"{root}/topic=weatherforecast/region=r/file=weather_description.csv") == "\n".join(lines[:2]) + "\n"
+
+
 def test_dedupe_is_batch_split_independent(spark, split_feed, sf001, scratch):
     one = streams.stream_dedupe_feed(spark, sf001, output=f"{scratch}/a", checkpoint=f"{scratch}/ca")
     many = streams.stream_dedupe_feed(spark, split_feed, output=f"{scratch}/b", checkpoint=f"{scratch}/cb",
