@@ -291,8 +291,9 @@ def stream_city_day_stats(spark: SparkSession, data_dir: str, *, output: str | N
     """Daily count, min, max and mean per city and numeric measure, late messages included.
 
     Re-deliveries are dropped with bounded state (the 6-hour redelivery
-    window). Every micro-batch writes its partial aggregates, partitioned
-    by day, and its latest landing time. A day is final once the feed has
+    window). Every micro-batch writes its partial aggregates to a few files,
+    whatever number of days it spans, and its latest landing time. A day is
+    final once the feed has
     landed messages ``lateness_days`` after the day ends, since no message
     can still arrive for it; the batch that crosses that point writes the
     day's totals once to ``<output>/final``. The result is the final days
@@ -310,7 +311,7 @@ def stream_city_day_stats(spark: SparkSession, data_dir: str, *, output: str | N
         usable.groupBy("city", F.col("topic").alias("measure"), F.to_date("ts").alias("day")).agg(
             F.count(F.lit(1)).alias("n"), F.sum("value").alias("s"),
             F.min("value").alias("min"), F.max("value").alias("max")) \
-            .write.mode("overwrite").partitionBy("day").parquet(f"{out}/partials/batch_id={batch_id}")
+            .write.mode("overwrite").parquet(f"{out}/partials/batch_id={batch_id}")
         b.agg(F.max("landed_at").alias("landed")).write.mode("overwrite") \
             .parquet(f"{out}/progress/batch_id={batch_id}")
         b.unpersist()

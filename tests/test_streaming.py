@@ -108,6 +108,16 @@ def test_city_day_stats_across_batches(spark, split_feed, sf001, scratch):
                       _rows(b.join(final.select("city", "measure", "day"), ["city", "measure", "day"])))[0]
 
 
+def test_city_day_stats_write_few_files_for_many_days(spark, scratch):
+    days = [dt.datetime(2016, 1, 1) + dt.timedelta(days=d) for d in range(60)]
+    feed = feed_rows([("temperature", "A", f"{d:%Y-%m-%d} 00:00:00,280.5", d.replace(tzinfo=dt.timezone.utc)) for d in days])
+    write_tables(spark, f"{scratch}/t", feed=feed)
+    got = streams.stream_city_day_stats(spark, f"{scratch}/t", output=f"{scratch}/o", checkpoint=f"{scratch}/c")
+    assert sorted(r["day"] for r in got.collect()) == [d.date() for d in days]
+    files = [n for _, _, names in os.walk(f"{scratch}/o/partials/batch_id=0") for n in names if n.endswith(".parquet")]
+    assert 0 < len(files) <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_stream_country_stats_equal_batch_on_feed(spark, split_feed, sf001, scratch):
     got = streams.stream_monthly_country_stats(spark, split_feed, output=f"{scratch}/o",
                                                checkpoint=f"{scratch}/c", max_files_per_trigger=3)
