@@ -32,9 +32,14 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, value: str,
     that same windowed frame, carried across chunks by a window over keys,
     and joined back; since both branches share one exchange, the input is
     computed and shuffled once.
+
+    The rows are spread over all shuffle partitions. Left to itself, adaptive
+    execution merges partitions by their compressed size, in which repeated
+    names hardly count, and one task then sorts many times that size.
     """
     c = "_chunk"
-    out = df.withColumn(c, chunk if chunk is not None else month_chunk(order))
+    out = df.withColumn(c, chunk if chunk is not None else month_chunk(order)).repartition(
+        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, c)
     part = Window.partitionBy(*keys, c)
     frame = (Window.unboundedPreceding, Window.currentRow)
     up = part.orderBy(F.col(order).asc()).rowsBetween(*frame)

@@ -1,7 +1,9 @@
 """Physical plans keep their intended shape: no Python evaluation, a broadcast
 dimension, a per-group limit for the top-k, and filters and columns pruned at the scan."""
 
-from stratus.plans import clear_sky, country_stats, feed_batch, seasonal_gap
+import pytest
+
+from stratus.plans import cleaning, clear_sky, country_stats, feed_batch, seasonal_gap
 
 
 def _executed_plan(df) -> str:
@@ -35,3 +37,12 @@ def test_feed_scan_prunes_topics_and_columns(spark, sf0001):
     line_scans = [line for line in wide.splitlines() if "FileScan parquet" in line and "series_lines" in line]
     read = [s[s.find("ReadSchema"):] for s in line_scans]
     assert read and all("line_id" not in r and "landed_at" not in r for r in read)
+
+
+@pytest.mark.parametrize("query", [
+    cleaning.monthly_country_stats_cleaned,
+], ids=lambda q: q.__name__)
+def test_series_are_sorted_in_all_partitions(spark, sf0001, query):
+    # Shuffles by a given number are the ones that adaptive execution doesn't merge into fewer, larger tasks.
+    plan = _executed_plan(query(spark, sf0001))
+    assert "REPARTITION_BY_NUM" in plan
