@@ -43,6 +43,7 @@ def test_feed_scan_prunes_topics_and_columns(spark, sf0001):
     cleaning.monthly_country_stats_cleaned,
     cleaning.repair_audit,
     cleaning.clean_series,
+    cleaning.clean_series_recheck,
 ], ids=lambda q: q.__name__)
 def test_series_are_sorted_in_all_partitions(spark, sf0001, query):
     # Shuffles by a given number are the ones that adaptive execution doesn't merge into fewer, larger tasks.
