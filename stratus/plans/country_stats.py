@@ -100,6 +100,18 @@ def monthly_country_stats(spark: SparkSession, data_dir: str, *,
                                       F.year("ts"), F.month("ts"))
 
 
+def shifted_together(ts: str) -> Column:
+    """A time that stands for ``ts`` when whole hours, less than a day, are added and the month is taken.
+
+    It is the hour of ``ts`` within a day of a month's edge, else the middle of the month.
+    """
+    day = F.make_dt_interval(F.lit(1))
+    month = F.date_trunc("month", F.col(ts))
+    inside = (F.date_trunc("month", F.col(ts) - day) == month) & (F.date_trunc("month", F.col(ts) + day) == month)
+    at = F.when(inside, month + F.make_dt_interval(F.lit(14))).otherwise(F.date_trunc("hour", F.col(ts)))
+    return at.cast("timestamp_ntz")
+
+
 def monthly_country_stats_local(spark: SparkSession, data_dir: str, *,
                                 offset_at: str | None = DEFAULT_OFFSET_AT,
                                 temperature_max: float = TEMPERATURE_MAX) -> DataFrame:
@@ -108,17 +120,17 @@ def monthly_country_stats_local(spark: SparkSession, data_dir: str, *,
     Local time is the recorded time shifted by the city's zone offset at
     ``offset_at`` in whole hours; cities without a zone are dropped.
 
-    Readings are first reduced to partial moments per city, measure and hour
-    (the shift depends only on those), so the join sees one row per city-hour
-    instead of every reading, and the moments are merged per country and
-    local month.
+    Readings are first reduced to partial moments per city, measure and month.
+    Only hours within a day of a month's edge, which the shift may move into
+    another month, are kept apart. So the join sees few rows per city and month
+    instead of every reading, and the moments are merged per country and local month.
     """
     readings = numeric_readings(tables.series_lines(spark, data_dir),
                                 temperature_max=temperature_max)
     geo, sites = load_geography(spark, data_dir, offset_at)
     offsets = geo.select("city", "country", "offset_h")
-    per_hour = partial_moments(readings, "city", "measure", "ts")
-    j = (attach_geography(per_hour, offsets, sites, how="inner")
+    per_city = partial_moments(readings, "city", "measure", shifted_together("ts").alias("ts"))
+    j = (attach_geography(per_city, offsets, sites, how="inner")
          .where(F.col("offset_h").isNotNull())
          .withColumn("local_ts", shift_hours("ts", F.col("offset_h"))))
     return merge_moments(j.select("country", F.year("local_ts").alias("_y"),
