@@ -213,10 +213,11 @@ READING_COLUMNS = ("city", "measure", "ts", "value", "label", "source", "landed_
 def latest_readings(readings: DataFrame) -> DataFrame:
     """Per city, measure and ts keep the reading landed last (feed before file on ties, then larger id)."""
     r = readings.where(F.col("value").isNotNull() | F.col("label").isNotNull())
-    order = F.struct("landed_at", (F.col("source") == "feed").alias("_feed"), "reading_id")
-    best = F.max_by(F.struct("value", "label", "source", "landed_at", "reading_id"), order)
+    # What decides comes first, so that the largest struct is the reading itself and nothing is carried twice.
+    best = F.max(F.struct("landed_at", (F.col("source") == "feed").alias("feed"), "reading_id", "value", "label"))
     return r.groupBy("city", "measure", "ts").agg(best.alias("b")).select(
-        "city", "measure", "ts", "b.value", "b.label", "b.source", "b.landed_at", "b.reading_id")
+        "city", "measure", "ts", "b.value", "b.label", F.when(F.col("b.feed"), "feed").otherwise("file").alias("source"),
+        "b.landed_at", "b.reading_id")
 
 
 def upsert_latest_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -84,6 +84,15 @@ def test_clean_files_keep_header_order(spark, scratch):
                    "2016-01-01 01:00:00,1100.0,7.0", "2016-01-01 02:00:00,900.0,7.0"]
 
 
+def test_latest_reading_does_not_depend_on_row_order(spark):
+    # One line that names its city twice gives two readings of the same landing and id.
+    at, hour = dt.datetime(2016, 1, 2), dt.datetime(2016, 1, 1)
+    rows = [("A", "temperature", hour, v, None, "file", at, 7) for v in (280.5, 281.5)]
+    schema = "city string, measure string, ts timestamp_ntz, value double, label string, source string, landed_at timestamp, reading_id bigint"
+    got = [export.latest_readings(spark.createDataFrame(r, schema).coalesce(1)).collect() for r in (rows, rows[::-1])]
+    assert got[0] == got[1] and len(got[0]) == 1 and got[0][0]["source"] == "file"
+
+
 def test_merge_is_idempotent(spark, sf0001, scratch):
     updates = export.latest_readings(export.reading_candidates(spark, sf0001))
     path = f"{scratch}/table"
