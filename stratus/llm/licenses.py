@@ -4,9 +4,9 @@ Texts are cut into stretches: sentences, whatever lines they are wrapped over,
 that end with their paragraph at the latest. Every stretch that speaks of a
 licence or permission is classified by a logistic regression over its words and
 word pairs. The classifier is trained on notice templates, alone and amid
-other text, against stretches of the corpus and notices of further licences,
-which form the class of unknown text; how sure it must be is read off other
-stretches of the corpus. A predicted family only counts when the stretch also
+other text, against what surrounds notices in all such stretches and notices of
+further licences, which form the class of unknown text; how sure it must be is
+read off the same surroundings. A predicted family only counts when the stretch also
 matches one of that family's templates, in the terms that set the family apart
 as well.
 """
@@ -18,10 +18,10 @@ from collections import defaultdict
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratus.llm.tables import bounded_sample, read_corpus_table
+from stratus.llm.tables import read_corpus_table
 
 UNKNOWN = "unknown"
 # Usual wordings of each family's notices.
@@ -128,36 +128,38 @@ def _hashed(df: DataFrame) -> DataFrame:
     return HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="features").transform(df)
 
 
-def train_classifier(docs: DataFrame, max_training: int = 4_000) -> tuple[LogisticRegressionModel, float]:
+def surroundings(found: DataFrame) -> DataFrame:
+    """The terms (``around``) of every window of ``candidates`` that no wording has, and a hash (``turn``)."""
+    known = sorted({t for r in _templates(found.sparkSession).select(terms(F.col("template")).alias("terms")).collect() for t in r["terms"]})
+    return found.select(F.array_except("terms", F.array(*map(F.lit, known))).alias("around"),
+                        F.xxhash64("doc_id", "stretch", "terms").alias("turn"))
+
+
+def train_classifier(found: DataFrame) -> tuple[LogisticRegressionModel, float]:
     """The classifier and the least probability at which a family counts.
 
-    At most ``max_training`` stretches of ``docs`` without words of notices
-    stand for unknown text; half train, alone and with a template between two of them, and
+    It learns from all ``candidates``: what surrounds the terms of notices there
+    stands for unknown text. Half of it trains, alone and with a template amid it, and
     the other half sets the probability that such text hardly ever reaches.
     """
-    spark = docs.sparkSession
     labels = [UNKNOWN, *sorted(TEMPLATES)]
     number = F.array_position(F.array(*map(F.lit, labels)), F.col("family")).cast("double") - 1
-    templates = _templates(spark).select(number.alias("label"), "template")
-    # Stretches of so many documents, chosen by hash, are more than enough.
-    share = min(1.0, 4 * max_training / max(docs.count(), 1))
-    some = docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
-    said = some.select(F.explode(F.split("text", ENDS)).alias("said")).where(F.col("said").rlike(r"[\p{L}\p{N}]") & ~F.col("said").rlike(NOTICE))
-    text = bounded_sample(said, "said", max_training).select("said", F.xxhash64("said").alias("turn")).persist()
-    trains = text.where("turn % 2 = 0").withColumn("next", F.lead("said").over(Window.orderBy("turn")))
-    wordings = [F.struct(F.lit(float(r["label"])).alias("label"), F.lit(r["template"]).alias("template")) for r in templates.collect()]
-    amid = F.get(F.array(*wordings), F.pmod(F.xxhash64("turn"), F.lit(len(wordings))).cast("int"))
-    training = (templates.select("label", F.col("template").alias("said"), F.lit(50.0).alias("weight"))
-                .unionByName(trains.select(F.lit(0.0).alias("label"), "said", F.lit(1.0).alias("weight")))
-                .unionByName(trains.select(amid["label"].alias("label"), F.concat_ws(" ", "said", amid["template"], "next").alias("said"),
-                                           F.lit(1.0).alias("weight"))))
-    # Bounded, so a few tasks train it faster than many.
-    rows = _hashed(training.select("label", "weight", terms(F.col("said")).alias("terms"))).coalesce(2).persist()
-    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, weightCol="weight").fit(rows)
-    rows.unpersist()
-    other = model.transform(_hashed(text.where("turn % 2 != 0").select(terms(F.col("said")).alias("terms")))).select(
+    templates = _templates(found.sparkSession).select(number.alias("label"), terms(F.col("template")).alias("terms"))
+    wordings = F.array(*(F.struct(F.lit(float(r["label"])).alias("label"), F.array(*map(F.lit, r["terms"])).alias("terms"))
+                         for r in templates.collect()))
+    text = surroundings(found).persist()
+    amid = F.get(wordings, F.pmod(F.xxhash64("turn"), F.size(wordings)).cast("int"))
+    rows = F.array(F.struct(F.lit(0.0).alias("label"), F.col("around").alias("terms")),
+                   F.struct(amid["label"].alias("label"), F.concat("around", amid["terms"]).alias("terms")))
+    training = (templates.withColumn("weight", F.lit(50.0))
+                .unionByName(text.where("turn % 2 = 0").select(F.inline(rows)).withColumn("weight", F.lit(1.0))))
+    training = _hashed(training).select("label", "weight", "features").persist()
+    model = LogisticRegression(family="multinomial", regParam=1e-3, maxIter=30, weightCol="weight").fit(training)
+    training.unpersist()
+    other = model.transform(_hashed(text.where("turn % 2 != 0").withColumnRenamed("around", "terms"))).select(
         F.array_max(F.slice(vector_to_array("probability"), 2, len(labels) - 1)).alias("p"))
-    reached = other.agg(F.percentile("p", F.lit(0.999))).first()[0]
+    # Rounded up, so that few distinct values are counted however long the corpus is.
+    reached = other.agg(F.percentile(F.ceil(F.col("p") * 10_000) / 10_000, F.lit(0.999))).first()[0]
     text.unpersist()
     return model, max(0.5, reached or 0.0)
 
@@ -170,12 +172,13 @@ def find_notices(docs: DataFrame) -> DataFrame:
     Null and empty texts have none. Rows with the same ``doc_id`` count as one
     document: a notice at the same place in several of them is found once.
     """
-    model, least = train_classifier(docs)
+    found = candidates(docs)
+    model, least = train_classifier(found)
     labels = [UNKNOWN, *sorted(TEMPLATES)]
     # Only the probabilities, made once a window: as rows of their own, no later filter makes them again.
     model = model.setRawPredictionCol("").setPredictionCol("")
     each = F.struct(vector_to_array("probability").alias("each"))
-    scored = (model.transform(_hashed(candidates(docs))).select("doc_id", "stretch", "terms", F.inline_outer(F.array(each)))
+    scored = (model.transform(_hashed(found)).select("doc_id", "stretch", "terms", F.inline_outer(F.array(each)))
               .withColumn("probability", F.array_max("each"))
               .withColumn("family", F.get(F.array(*map(F.lit, labels)), F.array_position("each", F.col("probability")).cast("int") - 1))
               .where((F.col("family") != UNKNOWN) & (F.col("probability") >= least)))

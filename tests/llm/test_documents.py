@@ -308,6 +308,13 @@ def test_license_notices(spark, empty):
     assert licenses.find_notices(empty).count() == 0
 
 
+def test_every_notice_teaches_the_classifier(spark):
+    # Made-up texts, each with a word of its own beside the notice.
+    docs = spark.range(9_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), "id", F.lit(" Released under the MIT License.")).alias("text"))
+    around = licenses.surroundings(licenses.candidates(docs))
+    assert around.select(F.explode("around").alias("term")).where("term rlike '^word[0-9]+$'").distinct().count() == 9_000
+
+
 def test_every_wording_has_a_word_of_notices(spark):
     assert licenses._templates(spark).where(~F.col("template").rlike(licenses.NOTICE) & (F.col("family") != licenses.UNKNOWN)).count() == 0
 
