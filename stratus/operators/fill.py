@@ -17,13 +17,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 
+# Rows that one task sorts. Its windows hold them at the same time, at 200 MB or so.
+ROWS_PER_TASK = 400_000
+
+
 def month_chunk(order: str) -> Column:
     return F.date_trunc("month", F.col(order))
 
 
 def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, value: str,
                     prev: str | None = "prev_known", nxt: str | None = "next_known",
-                    chunk: Column | None = None) -> DataFrame:
+                    chunk: Column | None = None, rows: int | None = None) -> DataFrame:
     """Add the nearest known value at or before (``prev``) and at or after (``nxt``) each row.
 
     One shuffle on (keys, chunk) feeds three windows in the same tasks: the
@@ -33,13 +37,17 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, value: str,
     and joined back; since both branches share one exchange, the input is
     computed and shuffled once.
 
-    The rows are spread over all shuffle partitions. Left to itself, adaptive
-    execution merges partitions by their compressed size, in which repeated
-    names hardly count, and one task then sorts many times that size.
+    The rows are spread over all shuffle partitions, and over more where there
+    are many rows, so that a task sorts no more of a larger input. Left to
+    itself, adaptive execution merges partitions by their compressed size, in
+    which repeated names hardly count, and one task then sorts many times that
+    size. ``rows`` tells about how many rows ``df`` has; without it they are
+    counted, which computes ``df`` once more.
     """
     c = "_chunk"
-    out = df.withColumn(c, chunk if chunk is not None else month_chunk(order)).repartition(
-        int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys, c)
+    rows = df.count() if rows is None else rows
+    tasks = max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+    out = df.withColumn(c, chunk if chunk is not None else month_chunk(order)).repartition(tasks, *keys, c)
     part = Window.partitionBy(*keys, c)
     frame = (Window.unboundedPreceding, Window.currentRow)
     up = part.orderBy(F.col(order).asc()).rowsBetween(*frame)
@@ -70,30 +78,30 @@ def with_neighbours(df: DataFrame, keys: Sequence[str], order: str, value: str,
 
 
 def fill_forward(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                 out: str | None = None) -> DataFrame:
+                 out: str | None = None, rows: int | None = None) -> DataFrame:
     """Missing values take the nearest earlier known value; leading gaps stay null."""
     out = out or value
-    r = with_neighbours(df, keys, order, value, prev="_prev", nxt=None)
+    r = with_neighbours(df, keys, order, value, prev="_prev", nxt=None, rows=rows)
     return r.withColumn(out, F.col("_prev")).drop("_prev")
 
 
 def fill_backward(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                  out: str | None = None) -> DataFrame:
+                  out: str | None = None, rows: int | None = None) -> DataFrame:
     """Missing values take the nearest later known value; trailing gaps stay null."""
     out = out or value
-    r = with_neighbours(df, keys, order, value, prev=None, nxt="_next")
+    r = with_neighbours(df, keys, order, value, prev=None, nxt="_next", rows=rows)
     return r.withColumn(out, F.col("_next")).drop("_next")
 
 
 def fill_midpoint(df: DataFrame, keys: Sequence[str], order: str, value: str,
-                  out: str | None = None) -> DataFrame:
+                  out: str | None = None, rows: int | None = None) -> DataFrame:
     """Missing values take the mean of the nearest known values before and after.
 
     At either edge the single nearest known value is used; a series with no
     known value stays null. Known values are kept.
     """
     out = out or value
-    r = with_neighbours(df, keys, order, value, prev="_prev", nxt="_next")
+    r = with_neighbours(df, keys, order, value, prev="_prev", nxt="_next", rows=rows)
     mid = F.coalesce(F.col(value), (F.col("_prev") + F.col("_next")) / F.lit(2.0),
                      F.col("_prev"), F.col("_next"))
     return r.withColumn(out, mid).drop("_prev", "_next")

@@ -38,6 +38,12 @@ def latest_numeric_cells(lines: DataFrame, measures=NUMERIC_MEASURES) -> DataFra
     return wide_cells(lines, measures, latest_only=True).withColumn("raw", cell_number("cell"))
 
 
+def cell_count(lines: DataFrame, measures=NUMERIC_MEASURES) -> int:
+    """About how many cells the files hold: the commas of their lines."""
+    commas = F.length("line") - F.length(F.translate("line", ",", ""))
+    return measure_files(lines, measures).agg(F.sum(commas)).first()[0] or 0
+
+
 def repaired(cells: DataFrame, recheck: bool = False) -> DataFrame:
     return cells.withColumn("value", repair_magnitude("raw", measure_limit("measure"), recheck))
 
@@ -45,7 +51,7 @@ def repaired(cells: DataFrame, recheck: bool = False) -> DataFrame:
 def cleaned_cells(lines: DataFrame, recheck: bool = False, measures=NUMERIC_MEASURES) -> DataFrame:
     """file_name, measure, ts, city, raw, repaired value and filled value."""
     r = repaired(latest_numeric_cells(lines, measures), recheck)
-    return fill.fill_midpoint(r, SERIES_KEYS, "ts", "value", out="filled")
+    return fill.fill_midpoint(r, SERIES_KEYS, "ts", "value", out="filled", rows=cell_count(lines, measures))
 
 
 def clean_series(spark: SparkSession, data_dir: str, *, recheck: bool = False) -> DataFrame:
@@ -84,15 +90,15 @@ def clean_series_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's last known (unrepaired) reading carried forward per numeric file."""
-    r = latest_numeric_cells(tables.series_lines(spark, data_dir))
-    f = fill.fill_forward(r, SERIES_KEYS, "ts", "raw", out="value")
+    lines = tables.series_lines(spark, data_dir)
+    f = fill.fill_forward(latest_numeric_cells(lines), SERIES_KEYS, "ts", "raw", out="value", rows=cell_count(lines))
     return f.select("file_name", F.col("ts").alias("datetime"), "city", "value")
 
 
 def fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's next known (unrepaired) reading carried backward per numeric file."""
-    r = latest_numeric_cells(tables.series_lines(spark, data_dir))
-    f = fill.fill_backward(r, SERIES_KEYS, "ts", "raw", out="value")
+    lines = tables.series_lines(spark, data_dir)
+    f = fill.fill_backward(latest_numeric_cells(lines), SERIES_KEYS, "ts", "raw", out="value", rows=cell_count(lines))
     return f.select("file_name", F.col("ts").alias("datetime"), "city", "value")
 
 
@@ -148,9 +154,10 @@ def latest_feed_cells(messages: DataFrame, topics=NUMERIC_MEASURES) -> DataFrame
 
 def clean_feed_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repaired and gap-filled hourly series per city and topic, as delivered by the feed."""
-    cells = latest_feed_cells(tables.feed_messages(spark, data_dir))
+    messages = tables.feed_messages(spark, data_dir)
+    cells = latest_feed_cells(messages)
     r = cells.withColumn("value", repair_magnitude(cell_number("cell"), measure_limit("topic")))
-    f = fill.fill_midpoint(r, ["city", "topic"], "ts", "value")
+    f = fill.fill_midpoint(r, ["city", "topic"], "ts", "value", rows=messages.count())
     return f.select("city", "topic", F.col("ts").alias("datetime"), "value")
 
 

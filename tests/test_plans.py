@@ -1,9 +1,13 @@
 """Physical plans keep their intended shape: no Python evaluation, a broadcast
 dimension, a per-group limit for the top-k, and filters and columns pruned at the scan."""
 
+import re
+
 import pytest
 
+from stratus.operators import fill
 from stratus.plans import cleaning, clear_sky, country_stats, feed_batch, seasonal_gap
+from stratus.sources import tables
 
 
 def _executed_plan(df) -> str:
@@ -49,3 +53,13 @@ def test_series_are_sorted_in_all_partitions(spark, sf0001, query):
     # Shuffles by a given number are the ones that adaptive execution doesn't merge into fewer, larger tasks.
     plan = _executed_plan(query(spark, sf0001))
     assert "REPARTITION_BY_NUM" in plan
+
+
+@pytest.mark.parametrize("query", [
+    cleaning.repair_audit,
+], ids=lambda q: q.__name__)
+def test_more_cells_are_sorted_in_more_tasks(spark, sf0001, monkeypatch, query):
+    monkeypatch.setattr(fill, "ROWS_PER_TASK", 100)
+    tasks = [int(n) for n in re.findall(r"_chunk#\d+, (\d+)\), REPARTITION_BY_NUM", _executed_plan(query(spark, sf0001)))]
+    cells = cleaning.cleaned_cells(tables.series_lines(spark, sf0001)).count()
+    assert tasks and min(tasks) >= cells / 100 > int(spark.conf.get("spark.sql.shuffle.partitions"))
