@@ -16,15 +16,20 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from stratus.llm.tables import CACHE_WORDS, read_corpus_table, texts
+from stratus.llm.tables import read_corpus_table, slices
 from stratus.session import scratch_dir
 
 END_ID = 2
+# Words whose tokens a worker remembers before it starts anew: about 100 MB.
+KNOWN_WORDS = 2_000_000
+# Stands between words that are encoded together: a control character, rare in texts.
+MARK = "\x01"
 # Layout of the files: writer version 2 encodes integers as deltas where no
 # dictionary is used; page indexes are always written.
 LAYOUT = {
@@ -66,29 +71,58 @@ def drops_white_space(tokenizer: Tokenizer) -> bool:
 class TextEncoder:
     """Encodes whole texts.
 
-    With a tokenizer that drops white space, texts are encoded word by word
-    and the tokens of known words are remembered; the result is the same.
+    With a tokenizer that drops white space, each distinct word is encoded
+    once and its tokens are remembered; the result is the same.
     """
 
-    def __init__(self, tokenizer: Tokenizer, known_words: int = CACHE_WORDS):
-        self._tokenizer, self._limit, self._known = tokenizer, known_words, {}
+    def __init__(self, tokenizer: Tokenizer, known_words: int = KNOWN_WORDS):
+        self._tokenizer, self._limit = tokenizer, known_words
         self._by_word = drops_white_space(tokenizer)
-
-    def encode(self, rows: Iterable[str], end_id: int) -> list[np.ndarray]:
-        """Token ids of each text, followed by ``end_id``."""
+        self._words, self._tokens = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+        mark = tokenizer.encode(MARK, add_special_tokens=False).ids
+        self._mark = mark[0] if len(mark) == 1 else None
+
+    def _ids(self, rows: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.int32) for e in self._tokenizer.encode_batch_fast(rows, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> pa.Array:
+        """The tokens of each word. Many words are encoded as one text, with a mark after each."""
+        groups = [words[at:at + 100] for at in range(0, len(words), 100)]
+        flat, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
+        for group, ids in zip(groups, self._ids([f" {MARK} ".join([*g, ""]) for g in groups])):
+            ends = np.flatnonzero(ids == self._mark) if self._mark is not None else []
+            if len(ends) == len(group):
+                flat.append(np.delete(ids, ends))
+                sizes.append(np.diff(ends, prepend=-1) - 1)
+            else:  # a word has the token of the mark itself
+                each = self._ids(group)
+                flat += each
+                sizes.append(np.array([len(e) for e in each]))
+        return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(flat)))
+
+    def _places(self, words: pa.Array) -> pa.Array:
+        """Where the tokens of distinct words are remembered; unknown words are encoded first."""
+        at = pc.index_in(words, self._words)
+        if at.null_count:
+            if len(self._words) + at.null_count > self._limit:
+                self._words, self._tokens, at = self._words[:0], self._tokens[:0], pa.nulls(len(words), pa.int32())
+            new = words.filter(at.is_null())
+            self._tokens = pa.concat_arrays([self._tokens, self._encode_words(new.to_pylist())])
+            self._words = pa.concat_arrays([self._words, new])
+            at = pc.index_in(words, self._words)
+        return at
+
+    def encode(self, rows: pa.Array | list[str], end_id: int) -> list[np.ndarray]:
+        """Token ids of each text, followed by ``end_id``; a null text counts as empty."""
+        rows = (rows if isinstance(rows, pa.Array) else pa.array(rows, pa.string())).fill_null("")
         if not self._by_word:
-            found = self._tokenizer.encode_batch_fast(list(rows), add_special_tokens=False)
-            return [np.array([*e.ids, end_id], np.int32) for e in found]
-        split = [t.encode("utf-8", "replace").split() for t in rows]
-        if len(self._known) > self._limit:
-            self._known = {}
-        known, end = self._known, np.int32(end_id).tobytes()
-        missing = list(set().union(*split) - known.keys())
-        for at in range(0, len(missing), 10_000):
-            some = missing[at:at + 10_000]
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
-            known.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(some, found))
-        return [np.frombuffer(b"".join([*map(known.__getitem__, words), end]), np.int32) for words in split]
+            return [np.append(ids, np.int32(end_id)) for ids in self._ids(rows.to_pylist())]
+        split = pc.ascii_split_whitespace(rows)
+        words = split.flatten().dictionary_encode()
+        places = self._places(words.dictionary)
+        tokens = self._tokens.take(places.take(words.indices))
+        flat, bounds = tokens.values.to_numpy(), tokens.offsets.to_numpy()[split.offsets.to_numpy()]
+        return [np.append(flat[a:b], np.int32(end_id)) for a, b in zip(bounds[:-1], bounds[1:])]
 
 
 @lru_cache(maxsize=1)
@@ -115,16 +149,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     def per_part(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder, part, start = text_encoder(shared.value), TaskContext.get().partitionId(), 0
-        for whole in batches:
-            for at in range(0, whole.num_rows, 2_000):
-                batch = whole.slice(at, 2_000)
-                rows = encoder.encode(texts(batch), end_id)
-                sizes = np.array([len(r) for r in rows], np.int64)
-                starts = start + np.cumsum(sizes) - sizes
-                start += int(sizes.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), part, np.int32)), batch.column("doc_id"), pa.array(starts),
-                     pa.array(sizes), _lists(rows)], ["part", "doc_id", "start_in_part", "n_tokens", "tokens"])
+        for batch in slices(batches, 5_000):
+            rows = encoder.encode(batch.column("text"), end_id)
+            sizes = np.array([len(r) for r in rows], np.int64)
+            starts = start + np.cumsum(sizes) - sizes
+            start += int(sizes.sum())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.full(len(rows), part, np.int32)), batch.column("doc_id"), pa.array(starts),
+                 pa.array(sizes), _lists(rows)], ["part", "doc_id", "start_in_part", "n_tokens", "tokens"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

@@ -167,6 +167,22 @@ def test_tokenizers_that_encode_spaces_keep_them():
     assert token_files.drops_white_space(Tokenizer.from_file(token_files.default_tokenizer_file()))
 
 
+def test_each_distinct_word_is_encoded_once(monkeypatch):
+    tokenizer, asked = Tokenizer.from_file(token_files.default_tokenizer_file()), []
+    encoder = token_files.TextEncoder(tokenizer, known_words=300)
+    encode_words = encoder._encode_words
+    monkeypatch.setattr(encoder, "_encode_words", lambda words: asked.extend(words) or encode_words(words))
+    # Made up for the test: control characters like the mark between words, and more words than are remembered.
+    rows = [" ".join(f"Word{i}, it's" for i in range(150)), "a\x01b \x01 \x01\x01 Word1, \u0308x\u00a0y", None, " \n", "Word1, it's  <|endoftext|>"]
+    more = [" ".join(f"other{i}" for i in range(250))]
+    for texts in (rows, rows, more, rows):
+        got = encoder.encode(texts, 999)
+        assert [g.tolist() for g in got] == [tokenizer.encode(t or "", add_special_tokens=False).ids + [999] for t in texts]
+        if texts is not more:
+            asked_for_rows = asked[:asked.index("other0")] if "other0" in asked else asked
+            assert len(asked_for_rows) == len(set(asked_for_rows))
+
+
 def test_quality_is_learnt_from_positives(spark, empty):
     rng = random.Random(1)
     good = [(i, sentence(rng, 40).capitalize() + ".", "a", 0, 1) for i in range(300)]
