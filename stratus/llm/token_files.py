@@ -28,6 +28,8 @@ from stratus.session import scratch_dir
 END_ID = 2
 # Words whose tokens a worker remembers before it starts anew: about 100 MB.
 KNOWN_WORDS = 2_000_000
+# Groups of words that are encoded at a time: the tokenizer's own results take about 100 bytes a token.
+GROUPS = 50
 # Stands between words that are encoded together: a control character, rare in texts.
 MARK = "\x01"
 # Layout of the files: writer version 2 encodes integers as deltas where no
@@ -89,15 +91,17 @@ class TextEncoder:
         """The tokens of each word. Many words are encoded as one text, with a mark after each."""
         groups = [words[at:at + 100] for at in range(0, len(words), 100)]
         flat, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for group, ids in zip(groups, self._ids([f" {MARK} ".join([*g, ""]) for g in groups])):
-            ends = np.flatnonzero(ids == self._mark) if self._mark is not None else []
-            if len(ends) == len(group):
-                flat.append(np.delete(ids, ends))
-                sizes.append(np.diff(ends, prepend=-1) - 1)
-            else:  # a word has the token of the mark itself
-                each = self._ids(group)
-                flat += each
-                sizes.append(np.array([len(e) for e in each]))
+        for at in range(0, len(groups), GROUPS):
+            some = groups[at:at + GROUPS]
+            for group, ids in zip(some, self._ids([f" {MARK} ".join([*g, ""]) for g in some])):
+                ends = np.flatnonzero(ids == self._mark) if self._mark is not None else []
+                if len(ends) == len(group):
+                    flat.append(np.delete(ids, ends))
+                    sizes.append(np.diff(ends, prepend=-1) - 1)
+                else:  # a word has the token of the mark itself
+                    each = self._ids(group)
+                    flat += each
+                    sizes.append(np.array([len(e) for e in each]))
         return pa.ListArray.from_arrays(pa.array(np.cumsum(np.concatenate(sizes)).astype(np.int32)), pa.array(np.concatenate(flat)))
 
     def _places(self, words: pa.Array) -> pa.Array:
@@ -157,6 +161,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.full(len(rows), part, np.int32)), batch.column("doc_id"), pa.array(starts),
                  pa.array(sizes), _lists(rows)], ["part", "doc_id", "start_in_part", "n_tokens", "tokens"])
+            del rows
+            pa.default_memory_pool().release_unused()  # else the worker keeps the most that any batch took
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")

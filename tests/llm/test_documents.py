@@ -183,6 +183,16 @@ def test_each_distinct_word_is_encoded_once(monkeypatch):
             assert len(asked_for_rows) == len(set(asked_for_rows))
 
 
+def test_many_new_words_are_encoded_in_small_portions(monkeypatch):
+    tokenizer, asked = Tokenizer.from_file(token_files.default_tokenizer_file()), []
+    encoder = token_files.TextEncoder(tokenizer)
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda rows: asked.append(sum(len(r.split()) for r in rows)) or ids(rows))
+    text = " ".join(f"word{i}" for i in range(30_000))
+    assert encoder.encode([text], 999)[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids + [999]
+    assert max(asked) <= 10_000
+
+
 def test_quality_is_learnt_from_positives(spark, empty):
     rng = random.Random(1)
     good = [(i, sentence(rng, 40).capitalize() + ".", "a", 0, 1) for i in range(300)]
