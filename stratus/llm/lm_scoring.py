@@ -7,7 +7,8 @@ lower, the closer to the target.
 
 The counts grow with the corpus, so no task holds them all. Texts are packed
 into pieces; a piece asks once for each distinct word and bigram that it holds,
-the counts are added up in shards, and the answers return to the piece.
+the counts are added up in shards, and the answers return to the piece. Only
+the words of a piece are stored; its bigrams are derived from them anew.
 """
 
 from __future__ import annotations
@@ -63,35 +64,34 @@ def unsqueeze(data: bytes, kind: type, columns: int = 1) -> np.ndarray:
     return np.ascontiguousarray(planes.reshape(width, -1).T).reshape(-1).view(kind).reshape(-1, columns)
 
 
-def _pack(piece: int, shards: int, ids: pa.Array, sizes: list[int], words: np.ndarray,
-          targets: list[bool]) -> pa.RecordBatch:
-    """The rows of one piece: its texts as numbers of keys (``shard`` -1), and
-    its distinct keys, as steps from one to the next, with their counts, by shard."""
-    sizes = np.array(sizes, np.int64)
+def _pack(piece: int, ids: pa.Array, sizes: list[int], targets: list[bool], words: np.ndarray) -> pa.RecordBatch:
+    """One piece as a row: its texts as numbers of words, small for frequent
+    words, and the keys of these words."""
+    keys, at, n = np.unique(words, return_inverse=True, return_counts=True)
+    often = np.argsort(-n, kind="stable")
+    number = np.empty(len(keys), np.uint32)
+    number[often] = np.arange(len(keys))
+    packed = [squeeze(np.array([sizes, targets], np.int64).T), squeeze(number[at]), squeeze(keys[often])]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([piece], pa.int64()), *(pa.array([p], pa.binary()) for p in packed),
+         pa.array([ids.to_pylist()], pa.list_(ids.type))], ["piece", "texts", "words", "word_keys", "doc_ids"])
+
+
+def grams(texts: bytes, words: bytes, word_keys: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """What a piece holds: the sizes of its texts, which of them are targets,
+    its distinct keys in order, and the number of the key of each start of a
+    text, then of each token, then of each bigram."""
+    sizes, target = unsqueeze(texts, np.int64, 2).T
+    found = unsqueeze(word_keys, np.uint64)[:, 0][unsqueeze(words, np.uint32)[:, 0]]
     filled = sizes > 0
-    before = np.concatenate([[START], words[:-1]]).astype(np.uint64)[:len(words)]
+    before = np.roll(found, 1)
     before[(np.cumsum(sizes) - sizes)[filled]] = START
-    keys, at = np.unique(np.concatenate([np.zeros(filled.sum(), np.uint64), words, bigram_keys(before, words)]),
+    keys, at = np.unique(np.concatenate([np.full(filled.sum(), START, np.uint64), found, bigram_keys(before, found)]),
                          return_inverse=True)
-    target = np.array(targets, bool)
-    per_token = np.repeat(target, sizes)
-    n = np.bincount(at, minlength=len(keys))
-    n_target = np.bincount(at[np.concatenate([target[filled], per_token, per_token])], minlength=len(keys))
-    # Shards are ranges of the sorted keys, so answers in order of shard are in order of key.
-    shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-    held, first = np.unique(shard, return_index=True)
-    cut = lambda values: np.split(values, first[1:]) if len(held) else []
-    rows = len(held) + 1
-    return pa.RecordBatch.from_arrays(
-        [pa.array([piece] * rows, pa.int64()), pa.array([-1, *held], pa.int32()),
-         pa.array([squeeze(at[filled.sum():].astype(np.int32).reshape(2, -1).T),
-                   *(squeeze(np.diff(k, prepend=np.uint64(0))) for k in cut(keys))], pa.binary()),
-         pa.array([squeeze(sizes), *map(squeeze, cut(np.stack([n, n_target], 1).astype(np.int64)))], pa.binary()),
-         pa.array([ids.to_pylist()] + [None] * len(held), pa.list_(ids.type))],
-        ["piece", "shard", "keys", "counts", "doc_ids"])
+    return sizes, target > 0, keys, at
 
 
-def pack_texts(docs: DataFrame, shards: int) -> DataFrame:
+def pack_texts(docs: DataFrame) -> DataFrame:
     """All of ``docs`` (``doc_id``, ``text``, ``is_target``) in pieces."""
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,15 +104,39 @@ def pack_texts(docs: DataFrame, shards: int) -> DataFrame:
                 sizes.append(len(found))
                 words.append(np.fromiter(map(key_of.__getitem__, found), np.uint64, len(found)))
                 if row == batch.num_rows or held >= PIECE_TOKENS:
-                    yield _pack(piece, shards, batch.column("doc_id")[start:row], sizes, np.concatenate(words), targets[start:row])
+                    yield _pack(piece, batch.column("doc_id")[start:row], sizes, targets[start:row], np.concatenate(words))
                     piece, start, held, sizes, words = piece + 1, row, 0, [], []
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text", "is_target").mapInArrow(
-        per_batch, f"piece long, shard int, keys binary, counts binary, doc_ids array<{kind}>")
+        per_batch, f"piece long, texts binary, words binary, word_keys binary, doc_ids array<{kind}>")
 
 
-def add_up(packed: DataFrame) -> DataFrame:
+def ask_counts(packed: DataFrame, shards: int) -> DataFrame:
+    """The distinct keys of each piece, as steps from one to the next, with
+    their counts in all and in target texts, by shard."""
+
+    def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, *held in zip(*batch.columns):
+                sizes, target, keys, at = grams(*(h.as_py() for h in held))
+                per_token = np.repeat(target, sizes)
+                asks = np.concatenate([target[sizes > 0], per_token, per_token])
+                counts = np.stack([np.bincount(x, minlength=len(keys)) for x in (at, at[asks])], 1)
+                # Shards are ranges of the sorted keys, so answers in order of shard are in order of key.
+                shard = ((keys >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
+                held, first = np.unique(shard, return_index=True)
+                cut = lambda values: np.split(values, first[1:]) if len(held) else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([piece.as_py()] * len(held), pa.int64()), pa.array(held),
+                     pa.array([squeeze(np.diff(k, prepend=np.uint64(0))) for k in cut(keys)], pa.binary()),
+                     pa.array(list(map(squeeze, cut(counts))), pa.binary())], ["piece", "shard", "keys", "counts"])
+
+    return packed.select("piece", "texts", "words", "word_keys").mapInArrow(
+        per_batch, "piece long, shard int, keys binary, counts binary")
+
+
+def add_up(asked: DataFrame) -> DataFrame:
     """Answer every piece with the counts of its keys over all pieces.
 
     ``counts`` has two numbers a key: of the corpus and of the target texts.
@@ -137,7 +161,7 @@ def add_up(packed: DataFrame) -> DataFrame:
             "n": pa.array([*nothing, int(total[word, 0].sum())], pa.int64()),
             "n_target": pa.array([*nothing, int(total[word, 1].sum())], pa.int64())})
 
-    return packed.where("shard >= 0").select("piece", "shard", "keys", "counts").groupBy("shard").applyInArrow(
+    return asked.groupBy("shard").applyInArrow(
         per_shard, "piece long, shard int, counts binary, words long, n long, n_target long")
 
 
@@ -166,18 +190,17 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
     marked = docs.select("doc_id", "text").join(bounded_broadcast(targets), "doc_id", "left").withColumn(
         "is_target", F.coalesce("is_target", F.lit(False)))
     shards = max(LEAST_SHARDS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // SHARD_CHARS)
-    packed = write_and_reread(pack_texts(marked, shards), "packed-texts")
-    answers = write_and_reread(add_up(packed), "gram-counts")
+    packed = write_and_reread(pack_texts(marked), "packed-texts")
+    answers = write_and_reread(add_up(ask_counts(packed, shards)), "gram-counts")
     vocabulary, *totals = answers.where("piece is null").agg(
         *(F.coalesce(F.sum(c), F.lit(0)) for c in ("words", "n", "n_target"))).first()
     id_type = docs.schema["doc_id"].dataType.simpleString()
 
     def per_piece(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("shard")
-        own, *answered = rows["counts"].to_pylist()
-        words, pairs = unsqueeze(rows["slots"][0].as_py(), np.int32, 2).T
-        sizes = unsqueeze(own, np.int64)[:, 0]
-        counts = np.concatenate([np.empty((0, 2), np.int64), *(unsqueeze(c, np.int64, 2) for c in answered)])
+        sizes, _, _, at = grams(*(rows[c][0].as_py() for c in ("texts", "words", "word_keys")))
+        words, pairs = at[np.count_nonzero(sizes):].reshape(2, -1)
+        counts = np.concatenate([np.empty((0, 2), np.int64), *(unsqueeze(c, np.int64, 2) for c in rows["counts"].to_pylist()[1:])])
         text = np.repeat(np.arange(len(sizes)), sizes)
         # The key of START is the smallest, so it has number 0.
         before = np.where(np.diff(text, prepend=-1) > 0, 0, np.roll(words, 1))
@@ -189,7 +212,7 @@ def score_against_target(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
             out[name] = pa.array(mean, pa.float64(), mask=sizes == 0)
         return pa.table(out)
 
-    pieces = packed.where("shard < 0").select("piece", "shard", "counts", F.col("keys").alias("slots"), "doc_ids")
+    pieces = packed.withColumn("shard", F.lit(-1))  # before all answers
     scored = pieces.unionByName(answers.where("piece is not null").select("piece", "shard", "counts"), allowMissingColumns=True
                                 ).groupBy("piece").applyInArrow(
         per_piece, f"doc_id {id_type}, n_tokens long, target_loss double, corpus_loss double")

@@ -290,6 +290,23 @@ def test_losses_count_every_word_and_bigram(spark, corpus, monkeypatch):
             assert a == pytest.approx(b)
 
 
+def test_scoring_stores_less_than_the_texts(spark, monkeypatch):
+    stored, write = [], lm_scoring.write_and_reread
+
+    def weighed(df, name):
+        out = write(df, name)
+        size = sum(F.coalesce(F.octet_length(c), F.lit(0)) for c, kind in out.dtypes if kind == "binary")
+        stored.append(out.agg(F.sum(size)).first()[0])
+        return out
+
+    monkeypatch.setattr(lm_scoring, "write_and_reread", weighed)
+    rng = random.Random(4)
+    rows = [(i, " ".join(f"w{int(rng.paretovariate(0.5)) % 20_000}" for _ in range(2_000))) for i in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    assert lm_scoring.score_against_target(docs, docs.where("doc_id < 50")).count() == 100
+    assert 0 < sum(stored) < sum(len(t) for _, t in rows)
+
+
 # Usual licence headers, wrapped as in source files.
 WRAPPED = {
     "gpl": """ * This program is free software: you can redistribute it and/or modify
