@@ -29,6 +29,8 @@ FEATURES = SHAPES + EXTRA
 # Bounds of the training sample: trusted texts, and texts of the corpus.
 MAX_TRUSTED = 10_000
 MAX_UNLABELLED = 10_000
+# Vectors that are standardised at once, so that no second copy of the sample is held.
+BLOCK = 1_000
 
 _RUNS = ((re.compile(r"[^\W\d_A-Z]+"), "a"), (re.compile(r"[A-Z]+"), "A"), (re.compile(r"\d+"), "9"))
 
@@ -78,7 +80,8 @@ class QualityModel:
     prior: float = 0.5
 
     def logits(self, vectors: np.ndarray) -> np.ndarray:
-        return ((vectors - self.mean) / self.scale) @ self.weights + self.bias
+        blocks = (vectors[at:at + BLOCK] for at in range(0, max(len(vectors), 1), BLOCK))
+        return np.concatenate([((b - self.mean) / self.scale) @ self.weights + self.bias for b in blocks])
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
         return sigmoid(self.slope * self.logits(vectors) + self.offset)
@@ -128,8 +131,14 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray,
     """
     if len(trusted) == 0 or len(unlabelled) == 0:
         return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), np.zeros(FEATURES), 0.0)
-    mean, scale = unlabelled.mean(0), unlabelled.std(0) + 0.02
-    add_one = lambda x: np.hstack([(x - mean) / scale, np.ones((len(x), 1))]).astype(np.float32)
+    mean, scale = unlabelled.mean(0, dtype=np.float64), unlabelled.std(0, dtype=np.float64) + 0.02
+
+    def add_one(x):
+        out = np.ones((len(x), FEATURES + 1), np.float32)
+        for at in range(0, len(x), BLOCK):
+            out[at:at + BLOCK, :-1] = (x[at:at + BLOCK] - mean) / scale
+        return out
+
     good, web = add_one(trusted), add_one(unlabelled)
     decay = np.append(np.full(FEATURES, 1e-3), 0.0).astype(np.float32)
 
@@ -155,8 +164,8 @@ def fit_quality(trusted: np.ndarray, unlabelled: np.ndarray,
     return QualityModel(mean, scale, w[:-1], float(w[-1]), prior=prior)
 
 
-def _vectors(docs: DataFrame, *keep: str) -> np.ndarray:
-    """Style vectors of a bounded number of documents, with kept columns."""
+def _vectors(docs: DataFrame, *keep: str) -> tuple[pa.Table, np.ndarray]:
+    """Kept columns and style vectors of a bounded number of documents."""
 
     def per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = Cached(word_shape)
@@ -166,9 +175,12 @@ def _vectors(docs: DataFrame, *keep: str) -> np.ndarray:
                 [batch.column(k) for k in keep] + [pa.array(rows, pa.binary())], [*keep, "vector"])
 
     schema = ", ".join(f"{k} {docs.schema[k].dataType.simpleString()}" for k in keep) + ", vector binary"
-    found = docs.select(*keep, "text").mapInArrow(per_batch, schema).toPandas()
-    vectors = np.frombuffer(b"".join(found.pop("vector")), np.float32).reshape(-1, FEATURES)
-    return found, vectors.astype(np.float64)
+    found = docs.select(*keep, "text").mapInArrow(per_batch, schema).toArrow()
+    vectors, at = np.empty((found.num_rows, FEATURES), np.float32), 0
+    for chunk in found["vector"].iterchunks():
+        vectors[at:at + len(chunk)] = np.frombuffer(b"".join(chunk.to_pylist()), np.float32).reshape(-1, FEATURES)
+        at += len(chunk)
+    return found.select(list(keep)), vectors
 
 
 def count_reaching(docs: DataFrame, model: QualityModel, cuts: np.ndarray) -> np.ndarray:

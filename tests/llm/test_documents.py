@@ -6,6 +6,7 @@ All texts, labels and identifiers here are made up for the tests.
 import math
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -226,6 +227,19 @@ def test_quality_prior_counts_all_documents(spark, corpus, monkeypatch):
     assert asked[0][0] == corpus.count() and asked[0][0] > asked[0][1] > asked[0][2] == 0
 
 
+def test_quality_training_holds_few_copies_of_its_sample(spark):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, sentence(rng, 12), "a", 0, 1) for i in range(4_000)], SCHEMA)
+    labels = docs.selectExpr("doc_id", "cast(doc_id % 4 > 0 as int) as quality")
+    tracemalloc.start()
+    try:
+        quality.train_quality_model(docs, labels)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 5 * 8_000 * quality.FEATURES * 4  # 8,000 vectors of 4-byte numbers
+
+
 def test_toxicity_finds_listed_and_learnt_words(spark, empty):
     rng = random.Random(2)
     rows, labels = [], []
